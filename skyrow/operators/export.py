@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from skyrow import schema as S
 
-# CSV dialect for every export: header, RFC-style doubled quotes, empty field for NULL.
+# CSV dialect for every export: header, RFC-style doubled quotes, empty field for NULL,
+# and text kept exactly (Spark trims leading and trailing spaces unless told not to).
 CSV_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",

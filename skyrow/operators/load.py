@@ -47,6 +47,12 @@ def new_keys(batch: DataFrame, stored: DataFrame, days: list[dt.date] | None = N
     return usable.join(stored_keys(stored, days), ["city", "timestamp"], "left_anti")
 
 
+def day_ordered(rows: DataFrame) -> DataFrame:
+    """Range-partition rows by (day, city): each task writes few day folders, and a
+    day holding many rows is still split across tasks."""
+    return rows.repartitionByRange(F.to_date("timestamp"), F.col("city"))
+
+
 def max_stored_id(stored: DataFrame) -> int:
     value = stored.agg(F.max("id")).first()[0]
     return int(value) if value is not None else 0
@@ -104,7 +110,7 @@ def prepare_load(
     """Rows that a load of ``batch`` into ``table`` would insert, with audit columns, and the stored table."""
     stored = read_table(spark, table) if table_exists(spark, table) else spark.createDataFrame([], S.OBSERVATIONS)
     days = batch_days(batch)
-    fresh = stable(new_keys(batch, stored, days).select(*S.CLEAN_COLUMNS))
+    fresh = stable(day_ordered(new_keys(batch, stored, days).select(*S.CLEAN_COLUMNS)))
     return with_audit_columns(fresh, loaded_at, max_stored_id(stored) + 1), stored
 
 
