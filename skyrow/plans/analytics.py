@@ -282,3 +282,182 @@ def gap_filled_hourly_series(obs: DataFrame, max_gap_hours: int = 6) -> DataFram
         F.when(F.col("temperature_c").isNotNull(), temp()).when(fillable, interp).alias("temperature_c"),
         F.coalesce(fillable, F.lit(False)).alias("filled"),
     )
+
+
+# DuckDB statements stating the reports above over views named like the tables.
+_DAY = "CAST(timezone('UTC', \"timestamp\") AS DATE)"
+_MONTH = "strftime(timezone('UTC', \"timestamp\"), '%Y-%m')"
+
+
+def _micro(col: str) -> str:
+    return f"CAST(round({col} * 1000000) AS HUGEINT)"
+
+
+def _round_mean(s: str, n: str) -> str:
+    return f"CAST(sign({s}) * ((2 * abs({s}) + {n} * 10000) // (2 * {n} * 10000)) AS DOUBLE) / 100"
+
+
+DAILY_WEATHER_SUMMARY_SQL = f"""
+SELECT city, {_DAY} AS date, count(*) AS readings, count(*) FILTER (WHERE anomaly_flag) AS anomalies,
+       CASE WHEN count(humidity_pct) > 0 THEN
+         {_round_mean(f"sum({_micro('humidity_pct')})", 'count(humidity_pct)')} END AS avg_humidity_pct,
+       CASE WHEN count(precipitation_mm) > 0 THEN
+         {_round_mean(f"sum({_micro('precipitation_mm')})", '1')} END AS total_precip_mm,
+       round(max(wind_speed_kmh), 2) AS max_wind_kmh
+FROM observations GROUP BY 1, 2
+"""
+
+DOMINANT_WEATHER_CODE_PER_DAY_SQL = f"""
+WITH c AS (SELECT city, {_DAY} AS date, weather_code, count(*) AS n
+           FROM observations WHERE weather_code IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY city, date ORDER BY n DESC, weather_code) AS k,
+             sum(n) OVER (PARTITION BY city, date) AS total FROM c)
+SELECT city, date, weather_code, n, n / total AS share FROM r WHERE k = 1
+"""
+
+HOTTEST_CITY_PER_DAY_SQL = f"""
+WITH m AS (SELECT city, {_DAY} AS date,
+                  {_round_mean(f"sum({_micro('temperature_c')})", 'count(*)')} AS avg_temp_c
+           FROM observations WHERE NOT anomaly_flag GROUP BY 1, 2)
+SELECT city, date, avg_temp_c FROM m QUALIFY rank() OVER (PARTITION BY date ORDER BY avg_temp_c DESC) = 1
+"""
+
+MONTHLY_CITY_TEMP_RANK_SQL = f"""
+WITH m AS (SELECT city, {_MONTH} AS month,
+                  {_round_mean(f"sum({_micro('temperature_c')})", 'count(*)')} AS avg_temp_c
+           FROM observations WHERE NOT anomaly_flag GROUP BY 1, 2)
+SELECT month, city, avg_temp_c,
+       CAST(rank() OVER (PARTITION BY month ORDER BY avg_temp_c DESC) AS BIGINT) AS city_rank FROM m
+"""
+
+CITY_LATEST_READING_SQL = """
+SELECT city, "timestamp", temperature_c, wind_speed_kmh, anomaly_flag, loaded_at FROM observations
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY "timestamp" DESC) = 1
+"""
+
+HOURLY_TEMP_CHANGE_SQL = """
+WITH l AS (SELECT city, "timestamp", temperature_c,
+                  lag("timestamp") OVER w AS prev_timestamp, lag(temperature_c) OVER w AS pt
+           FROM observations WHERE NOT anomaly_flag WINDOW w AS (PARTITION BY city ORDER BY "timestamp"))
+SELECT city, "timestamp", temperature_c, prev_timestamp,
+       CAST(CAST(temperature_c AS DECIMAL(20,6)) - CAST(pt AS DECIMAL(20,6)) AS DOUBLE) AS delta_c,
+       CAST(floor((epoch_us("timestamp") - epoch_us(prev_timestamp)) / 60000000) AS BIGINT) AS gap_minutes
+FROM l
+"""
+
+ROLLING_24H_MEAN_TEMP_SQL = """
+SELECT city, "timestamp", temperature_c,
+       count(*) OVER w AS n_24h, avg(temperature_c) OVER w AS mean_24h
+FROM observations WHERE NOT anomaly_flag
+WINDOW w AS (PARTITION BY city ORDER BY epoch_us("timestamp") RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)
+"""
+
+MONTHLY_EXTREMES_PER_CITY_SQL = f"""
+WITH r AS (SELECT city, {_MONTH} AS month, "timestamp", temperature_c,
+                  row_number() OVER (PARTITION BY city, {_MONTH} ORDER BY temperature_c DESC, "timestamp") AS h,
+                  row_number() OVER (PARTITION BY city, {_MONTH} ORDER BY temperature_c, "timestamp") AS c
+           FROM observations WHERE NOT anomaly_flag)
+SELECT a.city, a.month, a.temperature_c AS max_temp_c, a."timestamp" AS max_at,
+       b.temperature_c AS min_temp_c, b."timestamp" AS min_at
+FROM r a JOIN r b ON a.city = b.city AND a.month = b.month AND a.h = 1 AND b.c = 1
+"""
+
+ANOMALY_RATE_BY_CITY_MONTH_SQL = f"""
+SELECT city, {_MONTH} AS month, count(*) AS readings, count(*) FILTER (WHERE anomaly_flag) AS anomalies,
+       count(*) FILTER (WHERE anomaly_flag) / count(*) AS rate
+FROM observations GROUP BY 1, 2
+"""
+
+HOURLY_WIND_RANK_SQL = """
+SELECT city, "timestamp", wind_speed_kmh,
+       CAST(rank() OVER (PARTITION BY city ORDER BY wind_speed_kmh DESC) AS BIGINT) AS wind_rank_in_city
+FROM observations
+"""
+
+MISSING_HOURS_BY_CITY_DAY_SQL = f"""
+WITH s AS (SELECT city, min(obs_date) AS a, max(obs_date) AS b FROM observations GROUP BY city),
+d AS (SELECT city, CAST(unnest(generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date FROM s),
+h AS (SELECT city, {_DAY} AS date, count(DISTINCT hour(timezone('UTC', "timestamp"))) AS hp
+      FROM observations GROUP BY 1, 2)
+SELECT d.city, d.date, CAST(coalesce(hp, 0) AS INTEGER) AS hours_present,
+       CAST(24 - coalesce(hp, 0) AS INTEGER) AS missing_hours
+FROM d LEFT JOIN h USING (city, date) WHERE coalesce(hp, 0) < 24
+"""
+
+LOAD_LAG_BY_CITY_SQL = """
+WITH l AS (SELECT city, CAST(floor((epoch_us(loaded_at) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lag
+           FROM observations)
+SELECT city, count(*) AS readings, min(lag) AS min_lag_s, max(lag) AS max_lag_s,
+       count(*) FILTER (WHERE lag < 0) AS loaded_early, count(*) FILTER (WHERE lag > 604800) AS backfilled
+FROM l GROUP BY city
+"""
+
+DATA_FRESHNESS_BY_CITY_SQL = """
+SELECT city, min("timestamp") AS first_ts, max("timestamp") AS last_ts, max(loaded_at) AS last_loaded_at,
+       count(*) AS readings, count(DISTINCT obs_date) AS days
+FROM observations GROUP BY city
+"""
+
+COLD_SPELLS_SQL = f"""
+WITH d AS (SELECT city, {_DAY} AS date, sum({_micro('temperature_c')}) AS s, min(temperature_c) AS lo
+           FROM observations WHERE NOT anomaly_flag GROUP BY 1, 2),
+c AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY city ORDER BY date) AS INTEGER) AS g FROM d WHERE s < 0)
+SELECT city, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days, min(lo) AS min_temp_c
+FROM c GROUP BY city, g HAVING count(*) >= 3
+"""
+
+PRECIP_EVENTS_SQL = f"""
+WITH l AS (SELECT city, "timestamp" AS ts, precipitation_mm AS p,
+                  lag("timestamp") OVER w AS pts, lag(precipitation_mm) OVER w AS pp
+           FROM observations WHERE precipitation_mm IS NOT NULL
+           WINDOW w AS (PARTITION BY city ORDER BY "timestamp")),
+s AS (SELECT *, CASE WHEN pp > 0 AND epoch_us(ts) - epoch_us(pts) <= 3600000000 THEN 0 ELSE 1 END AS st
+      FROM l WHERE p > 0),
+g AS (SELECT *, sum(st) OVER (PARTITION BY city ORDER BY ts ROWS UNBOUNDED PRECEDING) AS ev FROM s)
+SELECT city, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings,
+       CAST(sum({_micro('p')}) AS DOUBLE) / 1000000 AS total_mm, max(p) AS max_mm
+FROM g GROUP BY city, ev
+"""
+
+TOP_WINDIEST_READINGS_PER_DAY_SQL = f"""
+SELECT * FROM (
+  SELECT {_DAY} AS date,
+         CAST(row_number() OVER (PARTITION BY {_DAY} ORDER BY wind_speed_kmh DESC, city, "timestamp") AS INTEGER) AS position,
+         city, "timestamp", wind_speed_kmh FROM observations)
+WHERE position <= 10
+"""
+
+WEEKLY_TEMP_SUMMARY_SQL = f"""
+SELECT city, CAST(date_trunc('week', timezone('UTC', "timestamp")) AS DATE) AS week_start, count(*) AS readings,
+       {_round_mean(f"sum({_micro('temperature_c')})", 'count(*)')} AS avg_temp_c,
+       round(min(temperature_c), 2) AS min_temp_c, round(max(temperature_c), 2) AS max_temp_c
+FROM observations WHERE NOT anomaly_flag GROUP BY 1, 2
+"""
+
+APPROX_TEMP_PERCENT_RANK_SQL = """
+SELECT city, "timestamp", temperature_c,
+       (rank() OVER (PARTITION BY city ORDER BY temperature_c DESC) - 1) / count(*) OVER (PARTITION BY city) AS hotter_share
+FROM observations WHERE NOT anomaly_flag
+"""
+
+# Report name -> DuckDB statement of its exact result.
+SQL = {
+    "daily_weather_summary": DAILY_WEATHER_SUMMARY_SQL,
+    "dominant_weather_code_per_day": DOMINANT_WEATHER_CODE_PER_DAY_SQL,
+    "hottest_city_per_day": HOTTEST_CITY_PER_DAY_SQL,
+    "monthly_city_temp_rank": MONTHLY_CITY_TEMP_RANK_SQL,
+    "city_latest_reading": CITY_LATEST_READING_SQL,
+    "hourly_temp_change": HOURLY_TEMP_CHANGE_SQL,
+    "rolling_24h_mean_temp": ROLLING_24H_MEAN_TEMP_SQL,
+    "monthly_extremes_per_city": MONTHLY_EXTREMES_PER_CITY_SQL,
+    "anomaly_rate_by_city_month": ANOMALY_RATE_BY_CITY_MONTH_SQL,
+    "hourly_wind_rank": HOURLY_WIND_RANK_SQL,
+    "missing_hours_by_city_day": MISSING_HOURS_BY_CITY_DAY_SQL,
+    "load_lag_by_city": LOAD_LAG_BY_CITY_SQL,
+    "data_freshness_by_city": DATA_FRESHNESS_BY_CITY_SQL,
+    "cold_spells": COLD_SPELLS_SQL,
+    "precip_events": PRECIP_EVENTS_SQL,
+    "top_windiest_readings_per_day": TOP_WINDIEST_READINGS_PER_DAY_SQL,
+    "weekly_temp_summary": WEEKLY_TEMP_SUMMARY_SQL,
+    "approx_temp_percent_rank": APPROX_TEMP_PERCENT_RANK_SQL,
+}
