@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyrow import schema as S
 from skyrow.functions import integer_part, lenient_number, utc_time
-from skyrow.operators.payloads import decode, distinct_payloads, explode_readings, landed_bodies
+from skyrow.operators.payloads import decode, distinct_payloads, explode_readings, landed_bodies, spread
 
 PAYLOAD_ORDER = ("payload_seq", "pos")
 ARRIVAL_ORDER = ("ingest_date", "payload_seq", "pos")
@@ -86,7 +86,7 @@ def typed_readings(raw: DataFrame, keep: tuple[str, ...] = ("payload_seq",), dis
     With ``distinct=False`` repeated deliveries are not removed first; that is
     safe wherever a later keep-first step collapses identical copies.
     """
-    bodies = distinct_payloads(raw) if distinct else landed_bodies(raw)
+    bodies = distinct_payloads(raw) if distinct else spread(landed_bodies(raw))
     return rename_and_cast(explode_readings(decode(bodies), keep=keep))
 
 
@@ -107,27 +107,27 @@ def clean_batch(
     return flag_anomalies(first, lo, hi).select(*S.CLEAN_COLUMNS)
 
 
-def payload_counts(raw: DataFrame) -> DataFrame:
-    """Per distinct payload: city, readings and incomplete readings, without exploding.
+def payload_counts(raw: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """Per payload with readings: city, readings and incomplete readings.
 
-    The counts are taken on the arrays in place, so only these small rows are
-    shuffled to drop repeated deliveries.
+    Counted on the readings of every landed row, then divided by the number of
+    copies of that payload_seq: copies are identical, so this is exact and
+    needs no pass that moves bodies to drop them.
     """
-    h = F.col("hourly")
-
-    def incomplete(_t: Column, i: Column) -> Column:
-        temp = lenient_number(F.try_element_at(h["temperature_2m"], i + 1))
-        wind = lenient_number(F.try_element_at(h["wind_speed_10m"], i + 1))
-        return temp.isNull() | wind.isNull()
-
-    decoded = decode(landed_bodies(raw).select("payload_seq", "body"))
-    flags = F.transform(F.coalesce(h["time"], F.array()), incomplete)
-    return decoded.select(
-        "payload_seq",
-        F.col("body_city").alias("city"),
-        F.coalesce(F.size(h["time"]), F.lit(0)).cast("long").alias("readings"),
-        F.size(F.filter(flags, lambda b: b)).cast("long").alias("incomplete"),
-    ).dropDuplicates(["payload_seq"])
+    typed = typed_readings(raw, distinct=False) if typed is None else typed
+    per = typed.groupBy("payload_seq", "city").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(~is_complete()).alias("_bad"))
+    copies = landed_bodies(raw).groupBy("payload_seq").agg(F.count(F.lit(1)).alias("_copies"))
+    return per.join(copies, "payload_seq").select(
+        "payload_seq", "city",
+        (F.col("_n") / F.col("_copies")).cast("long").alias("readings"),
+        (F.col("_bad") / F.col("_copies")).cast("long").alias("incomplete"),
+    )
+
+
+def payload_total(raw: DataFrame) -> int:
+    """Distinct payloads that landed with a body."""
+    return landed_bodies(raw).select("payload_seq").distinct().count()
 
 
 def cleaning_summary(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:

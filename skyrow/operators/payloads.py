@@ -59,25 +59,39 @@ def require_equal_lengths(df: DataFrame) -> DataFrame:
     return df.withColumn("hourly", F.when(equal_lengths(), F.col("hourly")).otherwise(bad))
 
 
-def explode_readings(decoded: DataFrame, keep: tuple[str, ...] = ("payload_seq",)) -> DataFrame:
-    """One untyped row per array position: ``keep`` columns, pos, city, time and the five cells."""
-    h = F.col("hourly")
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cores when the scan yields fewer partitions than cores.
+
+    A landing file with one row group is read by one task; decoding its bodies
+    there would leave the other cores idle.  Large inputs already arrive in
+    many partitions and are left alone, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
-    def reading(t: Column, i: Column) -> Column:
-        cells = [F.try_element_at(h[f], i + 1).alias(f) for f in S.HOURLY_VARIABLES]
-        return F.struct(i.alias("pos"), t.alias("time"), *cells)
 
+def explode_readings(decoded: DataFrame, keep: tuple[str, ...] = ("payload_seq",)) -> DataFrame:
+    """One untyped row per array position: ``keep`` columns, pos, city, time and the five cells.
+
+    The arrays are zipped and exploded by position; an absent array becomes a
+    run of NULLs of the same length first, because ``arrays_zip`` of a NULL
+    array is NULL.
+    """
+    h = F.col("hourly")
+    n = F.size(h["time"])
+    blank = F.array_repeat(F.lit(None).cast("string"), n)
+    arrays = [h["time"].alias("time")] + [F.coalesce(h[f], blank).alias(f) for f in S.HOURLY_VARIABLES]
     checked = require_equal_lengths(decoded)
     return checked.select(
         *keep,
         F.col("body_city").alias("city"),
-        F.inline(F.transform(h["time"], reading)),
-    ).select(*keep, "pos", "city", "time", *S.HOURLY_VARIABLES)
+        F.posexplode(F.arrays_zip(*arrays)).alias("pos", "_r"),
+    ).select(*keep, "pos", "city", *[F.col(f"_r.{f}").alias(f) for f in S.KNOWN_FIELDS])
 
 
 def flatten_payloads(raw: DataFrame) -> DataFrame:
     """Readings of every distinct landed payload as text, as the body writes them."""
-    readings = explode_readings(decode(distinct_payloads(raw)))
+    readings = explode_readings(decode(spread(distinct_payloads(raw))))
     restored = [
         F.regexp_replace(F.col(f), QUOTED_NON_NUMBER, "$1").alias(f) for f in S.HOURLY_VARIABLES
     ]

@@ -9,11 +9,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrow.operators.clean import clean_batch, payload_counts
+from skyrow.operators.clean import clean_batch, payload_counts, payload_total
 from skyrow.operators.export import export_csv, export_parquet, read_clean_snapshot, write_clean_snapshot
 from skyrow.operators.load import LoadResult, insert_if_absent
 from skyrow.plans.reports import REPORTS
@@ -89,16 +88,11 @@ def run_batch(
 
     Raises :class:`NothingToLoad` when there are no payloads or no clean rows.
     """
-    per_payload = payload_counts(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        totals = per_payload.agg(
-            F.count(F.lit(1)).alias("payloads"),
-            F.coalesce(F.sum("readings"), F.lit(0)).alias("raw_rows"),
-            F.coalesce(F.sum("incomplete"), F.lit(0)).alias("incomplete"),
-        ).first()
-    finally:
-        per_payload.unpersist()
-    counts = RunCounts(payloads=totals["payloads"], raw_rows=totals["raw_rows"], incomplete=totals["incomplete"])
+    totals = payload_counts(raw).agg(
+        F.coalesce(F.sum("readings"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum("incomplete"), F.lit(0)).alias("incomplete"),
+    ).first()
+    counts = RunCounts(payloads=payload_total(raw), raw_rows=totals["raw_rows"], incomplete=totals["incomplete"])
     if counts.payloads == 0:
         raise NothingToLoad("no landed payloads")
     clean = clean_batch(raw)
