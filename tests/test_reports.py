@@ -106,7 +106,8 @@ def _cell(v):
     if v is None or (not isinstance(v, str) and pd.isna(v)):
         return "null"
     if isinstance(v, float):
-        return str(int(v)) if v.is_integer() else repr(round(v, 9))
+        v = round(v, 9)
+        return str(int(v)) if v.is_integer() else repr(v)
     if isinstance(v, pd.Timestamp):
         return str(v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v)
     if isinstance(v, dt.datetime):
