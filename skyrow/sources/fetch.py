@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyrow import schema as S
 
@@ -100,3 +101,41 @@ def fetch_payloads(
 
     spread = requests.repartition(partitions) if partitions else requests
     return spread.mapInPandas(run, FETCH_SCHEMA)
+
+
+def union_landings(*frames: DataFrame) -> DataFrame:
+    """Landing rows from separate sources as one frame, matching columns by name.
+
+    A column one source lacks is filled with NULL.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def extract_all(
+    spark,
+    locations: DataFrame,
+    landing_dir: str,
+    archive_dir: str,
+    batch_ts: dt.datetime,
+    run_seq: int,
+    transport: Transport = http_get,
+    **fetch_options,
+) -> DataFrame:
+    """Fetch every listed location once, land the results, archive the successes.
+
+    The fetch runs in one job that writes the landing rows; everything after
+    reads them back, so no later action repeats a request.  Returns the
+    successful payloads of this run as landed.
+    """
+    from skyrow.plans.audits import request_table
+    from skyrow.sources.archive import write_archive
+
+    fetched = fetch_payloads(request_table(locations), batch_ts, run_seq, transport, **fetch_options)
+    fetched.write.mode("append").parquet(landing_dir)
+    landed = spark.read.schema(S.RAW_PAYLOADS).parquet(landing_dir).filter(
+        (F.col("batch_ts") == F.lit(batch_ts)) & (F.floor(F.col("payload_seq") / 1_000_000_000) == run_seq))
+    write_archive(spark, landed, archive_dir)
+    return landed.filter(F.col("body").isNotNull())

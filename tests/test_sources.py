@@ -92,3 +92,21 @@ def test_location_validation(spark):
     assert got[3] == (True, True, False, False, True, True)
     assert got[4] == (False, True, True, False, False, False)
     assert got[5] == (True, True, True, False, False, True)
+
+
+def test_extract_all_lands_once_and_archives_successes(spark, workdir):
+    def transport(url, params, timeout_s):
+        # Made-up endpoint: rejects the out-of-range latitude, answers the rest.
+        if abs(params["latitude"]) > 90:
+            raise OSError("400 Client Error: Bad Request (latitude must be in range of -90 to 90)")
+        return json.dumps(BODY)
+
+    from skyrow.sources.fetch import extract_all
+    locations = spark.createDataFrame([(1, "Alpha", 1.0, 0.0), (2, "Bad", 123.0, 0.0)], S.LOCATIONS)
+    got = extract_all(spark, locations, os.path.join(workdir, "landing"), os.path.join(workdir, "archive"),
+                      dt.datetime(2024, 1, 1, 6), 3, transport=transport, sleep=lambda s: None)
+    assert [r["city"] for r in got.collect()] == ["Alpha"]
+    landed_rows = {r["city"]: r for r in spark.read.parquet(os.path.join(workdir, "landing")).collect()}
+    assert (landed_rows["Alpha"]["attempts"], landed_rows["Bad"]["attempts"]) == (1, 3)
+    assert landed_rows["Bad"]["error"].startswith("400 Client Error")
+    assert [r["city"] for r in read_archive(spark, os.path.join(workdir, "archive")).collect()] == ["Alpha"]
