@@ -199,22 +199,24 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 HOTTEST_COLDEST_HOURS_SQL = """
-WITH r AS (
-  SELECT city, "timestamp", temperature_c,
-         row_number() OVER (PARTITION BY city ORDER BY temperature_c DESC, "timestamp") AS hot,
-         row_number() OVER (PARTITION BY city ORDER BY temperature_c ASC, "timestamp") AS cold
-  FROM observations WHERE NOT anomaly_flag)
-SELECT city, "timestamp", temperature_c,
-       CASE WHEN hot = 1 THEN 'hottest' ELSE 'coldest' END AS label
-FROM r WHERE hot = 1 OR cold = 1 ORDER BY city, label
+WITH p AS (SELECT city, "timestamp", temperature_c FROM observations WHERE NOT anomaly_flag),
+hi AS (SELECT city, arg_min("timestamp", (-temperature_c, "timestamp")) AS ts, max(temperature_c) AS t
+       FROM p GROUP BY city),
+lo AS (SELECT city, arg_min("timestamp", (temperature_c, "timestamp")) AS ts, min(temperature_c) AS t
+       FROM p GROUP BY city)
+SELECT city, ts AS "timestamp", t AS temperature_c, 'hottest' AS label FROM hi
+UNION ALL
+SELECT lo.city, lo.ts, lo.t, 'coldest' FROM lo JOIN hi USING (city) WHERE lo.ts <> hi.ts
+ORDER BY city, label
 """
 
 WINDIEST_CITY_PER_DAY_SQL = f"""
 WITH d AS (
   SELECT city, {_UTC_DAY} AS date, round(max(wind_speed_kmh), 2) AS max_wind_kmh
   FROM observations GROUP BY 1, 2),
-r AS (SELECT *, rank() OVER (PARTITION BY date ORDER BY max_wind_kmh DESC) AS rnk FROM d)
-SELECT city, date, max_wind_kmh FROM r WHERE rnk = 1 ORDER BY date, city
+best AS (SELECT date, max(max_wind_kmh) AS top FROM d GROUP BY date)
+SELECT d.city, d.date, d.max_wind_kmh FROM d JOIN best ON d.date = best.date AND d.max_wind_kmh = best.top
+ORDER BY d.date, d.city
 """
 
 MONTHLY_TEMP_TREND_SQL = f"""
