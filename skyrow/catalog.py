@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyrow import schema as S
 from skyrow.operators import clean as C
 from skyrow.operators.export import observations_as_text, read_clean_snapshot, write_clean_snapshot
-from skyrow.operators.load import batch_days, max_stored_id, new_keys, stable, with_audit_columns
+from skyrow.operators.load import max_stored_id, new_keys, stable, with_audit_columns
 from skyrow.operators.payloads import flatten_payloads as flatten
 from skyrow.plans import analytics as A
 from skyrow.plans import audits as U
@@ -298,8 +298,7 @@ def raw_archive_replay(spark: SparkSession, data_dir: str, day: dt.date | None =
 # The load, computed against the stored table without writing to it.
 
 def new_keys_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    batch = C.clean_batch(_raw(spark, data_dir))
-    return new_keys(batch, _obs(spark, data_dir), batch_days(batch))
+    return new_keys(C.clean_batch(_raw(spark, data_dir)), _obs(spark, data_dir))
 
 
 def load_audit_columns(
@@ -309,7 +308,7 @@ def load_audit_columns(
     raw = _raw(spark, data_dir)
     obs = _obs(spark, data_dir)
     batch = C.clean_batch(raw)
-    fresh = stable(new_keys(batch, obs, batch_days(batch)).select(*S.CLEAN_COLUMNS))
+    fresh = stable(new_keys(batch, obs).select(*S.CLEAN_COLUMNS))
     return with_audit_columns(fresh, loaded_at or default_load_time(raw), max_stored_id(obs) + 1)
 
 
@@ -317,7 +316,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one load of the clean batch would do to the stored table."""
     obs = _obs(spark, data_dir)
     batch = C.clean_batch(_raw(spark, data_dir))
-    fresh = new_keys(batch, obs, batch_days(batch))
+    fresh = new_keys(batch, obs)
     batch_rows, inserted, stored = batch.count(), fresh.count(), obs.count()
     return spark.createDataFrame(
         [(batch_rows, inserted, batch_rows - inserted, stored + inserted)],
