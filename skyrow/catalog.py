@@ -23,7 +23,7 @@ from skyrow.operators.payloads import flatten_payloads as flatten
 from skyrow.plans import analytics as A
 from skyrow.plans import audits as U
 from skyrow.plans import reports as R
-from skyrow.plans.jobs import outcomes_frame, report_batch as run_reports
+from skyrow.plans.jobs import clean_run, outcomes_frame, report_batch as run_reports
 from skyrow.session import scratch_dir
 from skyrow.sources.archive import latest_landing_day, latest_per_city, read_archive, write_archive
 from skyrow.sources.tables import (
@@ -200,8 +200,16 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_batch(_raw(spark, data_dir)).select("city", "timestamp", "temperature_c", "anomaly_flag")
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_batch(_raw(spark, data_dir))
+def clean_observations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stamp: dt.datetime | None = None
+) -> DataFrame:
+    """The clean batch of all landed payloads, written as a stamped CSV snapshot and read back.
+
+    The cleaning counts (incomplete, duplicate, anomalous) are logged.
+    """
+    raw = _raw(spark, data_dir)
+    out = out_dir or scratch_dir(spark, "processed")
+    return clean_run(spark, raw, out, stamp or default_load_time(raw)).clean
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ counts and small per-run facts reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from skyrow.plans.reports import REPORTS
 from skyrow.sources.archive import latest_per_city
 from skyrow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 class NothingToLoad(RuntimeError):
     """A run found no payloads or no clean rows and stopped before the load."""
@@ -76,6 +79,49 @@ def outcomes_frame(spark: SparkSession, outcomes: list[ReportOutcome]) -> DataFr
         [(o.report, o.row_count, o.ok) for o in outcomes], "report string, row_count bigint, ok boolean")
 
 
+@dataclass
+class CleanRun:
+    """The clean batch as written to its snapshot, and what the cleaning did."""
+
+    clean: DataFrame
+    snapshot: str
+    payloads: int
+    raw_rows: int
+    incomplete: int
+    duplicate: int
+    clean_rows: int
+    anomalous: int
+    cities: int
+
+
+def clean_run(spark: SparkSession, raw: DataFrame, out_dir: str, stamp: dt.datetime) -> CleanRun:
+    """Clean all landed payloads, write the stamped CSV snapshot and count what happened.
+
+    The returned batch is the snapshot read back, so later steps start from
+    written data instead of recomputing the cleaning.
+    """
+    totals = payload_counts(raw).agg(
+        F.coalesce(F.sum("readings"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum("incomplete"), F.lit(0)).alias("incomplete"),
+    ).first()
+    path = write_clean_snapshot(clean_batch(raw), out_dir, stamp)
+    snap = read_clean_snapshot(spark, path)
+    facts = snap.agg(
+        F.count(F.lit(1)).alias("clean"),
+        F.count_if(F.col("anomaly_flag")).alias("anomalous"),
+        F.count_distinct("city").alias("cities"),
+    ).first()
+    run = CleanRun(
+        clean=snap, snapshot=path, payloads=payload_total(raw),
+        raw_rows=totals["raw_rows"], incomplete=totals["incomplete"],
+        duplicate=totals["raw_rows"] - totals["incomplete"] - facts["clean"],
+        clean_rows=facts["clean"], anomalous=facts["anomalous"], cities=facts["cities"],
+    )
+    log.info("cleaned %d payloads: %d readings, %d incomplete, %d duplicate, %d clean (%d anomalous) in %d cities",
+             run.payloads, run.raw_rows, run.incomplete, run.duplicate, run.clean_rows, run.anomalous, run.cities)
+    return run
+
+
 def run_batch(
     spark: SparkSession,
     raw: DataFrame,
@@ -88,26 +134,15 @@ def run_batch(
 
     Raises :class:`NothingToLoad` when there are no payloads or no clean rows.
     """
-    totals = payload_counts(raw).agg(
-        F.coalesce(F.sum("readings"), F.lit(0)).alias("raw_rows"),
-        F.coalesce(F.sum("incomplete"), F.lit(0)).alias("incomplete"),
-    ).first()
-    counts = RunCounts(payloads=payload_total(raw), raw_rows=totals["raw_rows"], incomplete=totals["incomplete"])
-    if counts.payloads == 0:
+    if payload_total(raw) == 0:
         raise NothingToLoad("no landed payloads")
-    clean = clean_batch(raw)
-    counts.snapshot = write_clean_snapshot(clean, f"{out_dir}/processed", loaded_at)
-    snap = read_clean_snapshot(spark, counts.snapshot)
-    facts = snap.agg(
-        F.count(F.lit(1)).alias("clean"),
-        F.count_if(F.col("anomaly_flag")).alias("anomalous"),
-        F.count_distinct("city").alias("cities"),
-    ).first()
-    counts.clean, counts.anomalous, counts.cities = facts["clean"], facts["anomalous"], facts["cities"]
-    counts.duplicate = counts.raw_rows - counts.incomplete - counts.clean
+    run = clean_run(spark, raw, f"{out_dir}/processed", loaded_at)
+    counts = RunCounts(
+        payloads=run.payloads, raw_rows=run.raw_rows, incomplete=run.incomplete, duplicate=run.duplicate,
+        clean=run.clean_rows, anomalous=run.anomalous, cities=run.cities, snapshot=run.snapshot)
     if counts.clean == 0:
         raise NothingToLoad("no clean rows")
-    result: LoadResult = insert_if_absent(spark, snap, table, loaded_at)
+    result: LoadResult = insert_if_absent(spark, run.clean, table, loaded_at)
     counts.inserted = result.inserted
     if analyze:
         counts.reports = report_batch(read_table(spark, table), f"{out_dir}/exports")

@@ -3,6 +3,8 @@
 import pytest
 
 from skyrow import catalog
+from skyrow.operators.clean import clean_batch
+from skyrow.sources.tables import read_raw_payloads
 
 PYTHON_EVAL = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -12,7 +14,7 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", [
-    "clean_observations", "cleaning_summary", "avg_daily_temp", "hottest_coldest_hours",
+    "cleaning_summary", "avg_daily_temp", "hottest_coldest_hours",
     "windiest_city_per_day", "monthly_temp_trend", "hourly_temp_rank", "high_variance_days",
     "hourly_temp_change", "rolling_24h_mean_temp", "precip_events", "validate_payloads",
     "forecast_revision_drift", "stale_stored_forecasts", "gap_filled_hourly_series",
@@ -29,7 +31,8 @@ def test_flag_filter_and_pruning_reach_the_scan(spark, data_root):
 
 
 def test_landing_scan_reads_only_what_cleaning_needs(spark, data_root):
-    text = plan_text(catalog.clean_observations(spark, f"{data_root}/sf0.001"))
+    text = plan_text(clean_batch(read_raw_payloads(spark, f"{data_root}/sf0.001")))
+    assert not any(p in text for p in PYTHON_EVAL)
     assert "ReadSchema: struct<payload_seq:bigint,body:string>" in text
     assert "PushedFilters: [IsNotNull(body)]" in text
 
