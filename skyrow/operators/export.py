@@ -17,7 +17,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ssxxx",
     "dateFormat": "yyyy-MM-dd",
 }
 
