@@ -14,7 +14,6 @@ from skyrow.functions import (
     decimal_diff,
     exact_mean,
     exact_total,
-    mean_from_micro,
     micro_units,
     round2,
 )

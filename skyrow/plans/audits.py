@@ -10,21 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyrow import schema as S
 from skyrow.functions import city_slug, lenient_number, utc_time
 from skyrow.operators.clean import typed_readings
 from skyrow.operators.payloads import decode, distinct_payloads, equal_lengths, n_times
 
-# Only the time array, for audits that count time points.
-_TIMES = T.StructType([
-    T.StructField("hourly", T.StructType([T.StructField("time", T.ArrayType(T.StringType()))])),
-])
-
-
 def _time_points(body: str = "body"):
-    parsed = F.from_json(F.col(body), _TIMES, {"mode": "FAILFAST"})
+    parsed = F.from_json(F.col(body), S.BODY_TIMES, {"mode": "FAILFAST"})
     return F.coalesce(F.size(parsed["hourly"]["time"]), F.lit(0))
 
 
@@ -112,7 +105,7 @@ def payload_coverage(raw: DataFrame) -> DataFrame:
     """Per payload with times: span covered, readings and readings after the fetch time."""
     payloads = distinct_payloads(raw).select(
         "payload_seq", "city", "batch_ts",
-        F.from_json("body", _TIMES, {"mode": "FAILFAST"})["hourly"]["time"].alias("t"))
+        F.from_json("body", S.BODY_TIMES, {"mode": "FAILFAST"})["hourly"]["time"].alias("t"))
     times = F.transform("t", lambda x: utc_time(x))
     with_ts = payloads.filter(F.size("t") > 0).withColumn("_ts", times)
     return with_ts.select(
@@ -161,7 +154,7 @@ def payload_field_census(raw: DataFrame) -> DataFrame:
 def parse_time_utc(raw: DataFrame) -> DataFrame:
     """Each distinct time text of the landed readings, its UTC instant and how often it occurs."""
     times = distinct_payloads(raw).select(
-        F.explode(F.from_json("body", _TIMES, {"mode": "FAILFAST"})["hourly"]["time"]).alias("time"))
+        F.explode(F.from_json("body", S.BODY_TIMES, {"mode": "FAILFAST"})["hourly"]["time"]).alias("time"))
     counts = times.groupBy("time").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("time", utc_time(F.col("time")).alias("timestamp"), "n")
 

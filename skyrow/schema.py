@@ -68,6 +68,11 @@ BODY = T.StructType([
     T.StructField("hourly", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
 ])
 
+# Only the time array of a body, for jobs that count time points.
+BODY_TIMES = T.StructType([
+    T.StructField("hourly", T.StructType([T.StructField("time", T.ArrayType(T.StringType()))])),
+])
+
 CLEAN = T.StructType([
     T.StructField("city", T.StringType()),
     T.StructField("timestamp", T.TimestampType()),

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skyrow import schema as S
@@ -18,13 +17,9 @@ from skyrow.operators.clean import ARRIVAL_ORDER, clean_batch
 from skyrow.operators.export import export_parquet
 from skyrow.plans.reports import leaders_per_day
 from skyrow.session import use_utc
+from skyrow.streaming.ingest import landed_stream
 from skyrow.sources.tables import table_exists
 
-_TIMES = T.StructType([
-    T.StructField("hourly", T.StructType([T.StructField("time", T.ArrayType(T.StringType()))])),
-])
-
-
 def table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored table's files as an append-only stream."""
     use_utc(spark)
@@ -75,14 +70,6 @@ def stream_windiest_city(spark: SparkSession, table: str, out_dir: str, checkpoi
     return _start(agg, "complete", each, checkpoint_dir)
 
 
-def landed_facts_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    use_utc(spark)
-    reader = spark.readStream.schema(S.RAW_PAYLOADS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
-
-
 def stream_extract_summary(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per landing day: payloads, failures, time points and cities; copies count once.
@@ -90,9 +77,9 @@ def stream_extract_summary(spark: SparkSession, landing_dir: str, out_dir: str,
     Copies are dropped by a stateful de-duplication on payload_seq, so a copy
     arriving in a later micro-batch is not counted again.
     """
-    raw = landed_facts_stream(spark, landing_dir, max_files_per_trigger)
+    raw = landed_stream(spark, landing_dir, max_files_per_trigger)
     ok = F.col("body").isNotNull()
-    points = F.coalesce(F.size(F.from_json("body", _TIMES)["hourly"]["time"]), F.lit(0))
+    points = F.coalesce(F.size(F.from_json("body", S.BODY_TIMES)["hourly"]["time"]), F.lit(0))
     facts = raw.select(
         "payload_seq", "ingest_date", "city", "error", ok.alias("ok"),
         F.when(ok, points).otherwise(0).alias("time_points")).dropDuplicates(["payload_seq"])
@@ -120,7 +107,7 @@ def stream_anomaly_counts(spark: SparkSession, landing_dir: str, state_dir: str,
     keys of earlier micro-batches and overwrites only its own partition, so a
     replayed micro-batch replaces itself.
     """
-    raw = landed_facts_stream(spark, landing_dir, max_files_per_trigger)
+    raw = landed_stream(spark, landing_dir, max_files_per_trigger)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
