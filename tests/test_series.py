@@ -67,3 +67,40 @@ def test_union_landings_fills_missing_columns(spark):
     b = landed(spark, [{"_city": "B"}], start_seq=5).drop("error", "attempts")
     got = union_landings(a, b).orderBy("payload_seq").collect()
     assert [(r["city"], r["attempts"]) for r in got] == [("A", 1), ("B", None)]
+
+
+def test_gap_fill_matches_row_by_row_rules(spark, data_root):
+    import bisect
+    import datetime as dt
+    from collections import defaultdict
+
+    from skyrow.sources.tables import read_observations
+
+    obs = read_observations(spark, f"{data_root}/sf0.01")
+    series = defaultdict(dict)
+    for r in obs.filter("NOT anomaly_flag").select("city", "timestamp", "temperature_c").collect():
+        t = r["timestamp"]
+        if t.minute == 0 and t.second == 0 and t.microsecond == 0:
+            series[r["city"]][t] = r["temperature_c"]
+    want = {}
+    hour = dt.timedelta(hours=1)
+    for city, known in series.items():
+        times = sorted(known)
+        h = times[0]
+        while h <= times[-1]:
+            if h in known:
+                want[(city, h)] = (known[h], False)
+            else:
+                i = bisect.bisect_left(times, h)
+                a, b = times[i - 1], times[i]
+                if b - a <= 6 * hour:
+                    frac = (h - a) / (b - a)
+                    want[(city, h)] = (known[a] + (known[b] - known[a]) * frac, True)
+                else:
+                    want[(city, h)] = (None, False)
+            h += hour
+    got = {(r["city"], r["hour"]): (r["temperature_c"], r["filled"]) for r in A.gap_filled_hourly_series(obs).collect()}
+    assert got.keys() == want.keys()
+    for k, (v, filled) in want.items():
+        assert got[k][1] == filled
+        assert (got[k][0] is None and v is None) or got[k][0] == pytest.approx(v, abs=1e-9)
