@@ -33,30 +33,21 @@ def batch_days(batch: DataFrame) -> list[dt.date]:
     return sorted(r["d"] for r in rows if r["d"] is not None)
 
 
-def stored_keys(stored: DataFrame, days: list[dt.date] | DataFrame | None = None) -> DataFrame:
-    """(city, timestamp) of stored rows, read only from the given days.
-
-    ``days`` is a list of dates (static partition pruning) or a one-column
-    frame of ``obs_date`` values (pruned by a semi-join, with no extra job).
-    """
+def stored_keys(stored: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    """(city, timestamp) of stored rows, read only from the given day partitions."""
     keys = stored.select("city", "timestamp", "obs_date")
-    if isinstance(days, DataFrame):
-        keys = keys.join(days, "obs_date", "left_semi")
-    elif days is not None:
+    if days is not None:
         keys = keys.filter(F.col("obs_date").isin(days))
     return keys.select("city", "timestamp")
 
 
-def new_keys(
-    batch: DataFrame, stored: DataFrame, days: list[dt.date] | None = None
-) -> DataFrame:
+def new_keys(batch: DataFrame, stored: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
     """Batch rows whose (city, timestamp) matches no stored row; NULL keys are left out.
 
-    Without a day list the stored side is limited to the batch's days lazily.
+    With ``days`` (the batch's distinct days, see :func:`batch_days`) only those
+    day partitions of the stored table are read.
     """
     usable = batch.filter(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
-    if days is None:
-        days = usable.select(F.to_date("timestamp").alias("obs_date")).distinct()
     return usable.join(stored_keys(stored, days), ["city", "timestamp"], "left_anti")
 
 
