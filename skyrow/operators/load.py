@@ -5,10 +5,12 @@ to; stored rows never change.  A batch row is new when no stored row has its
 exact (city, timestamp).  The stored side of that anti-join is read only for
 the days the batch touches, so a load scans a few partitions, not the table.
 
-New rows get ids above every stored id.  The rows to insert are checkpointed
-first: that fixes their partitioning, so the per-partition id offsets stay
-valid if a task is retried, and the append never races the read of the same
-table.
+New rows get ids above every stored id.  The highest id handed out is kept
+in a one-row file beside the day partitions, written before each append, so
+a load does not scan the id column of the whole table.  The rows to insert are
+checkpointed first: that fixes their partitioning, so the per-partition id
+offsets stay valid if a task is retried, and the append never races the read
+of the same table.
 """
 
 from __future__ import annotations
@@ -58,10 +60,39 @@ def day_ordered(rows: DataFrame) -> DataFrame:
 
 
 def max_stored_id(stored: DataFrame) -> int:
+    """The largest stored id, by a scan of the id column (0 for an empty table)."""
     value = stored.agg(F.max("id")).first()[0]
     return int(value) if value is not None else 0
 
 
+# Folder beside the day partitions holding the highest id handed out so far.
+# Readers of the table skip it: Spark ignores paths whose name starts with '_'.
+HIGH_WATER = "_id_high_water"
+
+
+def _high_water_path(table: str) -> str:
+    return f"{table.rstrip('/')}/{HIGH_WATER}"
+
+
+def reserved_max_id(spark: SparkSession, table: str, stored: DataFrame) -> int:
+    """Highest id already used or reserved: the high-water mark if kept, else a scan."""
+    path = _high_water_path(table)
+    if table_exists(spark, path):
+        row = spark.read.parquet(path).agg(F.max("max_id")).first()
+        if row is not None and row[0] is not None:
+            return max(int(row[0]), 0)
+    return max_stored_id(stored)
+
+
+def reserve_ids(spark: SparkSession, table: str, max_id: int) -> None:
+    """Record ``max_id`` as handed out, before rows carrying those ids are written.
+
+    A load that fails after this leaves a gap in the ids, never a repeat.
+    """
+    spark.createDataFrame([(max_id,)], "max_id bigint").coalesce(1).write.mode("overwrite").parquet(
+        _high_water_path(table))
+
+
 def with_audit_columns(rows: DataFrame, loaded_at: dt.datetime, first_id: int) -> DataFrame:
     """Add id (distinct, from ``first_id`` upward), ``loaded_at`` and ``obs_date``.
 
@@ -115,7 +146,7 @@ def prepare_load(
     stored = read_table(spark, table) if table_exists(spark, table) else spark.createDataFrame([], S.OBSERVATIONS)
     days = batch_days(batch)
     fresh = stable(day_ordered(new_keys(batch, stored, days).select(*S.CLEAN_COLUMNS)))
-    return with_audit_columns(fresh, loaded_at, max_stored_id(stored) + 1), stored
+    return with_audit_columns(fresh, loaded_at, reserved_max_id(spark, table, stored) + 1), stored
 
 
 def insert_if_absent(
@@ -137,6 +168,7 @@ def insert_if_absent(
         inserted = rows.count()
         before = stored.count()
         if inserted:
+            reserve_ids(spark, table, rows.agg(F.max("id")).first()[0])
             rows.write.mode("append").partitionBy("obs_date").parquet(table)
         return LoadResult(batch_rows, inserted, before, rows)
     finally:
