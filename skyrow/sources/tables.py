@@ -58,14 +58,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-def ensure_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of a data folder with exactly its declared columns and types."""
-    return ensure_table(spark, table_path(data_dir, "observations"))
-
-
 __all__ = [
     "ensure_table",
-    "ensure_table_query",
     "read_locations",
     "read_observations",
     "read_raw_payloads",
