@@ -276,6 +276,10 @@ def stale_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.stale_stored_forecasts(_obs(spark, data_dir), _raw(spark, data_dir))
 
 
+def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.forecast_error_by_lead(_obs(spark, data_dir), _raw(spark, data_dir))
+
+
 def location_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.location_validation(read_locations(spark, data_dir))
 

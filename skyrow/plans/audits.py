@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrow import schema as S
-from skyrow.functions import city_slug, lenient_number, utc_time
+from skyrow.functions import city_slug, exact_mean, lenient_number, utc_time
 from skyrow.operators.clean import typed_readings
 from skyrow.operators.payloads import decode, distinct_payloads, equal_lengths, n_times
 
@@ -176,16 +176,39 @@ def forecast_revision_drift(raw: DataFrame) -> DataFrame:
 
 def stale_stored_forecasts(obs: DataFrame, raw: DataFrame) -> DataFrame:
     """Stored rows whose temperature differs from the latest value fetched for that hour."""
+    stored = obs.select("city", "timestamp", F.col("temperature_c").alias("stored_temp"), "loaded_at")
+    joined = stored.join(latest_fetched_temperature(raw), ["city", "timestamp"], "inner")
+    return joined.filter(F.col("latest_temp") != F.col("stored_temp")).select(
+        "city", "timestamp", "stored_temp", "latest_temp", "latest_batch_ts", "loaded_at")
+
+
+def latest_fetched_temperature(raw: DataFrame) -> DataFrame:
+    """Per (city, timestamp): the temperature of the latest fetch (batch_ts, payload_seq, position)."""
     readings = typed_readings(raw, keep=("payload_seq", "batch_ts")).filter(
         F.col("temperature_c").isNotNull())
     latest = readings.groupBy("city", "timestamp").agg(
         F.max(F.struct("batch_ts", "payload_seq", "pos", "temperature_c")).alias("l"))
-    stored = obs.select("city", "timestamp", F.col("temperature_c").alias("stored_temp"), "loaded_at")
-    joined = stored.join(latest, ["city", "timestamp"], "inner")
-    return joined.filter(F.col("l.temperature_c") != F.col("stored_temp")).select(
-        "city", "timestamp", "stored_temp",
-        F.col("l.temperature_c").alias("latest_temp"), F.col("l.batch_ts").alias("latest_batch_ts"),
-        "loaded_at")
+    return latest.select("city", "timestamp", F.col("l.temperature_c").alias("latest_temp"),
+                         F.col("l.batch_ts").alias("latest_batch_ts"))
+
+
+def forecast_error_by_lead(obs: DataFrame, raw: DataFrame) -> DataFrame:
+    """How far stored forecasts are from the latest fetched value, by hours of lead at load time.
+
+    A stored row is a forecast when it was loaded before its own time; its lead
+    is the whole hours from loaded_at to timestamp.  Per city and lead: rows,
+    exact mean absolute error rounded to 2 decimals, and the largest error.
+    """
+    lead = F.floor((F.unix_micros("timestamp") - F.unix_micros("loaded_at")) / 3_600_000_000).cast("int")
+    stored = obs.filter(F.col("loaded_at") < F.col("timestamp")).select(
+        "city", "timestamp", "temperature_c", lead.alias("lead_hours"))
+    joined = stored.join(latest_fetched_temperature(raw), ["city", "timestamp"], "inner")
+    err = F.abs(F.col("temperature_c").cast("decimal(20,6)") - F.col("latest_temp").cast("decimal(20,6)"))
+    per = joined.withColumn("_err", err.cast("double")).groupBy("city", "lead_hours").agg(
+        F.count(F.lit(1)).alias("readings"),
+        exact_mean(F.col("_err")).alias("mean_abs_error_c"),
+        F.max("_err").alias("max_abs_error_c"))
+    return per
 
 
 def location_validation(locations: DataFrame) -> DataFrame:

@@ -161,3 +161,26 @@ def test_stale_locations(spark, tables):
     assert got == want
 
 
+
+
+def test_forecast_error_by_lead(spark, tables):
+    import decimal
+    folder, raw, rows = tables
+    latest = {}
+    for r in brute.readings(rows):
+        if r["temperature_c"] is not None:
+            k = (r["city"], r["timestamp"])
+            if k not in latest or (r["batch_ts"], r["payload_seq"], r["pos"]) > latest[k][0]:
+                latest[k] = ((r["batch_ts"], r["payload_seq"], r["pos"]), r["temperature_c"])
+    errors = defaultdict(list)
+    for o in read_observations(spark, folder).collect():
+        k = (o["city"], o["timestamp"])
+        if o["loaded_at"] < o["timestamp"] and k in latest:
+            lead = int((o["timestamp"] - o["loaded_at"]).total_seconds() // 3600)
+            e = abs(decimal.Decimal(repr(o["temperature_c"])) - decimal.Decimal(repr(latest[k][1])))
+            errors[(o["city"], lead)].append(e)
+    want = {k: (len(v), float((sum(v) / len(v)).quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP)),
+                float(max(v))) for k, v in errors.items()}
+    got = {(r["city"], r["lead_hours"]): tuple(r)[2:] for r in
+           U.forecast_error_by_lead(read_observations(spark, folder), raw).collect()}
+    assert got == want
