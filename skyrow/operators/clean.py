@@ -102,8 +102,17 @@ def clean_batch(
     position, so keep-first collapses them with everything else.
     """
     keep = tuple(dict.fromkeys(("payload_seq", *[c for c in order if c != "pos"])))
-    complete = drop_incomplete(typed_readings(raw, keep=keep, distinct=False))
-    first = keep_first(complete, S.KEY, order)
+    return clean_from_typed(typed_readings(raw, keep=keep, distinct=False), order, lo, hi)
+
+
+def clean_from_typed(
+    typed: DataFrame,
+    order: Sequence[str] = PAYLOAD_ORDER,
+    lo: float = S.MIN_VALID_TEMP,
+    hi: float = S.MAX_VALID_TEMP,
+) -> DataFrame:
+    """Drop incomplete readings, keep the first per key in ``order`` and flag anomalies."""
+    first = keep_first(drop_incomplete(typed), S.KEY, order)
     return flag_anomalies(first, lo, hi).select(*S.CLEAN_COLUMNS)
 
 

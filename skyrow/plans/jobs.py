@@ -10,10 +10,11 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrow.operators.clean import clean_batch, payload_counts, payload_total
+from skyrow.operators.clean import clean_batch, clean_from_typed, payload_counts, payload_total, typed_readings
 from skyrow.operators.export import export_csv, export_parquet, read_clean_snapshot, write_clean_snapshot
 from skyrow.operators.load import LoadResult, insert_if_absent
 from skyrow.plans.reports import REPORTS
@@ -97,14 +98,19 @@ class CleanRun:
 def clean_run(spark: SparkSession, raw: DataFrame, out_dir: str, stamp: dt.datetime) -> CleanRun:
     """Clean all landed payloads, write the stamped CSV snapshot and count what happened.
 
-    The returned batch is the snapshot read back, so later steps start from
-    written data instead of recomputing the cleaning.
+    The typed readings are decoded once and kept (memory, then disk) for both
+    the counts and the clean batch.  The returned batch is the snapshot read
+    back, so later steps start from written data instead of recomputing.
     """
-    totals = payload_counts(raw).agg(
-        F.coalesce(F.sum("readings"), F.lit(0)).alias("raw_rows"),
-        F.coalesce(F.sum("incomplete"), F.lit(0)).alias("incomplete"),
-    ).first()
-    path = write_clean_snapshot(clean_batch(raw), out_dir, stamp)
+    typed = typed_readings(raw, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = payload_counts(raw, typed).agg(
+            F.coalesce(F.sum("readings"), F.lit(0)).alias("raw_rows"),
+            F.coalesce(F.sum("incomplete"), F.lit(0)).alias("incomplete"),
+        ).first()
+        path = write_clean_snapshot(clean_from_typed(typed), out_dir, stamp)
+    finally:
+        typed.unpersist()
     snap = read_clean_snapshot(spark, path)
     facts = snap.agg(
         F.count(F.lit(1)).alias("clean"),
