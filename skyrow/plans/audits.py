@@ -183,8 +183,12 @@ def stale_stored_forecasts(obs: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def latest_fetched_temperature(raw: DataFrame) -> DataFrame:
-    """Per (city, timestamp): the temperature of the latest fetch (batch_ts, payload_seq, position)."""
-    readings = typed_readings(raw, keep=("payload_seq", "batch_ts")).filter(
+    """Per (city, timestamp): the temperature of the latest fetch (batch_ts, payload_seq, position).
+
+    Repeated deliveries are identical, so they are not removed first: a copy
+    cannot change the maximum, and no body is shuffled.
+    """
+    readings = typed_readings(raw, keep=("payload_seq", "batch_ts"), distinct=False).filter(
         F.col("temperature_c").isNotNull())
     latest = readings.groupBy("city", "timestamp").agg(
         F.max(F.struct("batch_ts", "payload_seq", "pos", "temperature_c")).alias("l"))

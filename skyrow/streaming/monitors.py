@@ -102,10 +102,11 @@ def stream_anomaly_counts(spark: SparkSession, landing_dir: str, state_dir: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean rows and anomalies per city and day of the clean batches built from landed payloads.
 
-    The keys seen so far are kept in a state table partitioned by micro-batch:
-    each micro-batch keeps its first reading per key in arrival order, drops
-    keys of earlier micro-batches and overwrites only its own partition, so a
-    replayed micro-batch replaces itself.
+    The keys seen so far are kept in a state table partitioned by day and
+    micro-batch: each micro-batch keeps its first reading per key in arrival
+    order, drops keys that earlier micro-batches stored for the same days
+    (reading only those day partitions) and overwrites only its own
+    partitions, so a replayed micro-batch replaces itself.
     """
     raw = landed_stream(spark, landing_dir, max_files_per_trigger)
 
@@ -114,11 +115,13 @@ def stream_anomaly_counts(spark: SparkSession, landing_dir: str, state_dir: str,
         clean = clean_batch(batch, order=ARRIVAL_ORDER).select(
             "city", "timestamp", F.to_date("timestamp").alias("date"), "anomaly_flag")
         if table_exists(session, state_dir):
-            seen = (session.read.parquet(state_dir).filter(F.col("epoch") < epoch_id)
+            days = [r["date"] for r in clean.select("date").distinct().collect()]
+            seen = (session.read.parquet(state_dir)
+                    .filter(F.col("date").isin(days) & (F.col("epoch") < epoch_id))
                     .select("city", "timestamp"))
             clean = clean.join(seen, ["city", "timestamp"], "left_anti")
         (clean.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(state_dir))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date", "epoch").parquet(state_dir))
 
     return _start(raw, "append", each, checkpoint_dir)
 
