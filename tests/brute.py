@@ -84,3 +84,51 @@ def clean(raw_rows, arrival=False):
         r["anomaly_flag"] = r["temperature_c"] < -90.0 or r["temperature_c"] > 60.0
         out.append(r)
     return out
+
+
+def cell_text(cell):
+    """A cell as text: a string's content, a number as written, JSON null as None."""
+    if cell is None:
+        return None
+    return str(cell)
+
+
+def flat(raw_rows):
+    out = []
+    for r in distinct_payloads(raw_rows):
+        body = decode(r["body"])
+        hourly = body.get("hourly") or {}
+        for pos, t in enumerate(hourly.get("time") or []):
+            out.append((r["payload_seq"], pos, body.get("_city"), t,
+                        *[cell_text(hourly[f][pos]) if f in hourly else None for f in FIELDS]))
+    return out
+
+
+def validation(raw_rows):
+    out = {}
+    for r in distinct_payloads(raw_rows):
+        body = decode(r["body"])
+        hourly = body.get("hourly")
+        times = (hourly or {}).get("time") or []
+        n = len(times)
+        arrays = (hourly or {}).values()
+        bad_times = 0
+        for t in times:
+            try:
+                utc(t)
+            except (TypeError, ValueError):
+                bad_times += 1
+        present = [f for f in FIELDS if hourly and f in hourly]
+        bad_cells = sum(1 for f in present for c in hourly[f] if c is not None and number(c) is None)
+        out[r["payload_seq"]] = (body.get("_city"), hourly is not None, n,
+                                 all(len(a) == n for a in arrays), bad_times, len(FIELDS) - len(present), bad_cells)
+    return out
+
+
+def census(raw_rows):
+    out = {}
+    for r in distinct_payloads(raw_rows):
+        for k, v in (decode(r["body"]).get("hourly") or {}).items():
+            p, c = out.get(k, (0, 0))
+            out[k] = (p + 1, c + len(v))
+    return out

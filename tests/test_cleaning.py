@@ -171,3 +171,38 @@ def test_field_census_sees_unknown_fields(spark):
     assert got["precipitation"] == (1, 10, True)
 
 
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def landed_rows(request, spark, data_root):
+    folder = f"{data_root}/{request.param}"
+    return read_raw_payloads(spark, folder), _landed_rows(spark, folder)
+
+
+def test_flatten_matches_body_text(landed_rows):
+    raw, rows = landed_rows
+    assert sorted(tuple(r) for r in flatten_payloads(raw).collect()) == sorted(brute.flat(rows))
+
+
+def test_typed_steps_match_row_by_row_rules(landed_rows):
+    raw, rows = landed_rows
+    cols = ("payload_seq", "pos", "city", "timestamp", "temperature_c", "humidity_pct", "wind_speed_kmh",
+            "precipitation_mm", "weather_code")
+    want = sorted(tuple(r[c] for c in cols) for r in brute.readings(rows))
+    typed = C.typed_readings(raw)
+    assert sorted(tuple(r) for r in typed.collect()) == want
+    complete = [w for w in want if w[4] is not None and w[6] is not None]
+    assert sorted(tuple(r) for r in C.drop_incomplete(typed).collect()) == complete
+    first = {}
+    for w in sorted(complete, key=lambda w: (w[0], w[1])):
+        first.setdefault((w[2], w[3]), w)
+    kept = C.keep_first(C.drop_incomplete(C.typed_readings(raw, distinct=False)))
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(first.values())
+
+
+def test_validation_and_census_match_bodies(landed_rows):
+    raw, rows = landed_rows
+    got = {r["payload_seq"]: tuple(r)[1:] for r in U.validate_payloads(raw).collect()}
+    assert got == brute.validation(rows)
+    census = {r["field"]: (r["payloads"], r["cells"]) for r in U.payload_field_census(raw).collect()}
+    assert census == brute.census(rows)
