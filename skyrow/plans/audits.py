@@ -117,29 +117,36 @@ def payload_coverage(raw: DataFrame) -> DataFrame:
 
 
 def validate_payloads(raw: DataFrame) -> DataFrame:
-    """Shape checks per payload: what would fail the cleaning run or thin the clean batch."""
+    """Shape checks per payload: what would fail the cleaning run or thin the clean batch.
+
+    Cells are checked on exploded rows (code-generated), then summed per
+    payload; the rows are already partitioned by payload_seq, so the sum needs
+    no further shuffle.
+    """
     d = decode(distinct_payloads(raw))
     h = F.col("hourly")
-    present = [h[f] for f in S.HOURLY_VARIABLES]
-    missing = sum((F.when(a.isNull(), 1).otherwise(0) for a in present), F.lit(0))
-
-    def bad_in(a):
-        bad = F.filter(a, lambda c: c.isNotNull() & lenient_number(c).isNull())
-        return F.coalesce(F.size(bad), F.lit(0))
-
-    bad_cells = sum((bad_in(a) for a in present), F.lit(0))
-    bad_times = F.coalesce(
-        F.size(F.filter(h["time"], lambda x: x.isNull() | utc_time(x).isNull())), F.lit(0))
-    return d.select(
+    fields = ("time",) + S.HOURLY_VARIABLES
+    missing = sum((F.when(h[f].isNull(), 1).otherwise(0) for f in S.HOURLY_VARIABLES), F.lit(0))
+    facts = d.select(
         "payload_seq",
         F.col("body_city").alias("city"),
         h.isNotNull().alias("has_hourly"),
         n_times().cast("int").alias("n_times"),
         equal_lengths().alias("equal_lengths"),
-        bad_times.cast("int").alias("bad_times"),
-        F.when(h.isNull(), F.lit(len(present))).otherwise(missing).cast("int").alias("missing_measures"),
-        bad_cells.cast("int").alias("bad_cells"),
+        F.when(h.isNull(), F.lit(len(S.HOURLY_VARIABLES))).otherwise(missing).cast("int").alias("missing_measures"),
+        F.arrays_zip(*[F.coalesce(h[f], F.array().cast("array<string>")).alias(f) for f in fields]).alias("_z"),
     )
+    keys = ["payload_seq", "city", "has_hourly", "n_times", "equal_lengths", "missing_measures"]
+    cells = facts.select(*keys, F.posexplode_outer("_z").alias("pos", "r"))
+    time_text = F.col("r.time")
+    bad_time = (F.col("pos") < F.col("n_times")) & (time_text.isNull() | utc_time(time_text).isNull())
+    bad = sum((F.when(F.col(f"r.{f}").isNotNull() & lenient_number(F.col(f"r.{f}")).isNull(), 1).otherwise(0)
+               for f in S.HOURLY_VARIABLES), F.lit(0))
+    per = cells.groupBy(*keys).agg(
+        F.count_if(bad_time).cast("int").alias("bad_times"),
+        F.coalesce(F.sum(bad), F.lit(0)).cast("int").alias("bad_cells"))
+    return per.select("payload_seq", "city", "has_hourly", "n_times", "equal_lengths", "bad_times",
+                      "missing_measures", "bad_cells")
 
 
 def payload_field_census(raw: DataFrame) -> DataFrame:
