@@ -87,9 +87,11 @@ def reserved_max_id(spark: SparkSession, table: str, stored: DataFrame) -> int:
 def reserve_ids(spark: SparkSession, table: str, max_id: int) -> None:
     """Record ``max_id`` as handed out, before rows carrying those ids are written.
 
-    A load that fails after this leaves a gap in the ids, never a repeat.
+    Each load appends one one-row file and readers take the maximum, so no
+    earlier mark is ever removed.  A load that fails after this leaves a gap
+    in the ids, never a repeat.
     """
-    spark.createDataFrame([(max_id,)], "max_id bigint").coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([(max_id,)], "max_id bigint").coalesce(1).write.mode("append").parquet(
         _high_water_path(table))
 
 

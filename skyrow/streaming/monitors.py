@@ -1,8 +1,11 @@
 """Streaming monitors that keep small results current as rows arrive.
 
-Aggregation state lives in the checkpoint; each trigger rewrites the result
-folder from the complete result, so a restart from the checkpoint gives the
-same final answer.  No watermark is set: late rows for any day are accepted.
+Aggregation state lives in the checkpoint.  Each trigger writes the complete
+result into a new folder ``epoch=<id>`` below the output folder and nothing
+is ever deleted; :func:`latest_result` reads the newest one.  A replayed
+trigger whose folder was already committed is skipped, so a restart from the
+checkpoint gives the same final answer.  No watermark is set: late rows for
+any day are accepted.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from skyrow import schema as S
 from skyrow.functions import mean_from_micro, micro_units, round2
 from skyrow.operators.clean import ARRIVAL_ORDER, clean_batch
-from skyrow.operators.export import export_parquet
 from skyrow.plans.reports import leaders_per_day
 from skyrow.session import use_utc
 from skyrow.streaming.ingest import landed_stream
@@ -34,10 +36,23 @@ def _start(df: DataFrame, mode: str, each, checkpoint_dir: str) -> StreamingQuer
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def _rewrite(out_dir: str):
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        export_parquet(batch, out_dir)
-    return each
+def _epoch_path(out_dir: str, epoch_id: int) -> str:
+    return f"{out_dir.rstrip('/')}/epoch={epoch_id}"
+
+
+def _write_epoch(session: SparkSession, df: DataFrame, out_dir: str, epoch_id: int) -> None:
+    """Write one trigger's result once; a committed folder from an earlier attempt is kept."""
+    path = _epoch_path(out_dir, epoch_id)
+    if table_exists(session, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
+
+
+def latest_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete result a monitor wrote below ``out_dir``."""
+    everything = spark.read.parquet(out_dir)
+    newest = everything.agg(F.max("epoch")).first()[0]
+    return everything.filter(F.col("epoch") == newest).drop("epoch")
 
 
 def stream_daily_stats(spark: SparkSession, table: str, out_dir: str, checkpoint_dir: str,
@@ -49,9 +64,9 @@ def stream_daily_stats(spark: SparkSession, table: str, out_dir: str, checkpoint
         F.sum(micro_units(t)).alias("s"), F.count(t).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        export_parquet(batch.select(
+        _write_epoch(batch.sparkSession, batch.select(
             "city", "date", mean_from_micro(F.col("s"), F.col("n")).alias("avg_temp_c"),
-            round2(F.col("lo")).alias("min_temp_c"), round2(F.col("hi")).alias("max_temp_c")), out_dir)
+            round2(F.col("lo")).alias("min_temp_c"), round2(F.col("hi")).alias("max_temp_c")), out_dir, epoch_id)
 
     return _start(agg, "complete", each, checkpoint_dir)
 
@@ -65,7 +80,8 @@ def stream_windiest_city(spark: SparkSession, table: str, out_dir: str, checkpoi
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         daily = batch.select("city", "date", round2(F.col("peak")).alias("max_wind_kmh"))
-        export_parquet(leaders_per_day(daily, "max_wind_kmh").select("city", "date", "max_wind_kmh"), out_dir)
+        _write_epoch(batch.sparkSession, leaders_per_day(daily, "max_wind_kmh").select(
+            "city", "date", "max_wind_kmh"), out_dir, epoch_id)
 
     return _start(agg, "complete", each, checkpoint_dir)
 
@@ -91,9 +107,9 @@ def stream_extract_summary(spark: SparkSession, landing_dir: str, out_dir: str,
     )
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        export_parquet(batch.select(
+        _write_epoch(batch.sparkSession, batch.select(
             "ingest_date", "ok", "failed", "time_points",
-            F.size("_cities").cast("long").alias("cities")), out_dir)
+            F.size("_cities").cast("long").alias("cities")), out_dir, epoch_id)
 
     return _start(agg, "complete", each, checkpoint_dir)
 
@@ -105,23 +121,28 @@ def stream_anomaly_counts(spark: SparkSession, landing_dir: str, state_dir: str,
     The keys seen so far are kept in a state table partitioned by day and
     micro-batch: each micro-batch keeps its first reading per key in arrival
     order, drops keys that earlier micro-batches stored for the same days
-    (reading only those day partitions) and overwrites only its own
-    partitions, so a replayed micro-batch replaces itself.
+    (reading only those day partitions) and appends its new keys.  A marker
+    written after the append makes a replayed micro-batch a no-op, and a replay
+    after a crash between the two finds its own keys already stored; the state
+    is never rewritten.
     """
     raw = landed_stream(spark, landing_dir, max_files_per_trigger)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
+        done = f"{state_dir.rstrip('/')}/_epochs/{epoch_id}"
+        if table_exists(session, f"{done}/_SUCCESS"):
+            return
         clean = clean_batch(batch, order=ARRIVAL_ORDER).select(
             "city", "timestamp", F.to_date("timestamp").alias("date"), "anomaly_flag")
         if table_exists(session, state_dir):
             days = [r["date"] for r in clean.select("date").distinct().collect()]
             seen = (session.read.parquet(state_dir)
-                    .filter(F.col("date").isin(days) & (F.col("epoch") < epoch_id))
+                    .filter(F.col("date").isin(days) & (F.col("epoch") <= epoch_id))
                     .select("city", "timestamp"))
             clean = clean.join(seen, ["city", "timestamp"], "left_anti")
-        (clean.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date", "epoch").parquet(state_dir))
+        clean.withColumn("epoch", F.lit(epoch_id)).write.mode("append").partitionBy("date", "epoch").parquet(state_dir)
+        session.createDataFrame([(epoch_id,)], "epoch bigint").write.mode("append").parquet(done)
 
     return _start(raw, "append", each, checkpoint_dir)
 

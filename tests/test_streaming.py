@@ -69,7 +69,7 @@ def test_stream_daily_stats_and_windiest_equal_batch_reports(spark, small, workd
         out, ckpt = os.path.join(workdir, start.__name__), os.path.join(workdir, start.__name__ + "-ckpt")
         start(spark, table, out, ckpt, max_files_per_trigger=50).awaitTermination()
         start(spark, table, out, ckpt, max_files_per_trigger=50).awaitTermination()
-        got = sorted(map(tuple, spark.read.parquet(out).collect()))
+        got = sorted(map(tuple, monitors.latest_result(spark, out).collect()))
         assert got == sorted(map(tuple, report(read_table(spark, table)).collect()))
 
 
@@ -97,7 +97,7 @@ def test_stream_landing_monitors(spark, small, workdir):
             w[3].add(r["city"])
         if r["error"] is not None:
             w[1] += 1
-    got = {r["ingest_date"]: tuple(r)[1:] for r in spark.read.parquet(summary).collect()}
+    got = {r["ingest_date"]: tuple(r)[1:] for r in monitors.latest_result(spark, summary).collect()}
     assert got == {k: (a, b, c, len(d)) for k, (a, b, c, d) in want.items()}
 
     counts = Counter()
