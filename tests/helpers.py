@@ -11,7 +11,7 @@ BATCH_TS = dt.datetime(2024, 2, 1, 6, 0, 0)
 
 
 def landed(spark, payloads, batch_ts=BATCH_TS, ingest_date=None, start_seq=0, raw_text=None):
-    """Landing rows for payload dicts (list position is payload_seq); ``raw_text`` overrides bodies."""
+    """Made-up landing rows for payload dicts (list position is payload_seq); ``raw_text`` overrides bodies."""
     rows = []
     for i, p in enumerate(payloads):
         body = raw_text[i] if raw_text else json.dumps(p)

@@ -7,7 +7,7 @@ from tests.helpers import landed, ts
 
 
 def table(spark, rows):
-    """Stored rows from (city, time text, temperature[, precipitation])."""
+    """Made-up stored rows from (city, time text, temperature[, precipitation])."""
     out = []
     for i, r in enumerate(rows):
         city, when, temp = r[:3]
