@@ -1,9 +1,9 @@
 """Decode landed JSON bodies and turn their parallel hourly arrays into readings.
 
 A body holds ``_city`` and an ``hourly`` object of equal-length arrays.  The
-arrays are decoded as text so one junk cell cannot null a whole array, and a
-reading is built per array position by a higher-order ``transform`` followed
-by ``inline``: the decoded map is never copied onto each exploded row.
+arrays are decoded as text so one junk cell cannot null a whole array.  The
+known arrays are zipped and exploded by position, which Spark compiles into
+generated code; the decoded map is not carried onto the exploded rows.
 """
 
 from __future__ import annotations
