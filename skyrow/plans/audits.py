@@ -272,3 +272,100 @@ def request_table(locations: DataFrame) -> DataFrame:
     )
 
 
+
+
+# DuckDB statements stating the audits above over views named like the tables.
+# Rows with the same payload_seq are identical copies; DISTINCT ON keeps one.
+_ONCE = "WITH f AS (SELECT DISTINCT ON (payload_seq) * FROM raw_payloads)"
+_POINTS = "coalesce(json_array_length(body, '$.hourly.time'), 0)"
+_UTC_BATCH_DAY = "CAST(timezone('UTC', batch_ts) AS DATE)"
+
+EXTRACT_SUMMARY_SQL = f"""
+{_ONCE}
+SELECT count(*) FILTER (WHERE body IS NOT NULL) AS payloads,
+       count(*) FILTER (WHERE error IS NOT NULL) AS failed,
+       CAST(coalesce(sum({_POINTS}) FILTER (WHERE body IS NOT NULL), 0) AS BIGINT) AS time_points,
+       count(DISTINCT city) FILTER (WHERE body IS NOT NULL) AS cities_fetched,
+       (SELECT count(*) FROM locations) AS locations_listed
+FROM f
+"""
+
+EXTRACT_SUMMARY_PER_RUN_SQL = f"""
+{_ONCE}
+SELECT to_timestamp(floor(epoch(batch_ts) / 21600) * 21600) AS run_ts,
+       count(*) FILTER (WHERE body IS NOT NULL) AS ok,
+       count(*) FILTER (WHERE error IS NOT NULL) AS failed,
+       CAST(coalesce(sum({_POINTS}) FILTER (WHERE body IS NOT NULL), 0) AS BIGINT) AS time_points,
+       count(DISTINCT city) FILTER (WHERE body IS NOT NULL) AS cities
+FROM f GROUP BY 1
+"""
+
+FAILED_FETCHES_SQL = f"""
+{_ONCE},
+l AS (SELECT city, error AS last_error, batch_ts AS last_failure FROM f WHERE error IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY city ORDER BY batch_ts DESC, payload_seq DESC) = 1)
+SELECT f.city, count(*) FILTER (WHERE f.error IS NOT NULL) AS failures, count(*) AS fetches,
+       CAST(sum(f.attempts) FILTER (WHERE f.error IS NOT NULL) AS BIGINT) AS attempts,
+       any_value(l.last_error) AS last_error, any_value(l.last_failure) AS last_failure
+FROM f JOIN l USING (city) GROUP BY f.city
+"""
+
+LATE_READING_AUDIT_SQL = f"""
+{_ONCE}
+SELECT payload_seq, city, batch_ts, ingest_date,
+       CAST(ingest_date - {_UTC_BATCH_DAY} AS INTEGER) AS days_late,
+       CAST({_POINTS} AS INTEGER) AS readings
+FROM f WHERE body IS NOT NULL AND ingest_date - {_UTC_BATCH_DAY} >= 1
+"""
+
+REPEATED_DELIVERIES_SQL = """
+WITH g AS (SELECT payload_seq, count(*) AS copies,
+                  count(DISTINCT {'c': city, 'b': batch_ts, 'a': attempts, 'e': error, 'y': body, 'd': ingest_date}) = 1
+                    AS identical
+           FROM raw_payloads GROUP BY payload_seq HAVING count(*) > 1),
+h AS (SELECT payload_seq, city, ingest_date FROM raw_payloads
+      QUALIFY row_number() OVER (PARTITION BY payload_seq ORDER BY ingest_date, batch_ts) = 1)
+SELECT g.payload_seq, copies, identical, h.city, h.ingest_date FROM g JOIN h USING (payload_seq)
+"""
+
+LOCATION_VALIDATION_SQL = r"""
+WITH t AS (SELECT *, regexp_replace(name, '^\s+|\s+$', '', 'g') AS trimmed FROM locations),
+n AS (SELECT name, count(*) AS same FROM locations GROUP BY name),
+v AS (SELECT lower(trimmed) AS fold, count(DISTINCT name) AS variants FROM t GROUP BY 1)
+SELECT location_id, t.name,
+       latitude BETWEEN -90 AND 90 AS lat_ok, longitude BETWEEN -180 AND 180 AS lon_ok,
+       t.name = trimmed AS name_trimmed, same > 1 AS repeated_name, variants > 1 AS clashing_name,
+       (latitude BETWEEN -90 AND 90) AND (longitude BETWEEN -180 AND 180) AS valid
+FROM t JOIN n USING (name) JOIN v ON v.fold = lower(t.trimmed)
+"""
+
+REQUEST_TABLE_SQL = """
+SELECT location_id, name, latitude, longitude,
+       'temperature_2m,relative_humidity_2m,wind_speed_10m,precipitation,weathercode' AS hourly,
+       7 AS past_days, 1 AS forecast_days, 'UTC' AS timezone, replace(lower(name), ' ', '_') AS city_slug
+FROM locations
+"""
+
+STALE_LOCATIONS_SQL = f"""
+{_ONCE},
+s AS (SELECT city, max(batch_ts) FILTER (WHERE body IS NOT NULL) AS last_success, max(batch_ts) AS last_attempt
+      FROM f GROUP BY city),
+c AS (SELECT f.city, count(*) FILTER (WHERE f.error IS NOT NULL
+                                      AND (s.last_success IS NULL OR f.batch_ts > s.last_success)) AS failures_since
+      FROM f JOIN s USING (city) GROUP BY f.city)
+SELECT l.location_id, l.name, s.last_success, s.last_attempt,
+       CAST(coalesce(c.failures_since, 0) AS BIGINT) AS failures_since
+FROM locations l LEFT JOIN s ON s.city = l.name LEFT JOIN c ON c.city = l.name
+"""
+
+# Audit name -> DuckDB statement of its exact result.
+SQL = {
+    "extract_summary": EXTRACT_SUMMARY_SQL,
+    "extract_summary_per_run": EXTRACT_SUMMARY_PER_RUN_SQL,
+    "failed_fetches": FAILED_FETCHES_SQL,
+    "late_reading_audit": LATE_READING_AUDIT_SQL,
+    "repeated_deliveries": REPEATED_DELIVERIES_SQL,
+    "location_validation": LOCATION_VALIDATION_SQL,
+    "request_table": REQUEST_TABLE_SQL,
+    "stale_locations": STALE_LOCATIONS_SQL,
+}

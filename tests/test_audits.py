@@ -184,3 +184,15 @@ def test_forecast_error_by_lead(spark, tables):
     got = {(r["city"], r["lead_hours"]): tuple(r)[2:] for r in
            U.forecast_error_by_lead(read_observations(spark, folder), raw).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(U.SQL))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audit_matches_sql(spark, data_root, scale, name):
+    from skyrow import catalog
+    from tests.test_reports import _normal, _oracle
+    folder = f"{data_root}/{scale}"
+    got = getattr(catalog, name)(spark, folder).toPandas()
+    want = _oracle(folder, U.SQL[name])
+    assert list(got.columns) == list(want.columns)
+    assert _normal(got) == _normal(want)
