@@ -164,3 +164,47 @@ def clean_batch_summary(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("clean_rows"),
         F.count_distinct("city").alias("cities"),
     )
+
+
+# DuckDB statements stating the clean batch over a view named raw_payloads.
+def _sql_number(cell: str) -> str:
+    """The lenient number rule in DuckDB: a JSON number other than NaN, or exactly decimal text."""
+    return (
+        f"(CASE WHEN json_type({cell}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND NOT isnan(CAST({cell} AS DOUBLE))"
+        f" THEN CAST({cell} AS DOUBLE)"
+        f" WHEN json_type({cell}) = 'VARCHAR'"
+        f" AND regexp_full_match(json_extract_string({cell}, '$'), '[+-]?[0-9]+(\\.[0-9]+)?')"
+        f" THEN CAST(json_extract_string({cell}, '$') AS DOUBLE) END)"
+    )
+
+
+def _sql_cell(field: str) -> str:
+    return f"json_extract(b, '$.hourly.{field}[' || pos || ']')"
+
+
+CLEAN_OBSERVATIONS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (payload_seq) payload_seq, CAST(body AS JSON) AS b
+           FROM raw_payloads WHERE body IS NOT NULL),
+p AS (SELECT payload_seq, json_extract_string(b, '$._city') AS city, b,
+             unnest(range(CAST(coalesce(json_array_length(b, '$.hourly.time'), 0) AS BIGINT))) AS pos FROM f),
+n AS (SELECT payload_seq, pos, city,
+             CAST(json_extract_string(b, '$.hourly.time[' || pos || ']') AS TIMESTAMPTZ) AS "timestamp",
+             {_sql_number(_sql_cell('temperature_2m'))} AS temperature_c,
+             {_sql_number(_sql_cell('relative_humidity_2m'))} AS humidity_pct,
+             {_sql_number(_sql_cell('wind_speed_10m'))} AS wind_speed_kmh,
+             {_sql_number(_sql_cell('precipitation'))} AS precipitation_mm,
+             CAST(trunc({_sql_number(_sql_cell('weathercode'))}) AS INTEGER) AS weather_code
+      FROM p)
+SELECT city, "timestamp", temperature_c, humidity_pct, wind_speed_kmh, precipitation_mm, weather_code,
+       temperature_c < -90 OR temperature_c > 60 AS anomaly_flag
+FROM n WHERE temperature_c IS NOT NULL AND wind_speed_kmh IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city, "timestamp" ORDER BY payload_seq, pos) = 1
+"""
+
+FLAG_ANOMALIES_SQL = f"""
+SELECT city, "timestamp", temperature_c, anomaly_flag FROM ({CLEAN_OBSERVATIONS_SQL})
+"""
+
+CLEAN_BATCH_SUMMARY_SQL = f"""
+SELECT count(*) AS clean_rows, count(DISTINCT city) AS cities FROM ({CLEAN_OBSERVATIONS_SQL})
+"""

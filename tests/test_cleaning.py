@@ -206,3 +206,23 @@ def test_validation_and_census_match_bodies(landed_rows):
     assert got == brute.validation(rows)
     census = {r["field"]: (r["payloads"], r["cells"]) for r in U.payload_field_census(raw).collect()}
     assert census == brute.census(rows)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("clean_observations", C.CLEAN_OBSERVATIONS_SQL),
+    ("flag_anomalies", C.FLAG_ANOMALIES_SQL),
+    ("clean_batch_summary", C.CLEAN_BATCH_SUMMARY_SQL),
+])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cleaning_matches_sql(spark, data_root, scale, name, sql):
+    from tests.test_reports import _normal, _oracle
+    raw = read_raw_payloads(spark, f"{data_root}/{scale}")
+    plans = {
+        "clean_observations": lambda: C.clean_batch(raw),
+        "flag_anomalies": lambda: C.clean_batch(raw).select("city", "timestamp", "temperature_c", "anomaly_flag"),
+        "clean_batch_summary": lambda: C.clean_batch_summary(C.clean_batch(raw)),
+    }
+    got = plans[name]().toPandas()
+    want = _oracle(f"{data_root}/{scale}", sql)
+    assert list(got.columns) == list(want.columns)
+    assert _normal(got) == _normal(want)
