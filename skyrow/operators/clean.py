@@ -182,12 +182,13 @@ def _sql_cell(field: str) -> str:
     return f"json_extract(b, '$.hourly.{field}[' || pos || ']')"
 
 
-CLEAN_OBSERVATIONS_SQL = f"""
+# Typed readings of the distinct landed payloads, as CTEs ending in `n`.
+_READINGS_SQL = f"""
 WITH f AS (SELECT DISTINCT ON (payload_seq) payload_seq, CAST(body AS JSON) AS b
            FROM raw_payloads WHERE body IS NOT NULL),
 p AS (SELECT payload_seq, json_extract_string(b, '$._city') AS city, b,
              unnest(range(CAST(coalesce(json_array_length(b, '$.hourly.time'), 0) AS BIGINT))) AS pos FROM f),
-n AS (SELECT payload_seq, pos, city,
+n AS (SELECT payload_seq, CAST(pos AS INTEGER) AS pos, city,
              CAST(json_extract_string(b, '$.hourly.time[' || pos || ']') AS TIMESTAMPTZ) AS "timestamp",
              {_sql_number(_sql_cell('temperature_2m'))} AS temperature_c,
              {_sql_number(_sql_cell('relative_humidity_2m'))} AS humidity_pct,
@@ -195,10 +196,22 @@ n AS (SELECT payload_seq, pos, city,
              {_sql_number(_sql_cell('precipitation'))} AS precipitation_mm,
              CAST(trunc({_sql_number(_sql_cell('weathercode'))}) AS INTEGER) AS weather_code
       FROM p)
+"""
+_TYPED = ('payload_seq, pos, city, "timestamp", temperature_c, humidity_pct, wind_speed_kmh, '
+          'precipitation_mm, weather_code')
+_COMPLETE = "temperature_c IS NOT NULL AND wind_speed_kmh IS NOT NULL"
+_FIRST = 'QUALIFY row_number() OVER (PARTITION BY city, "timestamp" ORDER BY payload_seq, pos) = 1'
+
+RENAME_AND_CAST_SQL = f"{_READINGS_SQL} SELECT {_TYPED} FROM n"
+
+DROP_INCOMPLETE_SQL = f"{_READINGS_SQL} SELECT {_TYPED} FROM n WHERE {_COMPLETE}"
+
+DEDUP_KEEP_FIRST_SQL = f"{_READINGS_SQL} SELECT {_TYPED} FROM n WHERE {_COMPLETE} {_FIRST}"
+
+CLEAN_OBSERVATIONS_SQL = f"""{_READINGS_SQL}
 SELECT city, "timestamp", temperature_c, humidity_pct, wind_speed_kmh, precipitation_mm, weather_code,
        temperature_c < -90 OR temperature_c > 60 AS anomaly_flag
-FROM n WHERE temperature_c IS NOT NULL AND wind_speed_kmh IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY city, "timestamp" ORDER BY payload_seq, pos) = 1
+FROM n WHERE {_COMPLETE} {_FIRST}
 """
 
 FLAG_ANOMALIES_SQL = f"""

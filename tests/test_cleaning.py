@@ -212,6 +212,9 @@ def test_validation_and_census_match_bodies(landed_rows):
     ("clean_observations", C.CLEAN_OBSERVATIONS_SQL),
     ("flag_anomalies", C.FLAG_ANOMALIES_SQL),
     ("clean_batch_summary", C.CLEAN_BATCH_SUMMARY_SQL),
+    ("rename_and_cast", C.RENAME_AND_CAST_SQL),
+    ("drop_incomplete", C.DROP_INCOMPLETE_SQL),
+    ("dedup_keep_first", C.DEDUP_KEEP_FIRST_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_cleaning_matches_sql(spark, data_root, scale, name, sql):
@@ -221,6 +224,9 @@ def test_cleaning_matches_sql(spark, data_root, scale, name, sql):
         "clean_observations": lambda: C.clean_batch(raw),
         "flag_anomalies": lambda: C.clean_batch(raw).select("city", "timestamp", "temperature_c", "anomaly_flag"),
         "clean_batch_summary": lambda: C.clean_batch_summary(C.clean_batch(raw)),
+        "rename_and_cast": lambda: C.typed_readings(raw),
+        "drop_incomplete": lambda: C.drop_incomplete(C.typed_readings(raw)),
+        "dedup_keep_first": lambda: C.keep_first(C.drop_incomplete(C.typed_readings(raw, distinct=False))),
     }
     got = plans[name]().toPandas()
     want = _oracle(f"{data_root}/{scale}", sql)
