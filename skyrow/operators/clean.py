@@ -182,12 +182,16 @@ def _sql_cell(field: str) -> str:
     return f"json_extract(b, '$.hourly.{field}[' || pos || ']')"
 
 
-# Typed readings of the distinct landed payloads, as CTEs ending in `n`.
-_READINGS_SQL = f"""
+# Array positions of the distinct landed payloads, as CTEs ending in `p`.
+_POSITIONS_SQL = """
 WITH f AS (SELECT DISTINCT ON (payload_seq) payload_seq, CAST(body AS JSON) AS b
            FROM raw_payloads WHERE body IS NOT NULL),
 p AS (SELECT payload_seq, json_extract_string(b, '$._city') AS city, b,
-             unnest(range(CAST(coalesce(json_array_length(b, '$.hourly.time'), 0) AS BIGINT))) AS pos FROM f),
+             unnest(range(CAST(coalesce(json_array_length(b, '$.hourly.time'), 0) AS BIGINT))) AS pos FROM f)
+"""
+
+# Typed readings at those positions, as one more CTE `n`.
+_READINGS_SQL = f"""{_POSITIONS_SQL},
 n AS (SELECT payload_seq, CAST(pos AS INTEGER) AS pos, city,
              CAST(json_extract_string(b, '$.hourly.time[' || pos || ']') AS TIMESTAMPTZ) AS "timestamp",
              {_sql_number(_sql_cell('temperature_2m'))} AS temperature_c,
@@ -221,3 +225,19 @@ SELECT city, "timestamp", temperature_c, anomaly_flag FROM ({CLEAN_OBSERVATIONS_
 CLEAN_BATCH_SUMMARY_SQL = f"""
 SELECT count(*) AS clean_rows, count(DISTINCT city) AS cities FROM ({CLEAN_OBSERVATIONS_SQL})
 """
+
+CLEANING_SUMMARY_SQL = f"""{_READINGS_SQL},
+r AS (SELECT city, count(*) AS raw_rows, count(*) FILTER (WHERE NOT ({_COMPLETE})) AS incomplete
+      FROM n GROUP BY city),
+k AS (SELECT city, count(*) AS clean,
+             count(*) FILTER (WHERE temperature_c < -90 OR temperature_c > 60) AS anomalous
+      FROM (SELECT * FROM n WHERE {_COMPLETE} {_FIRST}) GROUP BY city)
+SELECT r.city, raw_rows, incomplete, raw_rows - incomplete - coalesce(clean, 0) AS duplicate,
+       coalesce(clean, 0) AS clean, coalesce(anomalous, 0) AS anomalous
+FROM r LEFT JOIN k USING (city)
+"""
+
+PARSE_TIME_UTC_SQL = f"""{_POSITIONS_SQL},
+t AS (SELECT json_extract_string(b, '$.hourly.time[' || pos || ']') AS "time" FROM p)
+SELECT "time", CAST("time" AS TIMESTAMPTZ) AS "timestamp", count(*) AS n FROM t GROUP BY 1
+"""

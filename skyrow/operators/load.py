@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrow import schema as S
+from skyrow.operators.clean import CLEAN_OBSERVATIONS_SQL
 from skyrow.session import checkpoint_root
 from skyrow.sources.tables import ensure_table, read_table, table_exists
 
@@ -59,6 +60,22 @@ def day_ordered(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(F.to_date("timestamp"), F.col("city"))
 
 
+# DuckDB statements stating what a load of the clean batch does, over views named like the tables.
+NEW_KEYS_ANTI_JOIN_SQL = f"""
+SELECT c.* FROM ({CLEAN_OBSERVATIONS_SQL}) c
+WHERE c.city IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM observations o WHERE o.city = c.city AND o."timestamp" = c."timestamp")
+"""
+
+LOAD_COUNTS_SQL = f"""
+WITH b AS (SELECT count(*) AS batch_rows FROM ({CLEAN_OBSERVATIONS_SQL})),
+i AS (SELECT count(*) AS inserted FROM ({NEW_KEYS_ANTI_JOIN_SQL}))
+SELECT batch_rows, inserted, batch_rows - inserted AS already_stored,
+       (SELECT count(*) FROM observations) + inserted AS stored_after
+FROM b, i
+"""
+
+
 def max_stored_id(stored: DataFrame) -> int:
     """The largest stored id, by a scan of the id column (0 for an empty table)."""
     value = stored.agg(F.max("id")).first()[0]

@@ -215,6 +215,8 @@ def test_validation_and_census_match_bodies(landed_rows):
     ("rename_and_cast", C.RENAME_AND_CAST_SQL),
     ("drop_incomplete", C.DROP_INCOMPLETE_SQL),
     ("dedup_keep_first", C.DEDUP_KEEP_FIRST_SQL),
+    ("cleaning_summary", C.CLEANING_SUMMARY_SQL),
+    ("parse_time_utc", C.PARSE_TIME_UTC_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_cleaning_matches_sql(spark, data_root, scale, name, sql):
@@ -227,6 +229,8 @@ def test_cleaning_matches_sql(spark, data_root, scale, name, sql):
         "rename_and_cast": lambda: C.typed_readings(raw),
         "drop_incomplete": lambda: C.drop_incomplete(C.typed_readings(raw)),
         "dedup_keep_first": lambda: C.keep_first(C.drop_incomplete(C.typed_readings(raw, distinct=False))),
+        "cleaning_summary": lambda: C.cleaning_summary(raw),
+        "parse_time_utc": lambda: U.parse_time_utc(raw),
     }
     got = plans[name]().toPandas()
     want = _oracle(f"{data_root}/{scale}", sql)
