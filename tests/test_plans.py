@@ -1,5 +1,7 @@
 """Plan shape: filters reach the Parquet scan, columns are pruned, no Python runs per row."""
 
+import re
+
 import pytest
 
 from skyrow import catalog
@@ -42,3 +44,15 @@ def test_rank_never_sorts_a_whole_city(spark, data_root):
     df = catalog.hourly_temp_rank(spark, f"{data_root}/sf0.001")
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     assert "rank(" not in logical
+
+
+def test_load_reads_only_the_batch_days(spark, data_root, workdir):
+    import os
+
+    from skyrow.operators.load import batch_days, new_keys
+    from skyrow.sources.tables import read_observations, read_table
+    table = os.path.join(workdir, "observations")
+    read_observations(spark, f"{data_root}/sf0.001").write.partitionBy("obs_date").parquet(table)
+    batch = clean_batch(read_raw_payloads(spark, f"{data_root}/sf0.001"))
+    text = plan_text(new_keys(batch, read_table(spark, table), batch_days(batch)))
+    assert re.search(r"PartitionFilters: \[obs_date#\d+ (INSET|IN \()", text)
