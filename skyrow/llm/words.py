@@ -149,6 +149,17 @@ def sliding(values: np.ndarray, width: int, least: bool) -> np.ndarray:
     return out
 
 
+def leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Index of the first least of the ``width`` values from each index on."""
+    at, span = np.arange(len(values)), 1
+    while span < width and len(values) > span:
+        step = min(span, width - span)
+        early, late = at[:-step], at[step:]
+        at = np.concatenate([np.where(values[late] < values[early], late, early), at[-step:]])
+        span += step
+    return at
+
+
 def signed(x: np.ndarray) -> np.ndarray:
     """64-bit hashes as the signed integers that Spark's bigint holds."""
     return x.view(np.int64)
