@@ -71,7 +71,8 @@ def _edges(paths: DataFrame, docs: DataFrame, run: int) -> DataFrame:
                     names=["bucket", "edge", "row_key", "start"])
 
     where = paths.groupBy("row_key").agg(F.collect_set(F.struct("start", "edges", "bucket")).alias("spans"))
-    return (docs.select("row_key", "text").join(where, "row_key")
+    # all columns, as in the caller's own join, so that Spark shuffles the texts once for both
+    return (docs.join(where, "row_key")
             .mapInArrow(expand, "bucket long, edge long, row_key long, start int"))
 
 
