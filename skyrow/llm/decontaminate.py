@@ -15,12 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrow.llm.words import ALNUM_FOLDED, Words, chunks, hash_words, keyed, signed, sliding, small_batches
+from skyrow.llm.words import ALNUM_FOLDED, HashFilter, Words, chunks, hash_words, keyed, signed, sliding, small_batches
 
 #: Words of a passage that must agree, and words of the n-grams that are hashed.
 WINDOW, GRAM = 10, 6
-#: Bits of the fixed-size filter that spares documents' hopeless fingerprints the join.
-FILTER_BITS = 1 << 23
 
 _RUN = "row_key long, n_words long, start int, length int, fingerprint long, run long"
 
@@ -64,17 +62,6 @@ def item_runs(items: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataF
             .mapInArrow(fingerprints, "item_id string, length int, fingerprint long, run long").distinct())
 
 
-def _print_filter(runs: DataFrame) -> np.ndarray:
-    """A bitmap of the items' fingerprints, ``FILTER_BITS`` large however many there are."""
-    bit = F.pmod("fingerprint", F.lit(FILTER_BITS))
-    rows = (runs.groupBy(F.floor(bit / 4096).cast("int").alias("part"))
-            .agg(F.collect_set((bit % 4096).cast("int")).alias("bits")).toLocalIterator())
-    found = np.zeros(FILTER_BITS, bool)
-    for row in rows:
-        found[row["part"] * 4096 + np.array(row["bits"])] = True
-    return np.packbits(found)
-
-
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """One row per document: ``doc_id, n_words, n_hit, item_ids, hits``.
 
@@ -87,15 +74,14 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram:
     small_batches(docs)
     runs = item_runs(items, window, gram)
     short = tuple(r[0] for r in runs.where(F.col("length") < window).select("length").distinct().collect())
-    bits = docs.sparkSession.sparkContext.broadcast(_print_filter(runs))
+    wanted = HashFilter(runs.select("fingerprint"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
                 words = hash_words(part.column("text"), ALNUM_FOLDED)
                 start, length, prints, runs = _runs(words, window, gram, short)
-                bit = (prints % np.uint64(FILTER_BITS)).astype(np.int64)
-                keep = np.flatnonzero((bits.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1)
+                keep = np.flatnonzero(wanted.may_hold(prints))
                 owner = words.text_of()[start[keep]]
                 counts, every = words.counts, np.arange(part.num_rows)
                 # a document's own row has length 0, which no item's run has

@@ -165,6 +165,31 @@ def signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+#: Bits of the fixed-size filters below.
+FILTER_BITS = 1 << 23
+
+
+class HashFilter:
+    """Tells most hashes that a column lacks; it has one size, however many the column holds.
+
+    It only spares rows a join: every hash of the column passes, a few others too.
+    """
+
+    def __init__(self, hashes: DataFrame) -> None:
+        name = hashes.columns[0]
+        bit = F.pmod(name, F.lit(FILTER_BITS))
+        found = np.zeros(FILTER_BITS, bool)
+        parts = (hashes.where(F.col(name).isNotNull()).groupBy(F.floor(bit / 4096).cast("int").alias("part"))
+                 .agg(F.collect_set((bit % 4096).cast("int")).alias("bits")))
+        for row in parts.toLocalIterator():
+            found[row["part"] * 4096 + np.array(row["bits"])] = True
+        self._bits = hashes.sparkSession.sparkContext.broadcast(np.packbits(found))
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        bit = (hashes.view(np.uint64) % np.uint64(FILTER_BITS)).astype(np.int64)
+        return (self._bits.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 > 0
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and a ``row_key`` that tells different rows apart.
 
