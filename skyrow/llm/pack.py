@@ -50,10 +50,10 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     (rows.mapInArrow(encode, f"doc_id {kind}, part int, place long, doc_tokens long, ids binary")
      .write.option("compression", "zstd").parquet(table))
     encoded = spark.read.parquet(table)
-    # one row per partition, so that this running sum stays small
+    # one row per partition, so that the running sum and the broadcast stay small
     before = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total")).select(
         "part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    placed = encoded.join(before, "part").withColumn("place", F.col("place") + F.col("before"))
+    placed = encoded.join(F.broadcast(before), "part").withColumn("place", F.col("place") + F.col("before"))
     last = F.col("place") + F.col("doc_tokens")
     pieces = placed.withColumn("sequence_id", F.explode(F.sequence(
         F.floor(F.col("place") / length), F.floor((last - 1) / length))))

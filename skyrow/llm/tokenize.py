@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct text pieces whose ids a Python worker remembers, twice this many at most.
-MEMORY = 400_000
+MEMORY = 700_000
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r" \s* ")
