@@ -242,8 +242,8 @@ def similarity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The documents, with all their columns, that have the least doc_id of their group."""
-    gone = (similar_groups(docs).where("doc_id <> component_id")
+    gone = (similar_groups(docs, shingle, percent).where("doc_id <> component_id")
             .select(F.col("doc_id").alias("gone_id")).distinct())
     return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
