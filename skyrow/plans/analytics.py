@@ -100,7 +100,7 @@ def rolling_24h_mean_temp(obs: DataFrame) -> DataFrame:
     return rolled.select(
         "city", "timestamp", "temperature_c",
         F.col("_n").cast("long").alias("n_24h"),
-        (F.col("_s") / F.col("_n") / 1_000_000).alias("mean_24h"),
+        (F.col("_s").cast("double") / F.col("_n") / 1_000_000).alias("mean_24h"),
     )
 
 
@@ -200,7 +200,7 @@ def precip_events(obs: DataFrame, max_gap_s: int = 3_600) -> DataFrame:
         F.max("precipitation_mm").alias("max_mm"))
     return events.select(
         "city", "start_ts", "end_ts", "readings",
-        (F.col("_s").cast("decimal(20,0)") / F.lit(1_000_000)).cast("double").alias("total_mm"),
+        (F.col("_s").cast("decimal(22,6)") / F.lit(1_000_000)).cast("double").alias("total_mm"),
         "max_mm")
 
 

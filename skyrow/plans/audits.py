@@ -173,7 +173,7 @@ def forecast_revision_drift(raw: DataFrame) -> DataFrame:
     version = F.struct("payload_seq", "pos", "temperature_c", "batch_ts")
     per = readings.groupBy("city", "timestamp").agg(
         F.count(F.lit(1)).alias("versions"), F.min(version).alias("a"), F.max(version).alias("b"))
-    drift = (F.col("b.temperature_c").cast("decimal(20,6)") - F.col("a.temperature_c").cast("decimal(20,6)"))
+    drift = (F.col("b.temperature_c").cast("decimal(22,12)") - F.col("a.temperature_c").cast("decimal(22,12)"))
     return per.filter(F.col("versions") >= 2).select(
         "city", "timestamp", "versions",
         F.col("a.temperature_c").alias("first_temp"), F.col("b.temperature_c").alias("last_temp"),
@@ -214,7 +214,7 @@ def forecast_error_by_lead(obs: DataFrame, raw: DataFrame) -> DataFrame:
     stored = obs.filter(F.col("loaded_at") < F.col("timestamp")).select(
         "city", "timestamp", "temperature_c", lead.alias("lead_hours"))
     joined = stored.join(latest_fetched_temperature(raw), ["city", "timestamp"], "inner")
-    err = F.abs(F.col("temperature_c").cast("decimal(20,6)") - F.col("latest_temp").cast("decimal(20,6)"))
+    err = F.abs(F.col("temperature_c").cast("decimal(22,12)") - F.col("latest_temp").cast("decimal(22,12)"))
     per = joined.withColumn("_err", err.cast("double")).groupBy("city", "lead_hours").agg(
         F.count(F.lit(1)).alias("readings"),
         exact_mean(F.col("_err")).alias("mean_abs_error_c"),

@@ -152,7 +152,7 @@ def high_variance_days(obs: DataFrame, threshold: float = S.VARIANCE_THRESHOLD)
     """City-days whose rounded max - min temperature is strictly above ``threshold``."""
     daily = plausible(obs).groupBy("city", utc_date()).agg(
         F.max(temp()).alias("hi"), F.min(temp()).alias("lo"))
-    spread = F.round(F.col("hi").cast("decimal(20,6)") - F.col("lo").cast("decimal(20,6)"), 2)
+    spread = F.round(F.col("hi").cast("decimal(22,12)") - F.col("lo").cast("decimal(22,12)"), 2)
     return (
         daily.select(
             "city",

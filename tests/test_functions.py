@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyrow.functions import exact_mean, lenient_number
+from skyrow.functions import exact_mean, lenient_number, utc_time
 from skyrow.operators.clean import keep_first
 
 TENTHS = st.integers(min_value=-9999, max_value=9999).map(lambda i: i / 10)
+FINE = st.one_of(TENTHS, st.integers(min_value=-10**10, max_value=10**10).map(lambda i: i / 10**8))
 
 
 def rounded_mean(values):
@@ -20,7 +21,7 @@ def rounded_mean(values):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.lists(TENTHS, min_size=1, max_size=30), min_size=1, max_size=40))
+@given(st.lists(st.lists(FINE, min_size=1, max_size=30), min_size=1, max_size=40))
 def test_exact_mean_rounds_half_away_from_zero(spark, groups):
     rows = [(g, v) for g, values in enumerate(groups) for v in values]
     df = spark.createDataFrame(rows, "g int, t double")
@@ -58,3 +59,22 @@ def test_keep_first_picks_lowest_order(spark, readings):
     for c, h, s, p, v in sorted(readings, key=lambda r: (r[2], r[3])):
         want.setdefault((c, h), (s, p, v))
     assert got == want
+
+
+def test_means_keep_more_than_six_decimals(spark):
+    df = spark.createDataFrame([(0.0049999,), (0.0049999,)], "t double")
+    assert df.agg(exact_mean(F.col("t"))).first()[0] == 0.0
+
+
+def test_times_are_strict_iso_8601(spark):
+    texts = {"2024-03-01T12:30": "12:30", "2024-03-01T12:30:05.5Z": "12:30", "2024-03-01T12:30+0100": "11:30", "2024-03-01T12:30+01": "11:30",
+             "2024-03-01T12:30-01:30": "14:00", "2024-03-01": "00:00", "12:30": None, "2024": None, "2024-03-01T12:30\n": None, "now": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.u for r in df.select("t", F.date_format(utc_time(F.col("t")), "HH:mm").alias("u")).collect()}
+    assert got == texts
+
+
+def test_small_and_large_json_numbers_survive_decoding(spark):
+    body = '{"v": [0.0005, -0.0001, 12345678.5, 1.25e1, "1e1", "12\\n", "7.5"]}'
+    df = spark.createDataFrame([(body,)], "b string").select(F.explode(F.from_json("b", "v array<string>")["v"]).alias("c"))
+    assert [r[0] for r in df.select(lenient_number(F.col("c"))).collect()] == [0.0005, -0.0001, 12345678.5, 12.5, None, None, 7.5]
