@@ -5,9 +5,9 @@ treats light and heavy sets differently:
 
 - A light set is listed under its subsets of fixed sizes, leaving out up to two
   shingles: similar light sets have one of those in common.
-- A heavy set is cut into blocks by ranges of shingle hashes.  Similar sets differ
-  in fewer shingles than there are blocks, so at least one block is equal, and
-  both sets stand in that block's inverted list.
+- A heavy set is cut into blocks by ranges of shingle hashes and stands in the
+  inverted lists of its fullest blocks.  These are more than the shingles in which
+  similar sets differ, so two such sets meet in at least one list.
 
 The size that divides them is the one with the fewest list entries over the corpus.
 Sets that meet in a list form clusters, and within a cluster exact overlaps are
@@ -81,30 +81,34 @@ def _light_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return mix(np.concatenate(sums) ^ left.astype(np.uint64))
 
 
-def _blocks(top: int, percent: int) -> tuple[int, int]:
-    """Blocks for sets of up to ``top`` shingles, and how many equal ones similar sets have beyond one."""
-    least = _difference(2 * top, percent) + 1
-    spare = 1 + least // 50
-    return least + spare, spare
+def _blocks(top: int, percent: int) -> int:
+    """Blocks for sets of up to ``top`` shingles: half as many again as a set is listed under."""
+    return max(2, (_difference(2 * top, percent) + 1) * 3 // 2)
+
+
+def _listed(size: int, top: int, percent: int) -> int:
+    """Blocks that a set is listed under: one more than can differ from a similar set of up to ``top`` shingles."""
+    return _difference(size + min(top, size * 100 // percent), percent) + 1
 
 
 def _heavy_keys(shingles: np.ndarray, percent: int, tops: np.ndarray) -> np.ndarray:
-    """Hashes of the blocks of a set, cut as for its own size class and for the next.
+    """Hashes of the fullest blocks of a set, cut as for its own size class and for the next.
 
-    A set may leave out blocks of fewer than two shingles, which would list unrelated
-    sets together, as long as it has no more of them than similar sets have to spare.
+    All sets rank blocks alike, by shingles and then by hash.  Of two similar sets, each
+    has fewer blocks that the other lacks than it is listed under, so the first block in
+    that order that they share is among the listed ones of both.
     """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-    own, keys = int(np.searchsorted(tops, len(shingles))), []
+    size, keys = len(shingles), []
+    own = int(np.searchsorted(tops, size))
     for size_class in (own, own + 1):
-        count, spare = _blocks(int(tops[size_class]), percent)
-        width = (1 << 64) // count
-        cuts = np.searchsorted(shingles, np.arange(1, count, dtype=np.uint64) * np.uint64(width))
-        cuts = np.concatenate([[0], cuts, [len(shingles)]])
-        thin = np.diff(cuts) < 2
-        keep = ~thin if thin.sum() <= spare else np.ones(count, bool)
+        top = int(tops[size_class])
+        count = _blocks(top, percent)
+        cuts = np.searchsorted(shingles, np.arange(1, count, dtype=np.uint64) * np.uint64((1 << 64) // count))
+        cuts = np.concatenate([[0], cuts, [size]])
         label = mix(np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40))
-        keys.append(mix((sums[cuts[1:]] - sums[cuts[:-1]]) + label)[keep])
+        block = mix((sums[cuts[1:]] - sums[cuts[:-1]]) + label)
+        keys.append(block[np.lexsort((block, -np.diff(cuts)))[: _listed(size, top, percent)]])
     return np.concatenate(keys)
 
 
@@ -124,7 +128,7 @@ def _boundary(sizes: dict[int, int], percent: int) -> int:
                 total += n * sum(comb(size, k) for k in range(_left_out(size, percent) + 1))
             if 100 * size >= percent * boundary:
                 own = int(np.searchsorted(tops, size))
-                total += n * sum(_blocks(int(tops[c]), percent)[0] for c in (own, own + 1))
+                total += n * sum(_listed(size, int(tops[c]), percent) for c in (own, own + 1))
         return total
 
     return min(range(1, limit + 1), key=entries)
