@@ -26,11 +26,13 @@ from skyrow.plans import reports as R
 from skyrow.plans.jobs import clean_run, outcomes_frame, report_batch as run_reports
 from skyrow.session import scratch_dir
 from skyrow.sources.archive import latest_landing_day, latest_per_city, read_archive, write_archive
+from skyrow.sources.fetch import union_landings
 from skyrow.sources.tables import (
     ensure_table as open_table,
     read_locations,
     read_observations,
     read_raw_payloads,
+    read_relay_payloads,
     table_path,
 )
 
@@ -45,10 +47,8 @@ def _raw(spark, data_dir):
 
 def default_load_time(raw: DataFrame) -> dt.datetime:
     """When no load time is given: the second after the latest landed fetch."""
-    latest = raw.agg(F.max("batch_ts")).first()[0]
-    if latest is None:
-        return dt.datetime(1970, 1, 1)
-    return latest.replace(microsecond=0) + dt.timedelta(seconds=1)
+    latest = raw.agg(F.unix_seconds(F.max("batch_ts"))).first()[0]
+    return dt.datetime.fromtimestamp(0 if latest is None else latest + 1, dt.timezone.utc)
 
 
 # The six fixed reports.
@@ -292,6 +292,11 @@ def request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.request_table(read_locations(spark, data_dir))
 
 
+def union_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing rows of both collectors, matched by column name, for one cleaning run."""
+    return union_landings(_raw(spark, data_dir), read_relay_payloads(spark, data_dir))
+
+
 # Raw archive.
 
 def raw_archive_write(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:

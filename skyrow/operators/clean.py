@@ -21,10 +21,15 @@ ARRIVAL_ORDER = ("ingest_date", "payload_seq", "pos")
 
 
 def checked_time(text: Column, payload_seq: Column) -> Column:
-    """UTC instant of a time text; a text that is not ISO-8601 fails the job, naming the payload."""
+    """UTC instant of a time text; a text that is not ISO-8601 fails the job, naming the payload.
+
+    The message names the partition too.  That keeps the optimizer from moving a filter
+    ahead of the check, which would let an invalid time pass on a row that is dropped.
+    """
     ts = utc_time(text)
     bad = F.raise_error(F.concat(
-        F.lit("payload "), payload_seq.cast("string"), F.lit(" has an invalid time: "), text))
+        F.lit("payload "), payload_seq.cast("string"), F.lit(" has an invalid time: "), text,
+        F.lit(" (partition "), F.spark_partition_id().cast("string"), F.lit(")")))
     return F.when(text.isNotNull() & ts.isNull(), bad).otherwise(ts)
 
 
@@ -147,7 +152,8 @@ def cleaning_summary(raw: DataFrame, clean: DataFrame | None = None) -> DataFram
     kept = clean.groupBy("city").agg(
         F.count(F.lit(1)).alias("clean"),
         F.count_if(F.col("anomaly_flag")).alias("anomalous"))
-    joined = per_city.filter(F.col("raw_rows") > 0).join(kept, "city", "left").fillna(0, ["clean", "anomalous"])
+    same = per_city["city"].eqNullSafe(kept["city"])  # a body may lack its city
+    joined = per_city.filter(F.col("raw_rows") > 0).join(kept, same, "left").drop(kept["city"]).fillna(0, ["clean", "anomalous"])
     return joined.select(
         "city",
         "raw_rows",

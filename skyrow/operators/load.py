@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skyrow import schema as S
 from skyrow.operators.clean import CLEAN_OBSERVATIONS_SQL
-from skyrow.session import checkpoint_root
+from skyrow.session import checkpoint_root, utc
 from skyrow.sources.tables import ensure_table, read_table, table_exists
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -135,7 +135,7 @@ def with_audit_columns(rows: DataFrame, loaded_at: dt.datetime, first_id: int) -
         (base + position).cast("long").alias("id"),
         *[c for c in S.CLEAN_COLUMNS if c != "anomaly_flag"],
         F.coalesce(F.col("anomaly_flag"), F.lit(False)).alias("anomaly_flag"),
-        F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
+        F.lit(utc(loaded_at)).cast("timestamp").alias("loaded_at"),
         F.to_date("timestamp").alias("obs_date"),
     )
 

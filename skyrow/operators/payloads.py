@@ -17,6 +17,10 @@ from skyrow import schema as S
 # number is decoded into a string; this undoes that for NaN and Infinity.
 QUOTED_NON_NUMBER = r'^"(NaN|[+-]?Infinity)"$'
 
+# A JSON number, and before it all that is not one since the last match: texts as a whole, and
+# other characters.  Quoting the numbers makes the decoder keep them as written, such as 3.50.
+NUMBER_AFTER_REST = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-(?![0-9]))*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def landed_bodies(raw: DataFrame) -> DataFrame:
     """Rows of the landing area that carry a body (failed fetches carry none)."""
@@ -28,9 +32,12 @@ def distinct_payloads(raw: DataFrame) -> DataFrame:
     return landed_bodies(raw).dropDuplicates(["payload_seq"])
 
 
-def decode(bodies: DataFrame) -> DataFrame:
-    """Add ``body_city`` and ``hourly`` decoded from the body; malformed JSON fails the job."""
-    parsed = F.from_json(F.col("body"), S.BODY, {"mode": "FAILFAST"})
+def decode(bodies: DataFrame, mode: str = "FAILFAST") -> DataFrame:
+    """Add ``body_city`` and ``hourly`` decoded from the body.
+
+    Malformed JSON fails the job, or leaves NULLs if ``mode`` is PERMISSIVE.
+    """
+    parsed = F.from_json(F.col("body"), S.BODY, {"mode": mode})
     return bodies.withColumn("_j", parsed).select(
         *[c for c in bodies.columns if c != "body"],
         F.col("_j._city").alias("body_city"),
@@ -59,15 +66,18 @@ def require_equal_lengths(df: DataFrame) -> DataFrame:
     return df.withColumn("hourly", F.when(equal_lengths(), F.col("hourly")).otherwise(bad))
 
 
+# A scan of fewer partitions is spread over so many.
+SMALL_SCAN, SPREAD_TO = 8, 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cores when the scan yields fewer partitions than cores.
+    """Spread the rows of a scan of a few partitions.
 
     A landing file with one row group is read by one task; decoding its bodies
-    there would leave the other cores idle.  Large inputs already arrive in
-    many partitions and are left alone, so they pay no extra shuffle.
+    there would leave the other cores idle.  Larger inputs are left alone on any
+    cluster, so they pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(SPREAD_TO) if df.rdd.getNumPartitions() < SMALL_SCAN else df
 
 
 def explode_readings(decoded: DataFrame, keep: tuple[str, ...] = ("payload_seq",)) -> DataFrame:
@@ -91,7 +101,8 @@ def explode_readings(decoded: DataFrame, keep: tuple[str, ...] = ("payload_seq",
 
 def flatten_payloads(raw: DataFrame) -> DataFrame:
     """Readings of every distinct landed payload as text, as the body writes them."""
-    readings = explode_readings(decode(spread(distinct_payloads(raw))))
+    quoted = F.regexp_replace("body", NUMBER_AFTER_REST, '$1"$2"')
+    readings = explode_readings(decode(distinct_payloads(raw).withColumn("body", quoted)))
     restored = [
         F.regexp_replace(F.col(f), QUOTED_NON_NUMBER, "$1").alias(f) for f in S.HOURLY_VARIABLES
     ]

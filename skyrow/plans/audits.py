@@ -121,9 +121,9 @@ def validate_payloads(raw: DataFrame) -> DataFrame:
 
     Cells are checked on exploded rows (code-generated), then summed per
     payload; the rows are already partitioned by payload_seq, so the sum needs
-    no further shuffle.
+    no further shuffle.  A malformed body counts as one without hourly.
     """
-    d = decode(distinct_payloads(raw))
+    d = decode(distinct_payloads(raw), mode="PERMISSIVE")
     h = F.col("hourly")
     fields = ("time",) + S.HOURLY_VARIABLES
     missing = sum((F.when(h[f].isNull(), 1).otherwise(0) for f in S.HOURLY_VARIABLES), F.lit(0))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrow.operators.clean import clean_batch, clean_from_typed, payload_counts, payload_total, typed_readings
-from skyrow.operators.export import export_csv, export_parquet, read_clean_snapshot, write_clean_snapshot
-from skyrow.operators.load import LoadResult, insert_if_absent
+from skyrow.operators.export import export_csv, export_parquet, write_clean_snapshot
+from skyrow.operators.load import LoadResult, insert_if_absent, stable
 from skyrow.plans.reports import REPORTS
 from skyrow.sources.archive import latest_per_city
 from skyrow.sources.tables import read_table
@@ -71,6 +71,7 @@ def report_batch(obs: DataFrame, out_dir: str, reports: dict | None = None) -> l
             export_csv(written, base + ".csv")
             outcomes.append(ReportOutcome(name, written.count(), True))
         except Exception as exc:
+            log.exception("report %s failed", name)
             outcomes.append(ReportOutcome(name, None, False, f"{type(exc).__name__}: {exc}"))
     return outcomes
 
@@ -82,7 +83,7 @@ def outcomes_frame(spark: SparkSession, outcomes: list[ReportOutcome]) -> DataFr
 
 @dataclass
 class CleanRun:
-    """The clean batch as written to its snapshot, and what the cleaning did."""
+    """The clean batch, where its snapshot lies, and what the cleaning did."""
 
     clean: DataFrame
     snapshot: str
@@ -99,8 +100,8 @@ def clean_run(spark: SparkSession, raw: DataFrame, out_dir: str, stamp: dt.datet
     """Clean all landed payloads, write the stamped CSV snapshot and count what happened.
 
     The typed readings are decoded once and kept (memory, then disk) for both
-    the counts and the clean batch.  The returned batch is the snapshot read
-    back, so later steps start from written data instead of recomputing.
+    the counts and the clean batch.  The returned batch is checkpointed, so later
+    steps start from written data; the CSV snapshot is an output only.
     """
     typed = typed_readings(raw, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -108,17 +109,17 @@ def clean_run(spark: SparkSession, raw: DataFrame, out_dir: str, stamp: dt.datet
             F.coalesce(F.sum("readings"), F.lit(0)).alias("raw_rows"),
             F.coalesce(F.sum("incomplete"), F.lit(0)).alias("incomplete"),
         ).first()
-        path = write_clean_snapshot(clean_from_typed(typed), out_dir, stamp)
+        clean = stable(clean_from_typed(typed))
     finally:
         typed.unpersist()
-    snap = read_clean_snapshot(spark, path)
-    facts = snap.agg(
+    path = write_clean_snapshot(clean, out_dir, stamp)
+    facts = clean.agg(
         F.count(F.lit(1)).alias("clean"),
         F.count_if(F.col("anomaly_flag")).alias("anomalous"),
         F.count_distinct("city").alias("cities"),
     ).first()
     run = CleanRun(
-        clean=snap, snapshot=path, payloads=payload_total(raw),
+        clean=clean, snapshot=path, payloads=payload_total(raw),
         raw_rows=totals["raw_rows"], incomplete=totals["incomplete"],
         duplicate=totals["raw_rows"] - totals["incomplete"] - facts["clean"],
         clean_rows=facts["clean"], anomalous=facts["anomalous"], cities=facts["cities"],

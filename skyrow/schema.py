@@ -61,6 +61,17 @@ RAW_PAYLOADS = T.StructType([
     T.StructField("ingest_date", T.DateType()),
 ])
 
+# Landing rows of the second collector, which has columns of its own.
+RELAY_PAYLOADS = T.StructType([
+    T.StructField("payload_seq", T.LongType()),
+    T.StructField("relay", T.StringType()),
+    T.StructField("batch_ts", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("ingest_date", T.DateType()),
+])
+
 # What from_json needs of a body: the city tag and every hourly array as text,
 # so one bad cell cannot null a whole array.
 BODY = T.StructType([

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -15,6 +16,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def utc(stamp: dt.datetime) -> dt.datetime:
+    """The same instant with its zone set; a date-time without a zone is read as UTC, whatever the machine's zone."""
+    return stamp.replace(tzinfo=dt.timezone.utc) if stamp.tzinfo is None else stamp.astimezone(dt.timezone.utc)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -16,6 +16,11 @@ from skyrow.functions import city_slug
 from skyrow.sources.tables import table_exists
 
 
+# Fetch times keep their microseconds; archives with milliseconds are read too.
+WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+READ_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
+
+
 def archive_rows(raw: DataFrame) -> DataFrame:
     """Successful fetches in archive layout, one row per payload_seq."""
     return (
@@ -27,7 +32,7 @@ def archive_rows(raw: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(S.ARCHIVE).json(path).select(*[f.name for f in S.ARCHIVE.fields])
+    return spark.read.schema(S.ARCHIVE).option("timestampFormat", READ_TIME).json(path).select(*[f.name for f in S.ARCHIVE.fields])
 
 
 def write_archive(spark: SparkSession, raw: DataFrame, path: str) -> int:
@@ -41,7 +46,7 @@ def write_archive(spark: SparkSession, raw: DataFrame, path: str) -> int:
     try:
         n = rows.count()
         if n:
-            rows.write.mode("append").partitionBy("ingest_date").json(path)
+            rows.write.mode("append").partitionBy("ingest_date").option("timestampFormat", WRITTEN_TIME).json(path)
         return n
     finally:
         rows.unpersist()

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrow import schema as S
+from skyrow.session import utc
 
 # transport(url, params, timeout_s) -> response text; raises on any request error.
 Transport = Callable[[str, dict, float], str]
@@ -79,12 +80,13 @@ def fetch_payloads(
     backoff: float = S.FETCH_BACKOFF,
     timeout_s: float = S.FETCH_TIMEOUT_S,
     sleep: Callable[[float], None] = time.sleep,
-    partitions: int | None = None,
+    partitions: int = 16,
 ) -> DataFrame:
     """One landing row per request: payload_seq = run_seq * 10^9 + location_id.
 
     ``requests`` is the request table (:func:`skyrow.plans.audits.request_table`).
     """
+    batch_ts = utc(batch_ts)
     ingest = batch_ts.date()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,8 +101,7 @@ def fetch_payloads(
                 })
             yield pd.DataFrame(out, columns=[f.split()[0] for f in FETCH_SCHEMA.split(", ")])
 
-    spread = requests.repartition(partitions) if partitions else requests
-    return spread.mapInPandas(run, FETCH_SCHEMA)
+    return requests.repartition(partitions).mapInPandas(run, FETCH_SCHEMA)
 
 
 def union_landings(*frames: DataFrame) -> DataFrame:
@@ -136,6 +137,6 @@ def extract_all(
     fetched = fetch_payloads(request_table(locations), batch_ts, run_seq, transport, **fetch_options)
     fetched.write.mode("append").parquet(landing_dir)
     landed = spark.read.schema(S.RAW_PAYLOADS).parquet(landing_dir).filter(
-        (F.col("batch_ts") == F.lit(batch_ts)) & (F.floor(F.col("payload_seq") / 1_000_000_000) == run_seq))
+        (F.col("batch_ts") == F.lit(utc(batch_ts))) & (F.floor(F.col("payload_seq") / 1_000_000_000) == run_seq))
     write_archive(spark, landed, archive_dir)
     return landed.filter(F.col("body").isNotNull())

@@ -27,6 +27,11 @@ def read_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(S.RAW_PAYLOADS).parquet(table_path(data_dir, "raw_payloads"))
 
 
+def read_relay_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return spark.read.schema(S.RELAY_PAYLOADS).parquet(table_path(data_dir, "relay_payloads"))
+
+
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, table_path(data_dir, "observations"))
@@ -63,6 +68,7 @@ __all__ = [
     "read_locations",
     "read_observations",
     "read_raw_payloads",
+    "read_relay_payloads",
     "read_table",
     "table_exists",
     "table_path",

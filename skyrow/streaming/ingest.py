@@ -19,7 +19,7 @@ from skyrow.operators.clean import ARRIVAL_ORDER, clean_batch
 from skyrow.operators.load import insert_if_absent
 from skyrow.plans.jobs import report_batch
 from skyrow.session import use_utc
-from skyrow.sources.tables import read_table
+from skyrow.sources.tables import read_table, table_exists
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,17 +32,20 @@ def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def _utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def ingest_micro_batch(
     spark: SparkSession, batch: DataFrame, table: str, reports_dir: str | None,
-    loaded_at: dt.datetime | None = None,
+    loaded_at: dt.datetime | None = None, replayed: bool = False,
 ) -> int:
-    """Clean one micro-batch, insert its unseen keys and refresh the reports if any were new."""
+    """Clean one micro-batch, insert its unseen keys and refresh the reports if any were new.
+
+    A ``replayed`` batch refreshes them in any case: it may have stopped after its insert.
+    """
     clean = clean_batch(batch, order=ARRIVAL_ORDER)
     result = insert_if_absent(spark, clean, table, loaded_at or _utc_now())
-    if result.inserted and reports_dir:
+    if reports_dir and (result.inserted or replayed):
         report_batch(read_table(spark, table), reports_dir)
     return result.inserted
 
@@ -61,7 +64,11 @@ def incremental_ingest(
     stream = landed_stream(spark, landing_dir, max_files_per_trigger)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        ingest_micro_batch(batch.sparkSession, batch, table, reports_dir)
+        session, begun = batch.sparkSession, f"{checkpoint_dir.rstrip('/')}/begun/{epoch_id}"
+        replayed = table_exists(session, begun)
+        if reports_dir and not replayed:
+            session.range(1).write.mode("append").parquet(begun)
+        ingest_micro_batch(session, batch, table, reports_dir, replayed=replayed)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

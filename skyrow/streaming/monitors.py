@@ -22,6 +22,10 @@ from skyrow.session import use_utc
 from skyrow.streaming.ingest import landed_stream
 from skyrow.sources.tables import table_exists
 
+# Keys the anomaly monitor has seen; declared, since the state may hold no file yet.
+SEEN = "city string, timestamp timestamp, anomaly_flag boolean, date date, epoch bigint"
+
+
 def table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored table's files as an append-only stream."""
     use_utc(spark)
@@ -137,7 +141,7 @@ def stream_anomaly_counts(spark: SparkSession, landing_dir: str, state_dir: str,
             "city", "timestamp", F.to_date("timestamp").alias("date"), "anomaly_flag")
         if table_exists(session, state_dir):
             days = [r["date"] for r in clean.select("date").distinct().collect()]
-            seen = (session.read.parquet(state_dir)
+            seen = (session.read.schema(SEEN).parquet(state_dir)
                     .filter(F.col("date").isin(days) & (F.col("epoch") <= epoch_id))
                     .select("city", "timestamp"))
             clean = clean.join(seen, ["city", "timestamp"], "left_anti")
