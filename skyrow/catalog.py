@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrow import schema as S
-from skyrow.operators import clean as C
+from skyrow.operators import clean as C, load
 from skyrow.operators.export import observations_as_text, read_clean_snapshot, write_clean_snapshot
 from skyrow.operators.load import max_stored_id, new_keys, stable, with_audit_columns
 from skyrow.operators.payloads import flatten_payloads as flatten
@@ -331,10 +331,4 @@ def load_audit_columns(
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one load of the clean batch would do to the stored table."""
-    obs = _obs(spark, data_dir)
-    batch = C.clean_batch(_raw(spark, data_dir))
-    fresh = new_keys(batch, obs)
-    batch_rows, inserted, stored = batch.count(), fresh.count(), obs.count()
-    return spark.createDataFrame(
-        [(batch_rows, inserted, batch_rows - inserted, stored + inserted)],
-        "batch_rows bigint, inserted bigint, already_stored bigint, stored_after bigint")
+    return load.load_counts(C.clean_batch(_raw(spark, data_dir)), _obs(spark, data_dir))

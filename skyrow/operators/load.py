@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -121,15 +122,9 @@ def with_audit_columns(rows: DataFrame, loaded_at: dt.datetime, first_id: int) -
     """
     pid = F.spark_partition_id()
     counts = rows.groupBy(pid.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, running = {}, first_id
-    for r in sorted(counts, key=lambda r: r["p"]):
-        offsets[r["p"]] = running
-        running += r["n"]
-    if offsets:
-        table = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-        base = F.element_at(table, pid)
-    else:
-        base = F.lit(first_id)
+    sizes = {r["p"]: r["n"] for r in counts}
+    offsets = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=first_id))
+    base = F.get(F.lit(offsets).cast("array<bigint>"), pid)
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return rows.select(
         (base + position).cast("long").alias("id"),
@@ -150,7 +145,6 @@ def stable(df: DataFrame) -> DataFrame:
 class LoadResult:
     batch_rows: int
     inserted: int
-    stored_before: int
     rows: DataFrame
 
     @property
@@ -160,12 +154,12 @@ class LoadResult:
 
 def prepare_load(
     spark: SparkSession, batch: DataFrame, table: str, loaded_at: dt.datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Rows that a load of ``batch`` into ``table`` would insert, with audit columns, and the stored table."""
+) -> DataFrame:
+    """Rows that a load of ``batch`` into ``table`` would insert, with audit columns."""
     stored = read_table(spark, table) if table_exists(spark, table) else spark.createDataFrame([], S.OBSERVATIONS)
     days = batch_days(batch)
     fresh = stable(day_ordered(new_keys(batch, stored, days).select(*S.CLEAN_COLUMNS)))
-    return with_audit_columns(fresh, loaded_at, reserved_max_id(spark, table, stored) + 1), stored
+    return with_audit_columns(fresh, loaded_at, reserved_max_id(spark, table, stored) + 1)
 
 
 def insert_if_absent(
@@ -180,23 +174,28 @@ def insert_if_absent(
     try:
         batch_rows = batch.count()
         if batch_rows == 0:
-            before = read_table(spark, table).count() if table_exists(spark, table) else 0
-            return LoadResult(0, 0, before, spark.createDataFrame([], S.OBSERVATIONS))
+            return LoadResult(0, 0, spark.createDataFrame([], S.OBSERVATIONS))
         ensure_table(spark, table)
-        rows, stored = prepare_load(spark, batch, table, loaded_at)
+        rows = prepare_load(spark, batch, table, loaded_at)
         inserted = rows.count()
-        before = stored.count()
         if inserted:
             reserve_ids(spark, table, rows.agg(F.max("id")).first()[0])
             rows.write.mode("append").partitionBy("obs_date").parquet(table)
-        return LoadResult(batch_rows, inserted, before, rows)
+        return LoadResult(batch_rows, inserted, rows)
     finally:
         batch.unpersist()
 
 
-def load_counts(result: LoadResult) -> DataFrame:
-    spark = result.rows.sparkSession
-    return spark.createDataFrame(
-        [(result.batch_rows, result.inserted, result.already_stored, result.stored_before + result.inserted)],
-        "batch_rows bigint, inserted bigint, already_stored bigint, stored_after bigint",
-    )
+def load_counts(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a load of ``batch`` would do to ``stored``: rows of both, inserted and already stored.
+
+    Both are counted per key in one pass, so the batch is cleaned only once.
+    """
+    keys = batch.select("city", "timestamp", F.lit(1).alias("new"), F.lit(0).alias("old")).unionByName(
+        stored.select("city", "timestamp", F.lit(0).alias("new"), F.lit(1).alias("old")))
+    per_key = keys.groupBy("city", "timestamp").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    usable = F.col("city").isNotNull() & F.col("timestamp").isNotNull() & (F.col("old") == 0)
+    totals = per_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in (
+        ("batch_rows", F.col("new")), ("inserted", F.when(usable, F.col("new"))), ("stored", F.col("old")))])
+    return totals.select("batch_rows", "inserted", (F.col("batch_rows") - F.col("inserted")).alias("already_stored"),
+                         (F.col("stored") + F.col("inserted")).alias("stored_after"))

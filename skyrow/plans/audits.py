@@ -8,7 +8,7 @@ needs, and arrays are measured in place with higher-order functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyrow import schema as S
@@ -244,16 +244,16 @@ def location_validation(locations: DataFrame) -> DataFrame:
 
 def stale_locations(locations: DataFrame, raw: DataFrame) -> DataFrame:
     """Per listed location: last successful fetch, last attempt and failures since."""
-    facts = fetch_facts(raw)
-    last_ok = facts.groupBy("city").agg(
-        F.max(F.when(F.col("ok"), F.col("batch_ts"))).alias("last_success"),
-        F.max("batch_ts").alias("last_attempt"))
-    with_last = facts.join(last_ok, "city")
-    since = with_last.groupBy("city").agg(F.count_if(
-        F.col("error").isNotNull()
-        & (F.col("last_success").isNull() | (F.col("batch_ts") > F.col("last_success")))
-    ).alias("failures_since"))
-    per = last_ok.join(since, "city")
+    runs = raw.groupBy("city", "batch_ts").agg(
+        F.max(F.col("body").isNotNull()).alias("ok"),
+        F.count_distinct(F.when(F.col("error").isNotNull(), F.col("payload_seq"))).alias("failures"))
+    # a city has one row per run from here on
+    last_success = F.max(F.when(F.col("ok"), F.col("batch_ts"))).over(Window.partitionBy("city"))
+    since = F.col("last_success").isNull() | (F.col("batch_ts") > F.col("last_success"))
+    per = runs.withColumn("last_success", last_success).groupBy("city").agg(
+        F.max("last_success").alias("last_success"),
+        F.max("batch_ts").alias("last_attempt"),
+        F.sum(F.when(since, F.col("failures")).otherwise(0)).alias("failures_since"))
     out = locations.join(per, locations["name"] == per["city"], "left")
     return out.select(
         "location_id", "name", "last_success", "last_attempt",
