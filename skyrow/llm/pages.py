@@ -9,6 +9,7 @@ rest.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -72,6 +73,16 @@ _SIDE_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|prom
     pagination|toolbar|copyright|disclaimer|contentinfo|complementary|navigation|search)(?=$|[\s_-])""", re.X | re.I)
 
 
+_CELLS, _TABLE = ("td", "th", "caption"), ("table",)
+#: Elements whose end tag may be left out: what the start of each tag ends, and the elements beyond which it ends nothing.
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu", "table")), "option": (("option",), ("select",)),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", "table"))), **dict.fromkeys(("td", "th"), (_CELLS, _TABLE)),
+    "tr": ((*_CELLS, "tr"), _TABLE), **dict.fromkeys(("thead", "tbody", "tfoot"), ((*_CELLS, "tr", "thead", "tbody", "tfoot"), _TABLE)),
+}
+_PARAGRAPH = (("p",), ("table", "button", "object"))
+
+
 class _Flattener(HTMLParser):
     """Collects (side, story, text, words in links) of each block of text."""
 
@@ -79,12 +90,28 @@ class _Flattener(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[bool, bool, str, int]] = []
         self._open: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, side, story
+        self._places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
         self._text: list[str] = []
         self._linked, self._in_link = 0, False
 
     def _state(self) -> tuple[bool, bool, bool]:
         return self._open[-1][1:] if self._open else (False, False, False)
 
+    def _last(self, tag: str) -> int:
+        return self._places[tag][-1] if self._places[tag] else -1
+
+    def _close(self, place: int) -> None:
+        """Close the element at this place and all within it."""
+        for tag, *_ in self._open[place:]:
+            self._places[tag].pop()
+        del self._open[place:]
+
+    def _end_unclosed(self, ended: tuple[str, ...], within: tuple[str, ...]) -> None:
+        bound = max(map(self._last, within))
+        places = [place for place in map(self._last, ended) if place > bound]
+        if places:
+            self._close(min(places))
+
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
@@ -98,14 +125,17 @@ class _Flattener(HTMLParser):
             self._text.append(" ")
         if tag == "a":
             self._in_link = True
+        if tag in _BLOCKS:
+            self._end_unclosed(*_PARAGRAPH)
+        if tag in _ENDS:
+            self._end_unclosed(*_ENDS[tag])
         if tag in _VOID or tag not in _BLOCKS and tag not in _HIDDEN and tag not in _SIDE and tag != "span":
             return
-        if tag in ("p", "li") and self._open and self._open[-1][0] == tag:
-            self._open.pop()  # these close themselves
         hidden, side, story = self._state()
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         side = side or tag in _SIDE or tag == "header" and not story or tag not in ("body", "article", "main") and bool(_SIDE_NAME.search(names))
         hidden = hidden or tag in _HIDDEN or any(name == "hidden" for name, _ in attrs)
+        self._places[tag].append(len(self._open))
         self._open.append((tag, hidden, side, story or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
@@ -113,10 +143,8 @@ class _Flattener(HTMLParser):
             self.end_block()
         if tag == "a":
             self._in_link = False
-        for i in range(len(self._open) - 1, max(-1, len(self._open) - 60), -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                break
+        if self._places[tag]:
+            self._close(self._places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self._state()[0]:

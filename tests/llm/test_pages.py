@@ -22,6 +22,15 @@ def test_page_without_article_element():
     assert main_text(PAGE % body) == f"Title of it all\n{LONG.strip()}\n{LONG.strip()}"
 
 
+def test_elements_without_end_tags():
+    options, cells = "<option>Country" * 99, "<tr><td>Cell<td>Other" * 99
+    story = f"<article><p>{LONG}</p></article>"
+    for before in (f"<select>{options}</select>", f"<nav><table>{cells}</table></nav>", f"<form><table>{cells}</form>", f"<aside><dl>{'<dt>A<dd>B' * 99}</dl></aside>",
+                   f"<nav>{'<div>' * 99}</nav>", "<table><tr><td class=menu>One<td><article>Cell</article></table>", "<p class=share>Share"):
+        assert main_text(f"<body>{before}{story}").endswith(LONG.strip()), before
+    assert main_text(f"<article><ul><li>One<ul><li class=ad>Two</ul><li>Three</ul><p>{LONG}</article>") == f"One\nThree\n{LONG.strip()}"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (1, "u", "", 2), (2, "v", "<article><p>cut off <b", 3), (None, "w", "<nav>x</nav>", 4)],
                                   "page_id long, url string, html string, text int")
