@@ -73,6 +73,11 @@ _SIDE_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|prom
     pagination|toolbar|copyright|disclaimer|contentinfo|complementary|navigation|search)(?=$|[\s_-])""", re.X | re.I)
 
 
+#: Names of what is never main text, even in an article of its own.
+_EXTRA_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|related|recommended)(?=$|[\s_-])", re.I)
+#: What may stand in a head; anything else ends it.
+_IN_HEAD = frozenset("html head title script style template noscript base link meta".split())
+
 _CELLS, _TABLE = ("td", "th", "caption"), ("table",)
 #: Elements whose end tag may be left out: what the start of each tag ends, and the elements beyond which it ends nothing.
 _ENDS = {
@@ -84,18 +89,21 @@ _PARAGRAPH = (("p",), ("table", "button", "object"))
 
 
 class _Flattener(HTMLParser):
-    """Collects (side, story, text, words in links) of each block of text."""
+    """Collects (side, names, story, text, words in links) of each block of text.
+
+    ``names`` counts the elements around the block whose name marks them as side text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[bool, bool, str, int]] = []
-        self._open: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, side, story
+        self.blocks: list[tuple[bool, int, bool, str, int]] = []
+        self._open: list[tuple[str, bool, bool, int, bool]] = []  # tag, hidden, side, names, story
         self._places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
         self._text: list[str] = []
         self._linked, self._in_link = 0, False
 
-    def _state(self) -> tuple[bool, bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False, False)
+    def _state(self) -> tuple[bool, bool, int, bool]:
+        return self._open[-1][1:] if self._open else (False, False, 0, False)
 
     def _last(self, tag: str) -> int:
         return self._places[tag][-1] if self._places[tag] else -1
@@ -125,18 +133,23 @@ class _Flattener(HTMLParser):
             self._text.append(" ")
         if tag == "a":
             self._in_link = True
-        if tag in _BLOCKS:
+        if self._places["head"] and (tag == "body" or self._open[-1][0] == "head" and tag not in _IN_HEAD):
+            self._close(self._places["head"][0])
+        if tag in _BLOCKS and self._places["p"]:
             self._end_unclosed(*_PARAGRAPH)
         if tag in _ENDS:
             self._end_unclosed(*_ENDS[tag])
         if tag in _VOID or tag not in _BLOCKS and tag not in _HIDDEN and tag not in _SIDE and tag != "span":
             return
-        hidden, side, story = self._state()
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        side = side or tag in _SIDE or tag == "header" and not story or tag not in ("body", "article", "main") and bool(_SIDE_NAME.search(names))
+        hidden, side, names, story = self._state()
+        side = side or tag in _SIDE or tag == "header" and not story
+        if tag not in ("body", "article", "main"):
+            name = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+            names += bool(_SIDE_NAME.search(name))
+            side = side or bool(_EXTRA_NAME.search(name))
         hidden = hidden or tag in _HIDDEN or any(name == "hidden" for name, _ in attrs)
         self._places[tag].append(len(self._open))
-        self._open.append((tag, hidden, side, story or tag in ("article", "main")))
+        self._open.append((tag, hidden, side, names, story or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -147,6 +160,8 @@ class _Flattener(HTMLParser):
             self._close(self._places[tag][-1])
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and not data.isspace():
+            self._close(len(self._open) - 1)
         if not self._state()[0]:
             self._text.append(data)
             if self._in_link:
@@ -159,10 +174,12 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     page.feed(re.sub(r"<[/!a-zA-Z][^<>]*\Z", "", html))  # a page may end within a tag
     page.close()
     page.end_block()
-    words = np.array([0, *[len(b[2].split()) for b in page.blocks], 0], float)
-    links = np.array([0, *[b[3] for b in page.blocks], 0]) / np.maximum(words, 1)
-    inside = np.array([b[:2] for b in page.blocks], float).reshape(-1, 2)
-    return [b[2] for b in page.blocks], np.column_stack(
+    # names around every story, such as "with-sidebar", speak of the whole layout
+    layout = min((names for side, names, story, *_ in page.blocks if story and not side), default=0)
+    words = np.array([0, *[len(b[3].split()) for b in page.blocks], 0], float)
+    links = np.array([0, *[b[4] for b in page.blocks], 0]) / np.maximum(words, 1)
+    inside = np.array([(side or names > layout, story) for side, names, story, *_ in page.blocks], float).reshape(-1, 2)
+    return [b[3] for b in page.blocks], np.column_stack(
         [inside, words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:]])
 
 

@@ -31,6 +31,20 @@ def test_elements_without_end_tags():
     assert main_text(f"<article><ul><li>One<ul><li class=ad>Two</ul><li>Three</ul><p>{LONG}</article>") == f"One\nThree\n{LONG.strip()}"
 
 
+def test_head_without_end_tag():
+    for start in ("<body>", "", "<div>", "Some text<p>"):
+        page = f"<html><head><title>T</title><meta charset=utf-8><noscript><img src=x></noscript><style>p{{}}</style>{start}<article><p>{LONG}</p></article>"
+        assert main_text(page).endswith(LONG.strip()) and "T\n" not in main_text(page), start
+
+
+def test_article_in_a_wrapper_named_after_its_surroundings():
+    story = f"<article><p>{LONG}</p><div class=share>Share it</div></article>"
+    beside = f"<div class=sidebar><article><p>{LONG}</p></article></div><div id=comments><article><p>{LONG}</p></article></div>"
+    assert main_text(f'<body><div class="content with-sidebar">{story}{beside}</div>') == LONG.strip()
+    assert main_text(f"<body>{story}{beside}") == LONG.strip()
+    assert main_text(f"<body><div><p>{LONG}</p></div>{beside.split('</div>')[1]}</div>") == LONG.strip()
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (1, "u", "", 2), (2, "v", "<article><p>cut off <b", 3), (None, "w", "<nav>x</nav>", 4)],
                                   "page_id long, url string, html string, text int")
