@@ -1,18 +1,21 @@
 """Score texts by a log-bilinear language model.
 
-Two parts give the probability of a token.  Its class, one of the most frequent tokens
-or "other", depends on the two tokens before it: their vectors predict a vector, whose
-products with the class vectors are normalised over all classes.  The vectors are
-trained by noise-contrastive estimation on the class trigrams of all training texts.
-Within "other", known tokens share by their discounted counts, and what the discount
-frees goes to one unseen token.
+Every frequent token has a vector of its own, as context and as target; all rarer ones
+are one word, "other".  The vectors of the two tokens before predict a vector.  Its
+products with the class vectors give the token's class, and its products with the
+vectors of that class's words give the token, each normalised in full.  Classes are
+runs of words of like frequency.  Within "other", known tokens share by their
+discounted counts, and what the discount frees goes to one unseen token.
 
+Training is by noise-contrastive estimation and sees every training text.  Tasks train
+on their own texts from common vectors, whose weighted means start the next part.
 Counts of the most frequent tokens travel with the tasks; rarer ones are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,12 @@ from pyspark.sql import functions as F
 from skyrow.llm.words import SPACED_FOLDED, chunks, hash_words, keyed, signed, small_batches
 from skyrow.session import scratch_dir
 
-#: Token classes, of which the last is "other", and token counts that travel with the tasks.
-CLASSES, COMMON = 64, 1 << 18
+#: Classes of words, and the most tokens that have vectors and whose counts travel with the tasks.
+CLASSES, COMMON = 256, 1 << 18
+#: Length of the vectors, parts of the training texts between which tasks share what they learned, and the least number of tokens to train on.
+WIDTH, PARTS, LEAST_DRAWS = 16, 3, 1_500_000
+#: Tokens trained on at a time, noise words for them, first step size, and squared gradients assumed before the first.
+BATCH, NOISE, RATE, CALM = 512, 64, 0.3, 10.0
 #: Stands for the end of a text among token hashes.
 END = np.int64(-1)
 
@@ -39,14 +46,125 @@ def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(signed(words.hashes), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _classes(tokens: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Class of each token and of the two before it; ``CLASSES`` stands before a text."""
-    order = np.argsort(frequent)
-    at = np.minimum(np.searchsorted(frequent[order], tokens), max(len(frequent) - 1, 0))
-    own = np.where(frequent[order][at] == tokens, order[at], CLASSES - 1) if len(frequent) else np.full(len(tokens), CLASSES - 1)
-    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    before = [np.where(place >= k, np.roll(own, k), CLASSES) for k in (2, 1)]
-    return np.stack([*before, own], axis=1)
+class Vocabulary(NamedTuple):
+    """Tokens with vectors, the most frequent first; the word after the last is "other", the next stands before a text."""
+
+    hashes: np.ndarray  # sorted
+    words: np.ndarray  # of the sorted hashes
+    share: np.ndarray  # of all tokens, by word, "other" included
+    first: np.ndarray  # first word of each class, and the number of words
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, counts: np.ndarray, other: int) -> Vocabulary:
+        order = np.argsort(tokens)
+        share = np.append(counts, max(other, 0) + 0.5)
+        upto = np.cumsum(np.sqrt(counts))  # lets the classes' sizes grow as their words get rarer
+        group = np.minimum(upto / upto[-1] * CLASSES, CLASSES - 1).astype(int) if len(upto) else upto.astype(int)
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        return cls(tokens[order], order, share / share.sum(), np.append(first, [len(tokens), len(tokens) + 1]))
+
+    def trigrams(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The two words before each token, and its own."""
+        other = len(self.hashes)
+        own = np.full(len(tokens), other)
+        if other:
+            at = np.minimum(np.searchsorted(self.hashes, tokens), other - 1)
+            own = np.where(self.hashes[at] == tokens, self.words[at], other)
+        place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+        return np.stack([*(np.where(place >= k, np.roll(own, k), other + 1) for k in (2, 1)), own], axis=1)
+
+
+class Model:
+    """The vectors, all rows of one table: of contexts, words and classes, and the two matrices that turn contexts.
+
+    The last column holds the bias of words and classes.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, table: np.ndarray | None = None) -> None:
+        self.vocabulary = vocabulary
+        words, classes = len(vocabulary.share), len(vocabulary.first) - 1
+        self.class_of = np.repeat(np.arange(classes), np.diff(vocabulary.first))
+        self.class_share = np.add.reduceat(vocabulary.share, vocabulary.first[:-1])
+        self.cuts = np.cumsum([words + 1, words, classes])
+        if table is None:
+            table = np.random.default_rng(1).normal(0, 0.1, (self.cuts[-1] + 2 * WIDTH, WIDTH + 1)).astype(np.float32)
+            table[self.cuts[0] : self.cuts[2], -1] = np.log(np.concatenate([vocabulary.share, self.class_share]))
+            table[self.cuts[2] :, :-1] += np.tile(np.eye(WIDTH, dtype=np.float32), (2, 1))
+        self.table = table
+        self.look, self.target, self.group, self.turn = np.split(table, self.cuts)
+
+    def guess(self, trigrams: np.ndarray) -> np.ndarray:
+        """The predicted vectors, with a one for the bias."""
+        seen = self.look[trigrams[:, :2], :-1].reshape(-1, 2 * WIDTH)
+        return np.column_stack([seen @ self.turn[:, :-1], np.ones(len(seen), np.float32)])
+
+    def log_chance(self, trigrams: np.ndarray) -> np.ndarray:
+        """Decimal log-probability of the last word of each trigram after the two before."""
+        step = 1 << 17  # bounds the memory
+        return np.concatenate([np.zeros(0), *(self._log_chance(trigrams[i : i + step]) for i in range(0, len(trigrams), step))])
+
+    def _log_chance(self, trigrams: np.ndarray) -> np.ndarray:
+        guess, own = self.guess(trigrams), trigrams[:, 2]
+        group = self.class_of[own]
+        out = np.concatenate([np.zeros(0), *(
+            _log_softmax(guess[i : i + 2048], self.group, group[i : i + 2048]) for i in range(0, len(own), 2048))])
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(len(self.class_share) + 1))
+        for k, (low, high) in enumerate(zip(self.vocabulary.first, self.vocabulary.first[1:])):
+            step = max(1, (1 << 19) // (high - low))
+            for i in range(ends[k], ends[k + 1] if high - low > 1 else ends[k], step):
+                rows = order[i : min(i + step, ends[k + 1])]
+                out[rows] += _log_softmax(guess[rows], self.target[low:high], own[rows] - low)
+        return out / np.log(10)
+
+    def train(self, trigrams: np.ndarray, squares: np.ndarray, rng: np.random.Generator) -> None:
+        """Learn from each trigram once; ``squares`` sums the squared gradients of each row so far."""
+        upto = np.cumsum(self.vocabulary.share)
+        shuffled = trigrams[rng.permutation(len(trigrams))]
+        for i in range(0, len(shuffled), BATCH):
+            part = shuffled[i : i + BATCH]
+            guess, own = self.guess(part), part[:, 2]
+            noise = np.minimum(np.searchsorted(upto, rng.random(NOISE)), len(upto) - 1)
+            to_guess, rows, steps = np.zeros_like(guess), [], []
+            for start, vectors, share, good, bad in (
+                    (self.cuts[0], self.target, self.vocabulary.share, own, noise),
+                    (self.cuts[1], self.group, self.class_share, self.class_of[own], self.class_of[noise])):
+                right, wrong = vectors[good], vectors[bad]
+                miss = _logistic((guess * right).sum(1) - np.log(NOISE * share[good]).astype(np.float32)) - 1
+                lowered = wrong.copy()
+                lowered[:, -1] -= np.log(NOISE * share[bad])
+                false = _logistic(guess @ lowered.T)
+                to_guess += miss[:, None] * right + false @ wrong
+                rows += [good + start, bad + start]
+                steps += [miss[:, None] * guess, false.T @ guess]
+            to_guess[:, -1] = 0
+            seen = self.look[part[:, :2], :-1].reshape(-1, 2 * WIDTH)
+            back = (to_guess[:, :-1] @ self.turn[:, :-1].T).reshape(-1, WIDTH)
+            rows += [part[:, :2].ravel(), np.arange(self.cuts[2], len(self.table))]
+            steps += [np.pad(back, ((0, 0), (0, 1))), seen.T @ to_guess]
+            row, step = np.concatenate(rows), np.concatenate(steps)
+            order = np.argsort(row)
+            begin = np.flatnonzero(np.diff(row[order], prepend=-1))
+            row, step = row[order[begin]], np.add.reduceat(step[order], begin)
+            squares[row] += (step * step).mean(1)
+            self.table[row] -= RATE * step / np.sqrt(squares[row])[:, None]
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)), in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
+
+
+def _log_softmax(guess: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each row's own vector among all of them."""
+    score = guess @ vectors.T
+    score -= score.max(1, keepdims=True)
+    mine = score[np.arange(len(own)), own].astype(float)
+    return mine - np.log(np.exp(score, out=score).sum(1))
 
 
 def token_counts(rows: DataFrame) -> DataFrame:
@@ -61,52 +179,54 @@ def token_counts(rows: DataFrame) -> DataFrame:
     return rows.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def class_trigrams(rows: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """How often each class follows each pair of classes, over all texts."""
-    side = CLASSES + 1
+def fit(rows: DataFrame, vocabulary: Vocabulary, total: int) -> Model:
+    """Train on all texts; small corpora are gone through several times.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch):
-                a, b, c = _classes(*_tokens(part), frequent).T
-                cell, n = np.unique((a * side + b) * side + c, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
-
-    found = np.zeros(side**3)
-    for cell, n in rows.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).toLocalIterator():
-        found[cell] = n
-    return found.reshape(side, side, side)[..., :CLASSES]
-
-
-def fit_classes(trigrams: np.ndarray, width: int = 12, steps: int = 3000, noise: int = 8, seed: int = 1) -> np.ndarray:
-    """Decimal log-probabilities of every class after every pair of classes."""
-    rng, side = np.random.default_rng(seed), CLASSES + 1
-    single = trigrams.sum((0, 1)) + 0.5
-    single /= single.sum()
-    look, turn = rng.normal(0, 0.1, (side, width)), rng.normal(0, 0.1, (2, width, width))
-    target, base = rng.normal(0, 0.1, (CLASSES, width)), np.log(single)
-    upto = np.cumsum(trigrams.ravel())
-    for step in range(steps if upto[-1] else 0):
-        rate = 0.5 * (1 - step / steps)
-        cell = np.searchsorted(upto, rng.random(512) * upto[-1], side="right")
-        a, b, c = np.unravel_index(np.minimum(cell, upto.size - 1), trigrams.shape)
-        guess = look[a] @ turn[0] + look[b] @ turn[1]
-        drawn = np.column_stack([c, rng.choice(CLASSES, (len(c), noise), p=single)])
-        score = np.einsum("nd,nkd->nk", guess, target[drawn]) + base[drawn] - np.log(noise * single[drawn])
-        error = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-        error[:, 0] -= 1
-        error *= rate / len(c)
-        to_guess = np.einsum("nk,nkd->nd", error, target[drawn])
-        np.add.at(target, drawn, -error[..., None] * guess[:, None])
-        np.add.at(base, drawn, -error)
-        to_a, to_b = to_guess @ turn[0].T, to_guess @ turn[1].T
-        turn -= np.stack([look[a].T @ to_guess, look[b].T @ to_guess])
-        np.add.at(look, a, -to_a)
-        np.add.at(look, b, -to_b)
-    guess = (look @ turn[0])[:, None] + (look @ turn[1])[None]
-    score = guess @ target.T + base
-    score -= score.max(-1, keepdims=True)
-    return (score - np.log(np.exp(score).sum(-1, keepdims=True))) / np.log(10)
+    Each task returns the rows that it changed, in blocks.  A row's mean change over the tasks is
+    weighted by how much each learned about it, so the driver gets one table per part.
+    """
+    spark, model, block = rows.sparkSession, Model(vocabulary), 256
+    rounds = min(20, -(-LEAST_DRAWS // max(total, 1)))
+    tasks = spark.sparkContext.defaultParallelism
+    squares = np.full(len(model.table), CALM, np.float32)
+    for part in range(PARTS):
+        shared = spark.sparkContext.broadcast((vocabulary, model.table, squares))
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, table, squares = shared.value
+            own, sums, rng = Model(vocabulary, table.copy()), squares.copy(), np.random.default_rng(part)
+            for batch in batches:
+                for piece in chunks(batch):
+                    trigrams = vocabulary.trigrams(*_tokens(piece))
+                    for _ in range(rounds):
+                        own.train(trigrams, sums, rng)
+            gained, changes = sums - squares, (own.table - table).astype(np.float16)
+            cuts = range(0, len(table), block)
+            at = [np.flatnonzero(gained[i : i + block]) for i in cuts]
+            packed = lambda values: pa.array([values[i : i + block][rows].tobytes() for i, rows in zip(cuts, at)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cuts, pa.int64()), pa.array([rows.astype(np.uint8).tobytes() for rows in at], pa.binary()), packed(gained), packed(changes)],
+                names=["place", "at", "gained", "changes"])
+
+        def merge(group: pa.Table) -> pa.Table:
+            weights, total = np.zeros((block, 1)), np.zeros((block, WIDTH + 1))
+            for at, gained, changes in sorted(zip(*(group.column(name).to_pylist() for name in ("at", "gained", "changes")))):
+                at, weight = np.frombuffer(at, np.uint8), np.frombuffer(gained, np.float32).astype(float)[:, None]
+                weights[at] += weight
+                total[at] += weight * np.frombuffer(changes, np.float16).reshape(-1, WIDTH + 1)
+            merged = np.column_stack([total / np.maximum(weights, 1e-30), weights / group.num_rows]).astype(np.float32)
+            return pa.table({"place": group.column("place")[:1], "rows": pa.array([merged.tobytes()], pa.binary())})
+
+        texts = rows.where(F.pmod("row_key", F.lit(PARTS)) == part).select("text").coalesce(tasks)
+        learned = texts.mapInArrow(learn, "place long, at binary, gained binary, changes binary")
+        table, squares = model.table.copy(), squares.copy()
+        for place, values in learned.groupBy("place").applyInArrow(merge, "place long, rows binary").collect():
+            values = np.frombuffer(values, np.float32).reshape(-1, WIDTH + 2)[: len(table) - place]
+            table[place : place + block] += values[:, :-1]
+            squares[place : place + block] += values[:, -1]
+        model = Model(vocabulary, table)
+        shared.unpersist()
+    return model
 
 
 def score_corpus(docs: DataFrame, training: Column) -> DataFrame:
@@ -125,24 +245,26 @@ def score_corpus(docs: DataFrame, training: Column) -> DataFrame:
     total, kinds, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     top = np.array([tuple(r) for r in counts.orderBy(F.desc("n"), "token").limit(COMMON).toLocalIterator()], np.int64).reshape(-1, 2)
-    frequent = top[: CLASSES - 1, 0]
-    log_classes = fit_classes(class_trigrams(learned, frequent))
-    other, other_kinds = max(total - int(top[: CLASSES - 1, 1].sum()), 1), max(kinds - len(frequent), 0)
+    frequent = top[top[:, 1] > 1]  # tokens seen once show where unseen ones stand
+    vocabulary = Vocabulary.of(frequent[:, 0], frequent[:, 1], total - int(frequent[:, 1].sum()))
+    model = fit(learned, vocabulary, total)
+    other, other_kinds = max(total - int(frequent[:, 1].sum()), 1), max(kinds - len(frequent), 0)
     discount = min(max(once / (once + 2 * twice) if once else 0.5, 0.1), 0.9)
     unseen = np.log10(discount * other_kinds / other if other_kinds else 1.0)
     by_token = top[np.argsort(top[:, 0])]
-    shared = spark.sparkContext.broadcast((by_token, frequent, log_classes))
+    shared = spark.sparkContext.broadcast((by_token, vocabulary, model.table))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, frequent, log_classes = shared.value
+        common, vocabulary, table = shared.value
+        trained = Model(vocabulary, table)
         for batch in batches:
             for part in chunks(batch):
                 tokens, first = _tokens(part)
-                a, b, own = _classes(tokens, first, frequent).T
+                trigrams = vocabulary.trigrams(tokens, first)
                 at = np.minimum(np.searchsorted(common[:, 0], tokens), max(len(common) - 1, 0))
                 known = common[at, 0] == tokens if len(common) else np.zeros(len(tokens), bool)
                 n = np.where(known, common[at, 1], 1) if len(common) else np.ones(len(tokens))
-                model = log_classes[a, b, own] + np.where(known & (own == CLASSES - 1), np.log10((n - discount) / other), 0)
+                model = trained.log_chance(trigrams) + np.where(known & (trigrams[:, 2] == len(vocabulary.hashes)), np.log10((n - discount) / other), 0)
                 base = np.where(known, np.log10((n + 1) / (total + kinds + 1)), 0)
                 owner = np.repeat(np.arange(part.num_rows), np.diff(first))
                 sums = [np.bincount(owner, values, part.num_rows) for values in (known, base, model)]

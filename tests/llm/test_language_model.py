@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyrow.llm import language_model
-from skyrow.llm.language_model import fit_classes, language_report, score_corpus
+from skyrow.llm.language_model import Model, Vocabulary, language_report, score_corpus
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -36,12 +36,27 @@ def test_base_score_on_the_tables(spark, data_root, monkeypatch, common):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_class_probabilities_are_normalised_and_learn_order():
-    trigrams = np.zeros((65, 65, 64))
-    trigrams[:, 1, 2] = trigrams[:, 2, 1] = 50
-    logs = fit_classes(trigrams)
-    assert np.allclose((10**logs).sum(-1), 1)
-    assert logs[1, 2, 1] > logs[1, 2, 2] + 0.5 and logs[2, 1, 2] > logs[2, 1, 1] + 0.5
+def test_probabilities_are_normalised_and_learn_order():
+    vocabulary = Vocabulary.of(np.arange(63) * 7, np.full(63, 50), 50)
+    model, rng = Model(vocabulary), np.random.default_rng(2)
+    before = rng.integers(1, 3, 20000)
+    turns = np.stack([rng.integers(0, 65, 20000), before, 3 - before], axis=1)
+    for _ in range(5):
+        model.train(turns, np.full(len(model.table), 10, np.float32), rng)
+    after = lambda a, b: model.log_chance(np.array([(a, b, c) for c in range(64)]))
+    assert all(math.isclose((10 ** after(a, b)).sum(), 1, rel_tol=1e-4) for a in range(65) for b in (0, 1, 2, 63, 64))
+    assert all(after(a, 1)[2] > after(a, 1)[1] + 0.5 and after(a, 2)[1] > after(a, 2)[2] + 0.5 for a in range(65))
+
+
+def test_order_of_rarer_words_counts(spark):
+    rng = np.random.default_rng(3)
+    line = lambda start: [f"w{(start + k) % 400}" for k in range(60)]
+    texts = [line(start) for start in rng.integers(0, 400, 600)]
+    tried = [line(start) for start in range(0, 400, 40)]
+    mixed = [list(rng.permutation(words)) for words in tried]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts + tried + mixed)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_corpus(docs, F.col("doc_id") < 600).collect()}
+    assert all(score[600 + i] > score[610 + i] + 10 for i in range(10))
 
 
 def test_odd_rows(spark):
