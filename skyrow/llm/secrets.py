@@ -8,6 +8,7 @@ a chi-squared test of uniform use, a runs test and a lag-1 serial correlation.
 Ordinary words pass such tests now and then, short ones most of all.  So each token
 also gets the probability that plain text looks as random, and a Benjamini-Hochberg
 bound per length band, over the whole corpus, limits the share of false findings.
+Tokens without digits have bands of their own, as most of them are long words.
 Everything is a column expression.
 """
 
@@ -62,6 +63,7 @@ def _tail(z: Column) -> Column:
 
 def _alphabet(token: Column) -> Column:
     return (F.when(token.rlike("^[0-9a-f]+$"), _DIGITS + "abcdef").when(token.rlike("^[0-9A-F]+$"), _DIGITS + "ABCDEF")
+            .when(token.rlike("^[A-Z]+$"), _UPPER).when(token.rlike("^[a-z]+$"), _UPPER.lower()).when(token.rlike("^[A-Za-z]+$"), _UPPER + _UPPER.lower())
             .when(token.rlike("^[A-Z2-7]+$"), _UPPER + "234567").when(token.rlike("^[A-Za-z0-9]+$"), _UPPER + _UPPER.lower() + _DIGITS)
             .otherwise(_UPPER + _UPPER.lower() + _DIGITS + "+/-_"))
 
@@ -99,13 +101,15 @@ def text_evidence(token: Column) -> Column:
     same = F.aggregate(F.split(F.lit(_UPPER + _UPPER.lower() + _DIGITS + "+/-_"), ""), F.lit(0.0), lambda total, c: _let(
         n - F.length(F.replace(token, c, F.lit(""))), lambda k: total + k * (k - 1) / 2))
     fewer = 2 * (F.sqrt(n * (n - 1) / 2 * TEXT_AGREES + 0.375) - F.sqrt(same + 0.375))
-    chance = F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.pow(F.lit(TEXT_HEX), letters)).otherwise(_tail(fewer))
-    return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), F.floor(F.least(
+    chance = F.when(token.rlike("[0-9]") & token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.pow(F.lit(TEXT_HEX), letters)).otherwise(_tail(fewer))
+    return F.when(token.rlike("[A-Za-z]"), F.floor(F.least(
         F.lit(40.0), -F.log10(F.greatest(chance, F.lit(1e-40)))))).otherwise(0).cast("int")
 
 
 def length_band(token: Column) -> Column:
-    return F.floor(F.log2(F.length(token).cast("double")) * 2).cast("int")
+    """Two bands for each doubling of the length; below zero for tokens without digits."""
+    band = F.floor(F.log2(F.length(token).cast("double")) * 2).cast("int")
+    return F.when(token.rlike("[0-9]"), band).otherwise(-band)
 
 
 def evidence_bounds(docs: DataFrame) -> dict[int, int]:
