@@ -100,8 +100,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram:
     rows = keyed(docs)
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = (rows.mapInArrow(candidates, f"{_RUN}, doc_id {kind}")
-             .join(runs, ["fingerprint", "run", "length"], "left")
-             .where("length = 0 or item_id is not null"))
+             .join(runs.withColumn("matched", F.lit(True)), ["fingerprint", "run", "length"], "left")
+             .where("length = 0 or matched"))
     per_doc = found.groupBy("row_key", "doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.count(F.when(F.col("length") == 0, 1)).alias("copies"),

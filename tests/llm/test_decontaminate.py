@@ -50,6 +50,12 @@ def test_matches_plain_rule_on_small_texts(spark):
     assert clean == {d for d, _, hit, _ in expected(docs, items) if not hit}
 
 
+def test_items_without_id_count(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "two three")], "item_id string, text string")
+    assert sorted((r.doc_id, r.n_hit, r.item_ids) for r in find_passages(docs, items).collect()) == [(1, 2, []), (2, 0, [])]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
