@@ -36,7 +36,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
         number, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in chunks(batch):
-                found = encoder(tokenizer).encode([t or "" for t in piece.column("text").to_pylist()])
+                found = encoder(tokenizer).encode(piece.column("text"))
                 sizes = np.array([len(ids) + 1 for ids in found], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array([number] * len(found), pa.int32()), pa.array(start + np.cumsum(sizes) - sizes),

@@ -83,7 +83,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
             for batch in batches:
                 for piece in chunks(batch):
                     first, before, sizes = len(frames), start, []
-                    for ids in encoder(tokenizer).encode([t or "" for t in piece.column("text").to_pylist()]):
+                    for ids in encoder(tokenizer).encode(piece.column("text")):
                         data = np.append(ids, np.uint32(end_id)).astype("<u4").tobytes()
                         packed = pack.compress(data)
                         out.write(packed)

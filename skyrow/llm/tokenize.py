@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Distinct text pieces whose ids a Python worker remembers, twice this many at most.
-MEMORY = 700_000
+from skyrow.llm.segments import after_runs, gather, split_segments
 
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_WIDE_SPACE = re.compile(r" \s* ")
+#: Distinct segments whose tokens a Python worker remembers, twice this many at most.
+MEMORY = 700_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -21,42 +22,82 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder:
-    """Encodes texts as the tokenizer itself would, but each distinct piece only once.
+class Remembered:
+    """What ``work`` makes of segments, for a list of them at a time; those not met for a while are forgotten."""
 
-    Byte-level tokenizers of this kind never merge across a single space between two
-    other characters; the space starts the next piece.  So a text's ids are those of
-    its pieces in a row, and most pieces of a corpus are words seen before.  Pieces
-    not met for a while are forgotten.
-    """
+    def __init__(self, work: Callable[[list[bytes]], list]) -> None:
+        self._work, self._known, self._older = work, {}, {}
 
-    def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit integers, without special tokens."""
-        split = [self._pieces(text) for text in texts]
+    def __call__(self, kinds: list[bytes]) -> list:
         if len(self._known) > MEMORY:
             self._known, self._older = {}, self._known
         known, older, new = self._known, self._older, []
-        for piece in {p for pieces in split for p in pieces if p not in known}:
-            if ids := older.get(piece):
-                known[piece] = ids
-            else:
-                new.append(piece)
+        for kind in kinds:
+            if kind not in known:
+                if (found := older.get(kind)) is not None:
+                    known[kind] = found
+                else:
+                    new.append(kind)
         for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for piece, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join([known[p] for p in pieces]), "<u4") for pieces in split]
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        first, *rest = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
-        return [first, *[" " + piece for piece in rest]]
+            known.update(zip(new[at : at + 10_000], self._work(new[at : at + 10_000])))
+        return [known[kind] for kind in kinds]
+
+
+# Segments that can be encoded in one text, a line each: no white space at their ends but one space before.
+_LINE = re.compile(r" ?\S(?:.*\S)?", re.DOTALL)
+
+
+class TextEncoder:
+    """Encodes texts as a byte-level tokenizer itself would, but each distinct segment only once."""
+
+    def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_file(path)
+        special = [re.escape(token.content).encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile(b"|".join(special)) if special else None
+        # byte-level tokens are written with one character for each byte
+        self._width = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self._tokenizer.get_vocab_size())])
+        self._ids = Remembered(self._encode)
+
+    def _encode(self, kinds: list[bytes]) -> list[bytes]:
+        texts = [kind.decode() for kind in kinds]
+        lines = [k for k, text in enumerate(texts) if _LINE.fullmatch(text)]
+        found = dict(zip(lines, self._encode_lines([texts[k] for k in lines], [len(kinds[k]) for k in lines])))
+        others = [k for k in range(len(kinds)) if k not in found]
+        found.update(zip(others, (np.array(e.ids, "<u4").tobytes() for e in self._batch([texts[k] for k in others]))))
+        return [found[k] for k in range(len(kinds))]
+
+    def _encode_lines(self, texts: list[str], size: list[int]) -> list[bytes]:
+        """Encode many short texts as the lines of a few long ones, which takes half the time."""
+        if not texts:
+            return []
+        whole = self._batch(["\n".join([*texts[at : at + 500], ""]) for at in range(0, len(texts), 500)])
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in whole])
+        ends, wanted = np.cumsum(self._width[ids]), np.cumsum(np.array(size) + 1)
+        line_break = np.searchsorted(ends, wanted)
+        if not np.array_equal(ends[line_break], wanted):
+            raise ValueError("the tokenizer joins line breaks with other characters")
+        data, stop = ids.tobytes(), (4 * line_break).tolist()
+        return [data[a:b] for a, b in zip([0, *[at + 4 for at in stop]], stop)]
+
+    def _batch(self, texts: list[str]) -> list:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers, without special tokens; a null text has none."""
+        segments = split_segments(texts, self._cuts)
+        found = self._ids(segments.kinds)
+        size = np.array([len(ids) // 4 for ids in found], np.int64)
+        ids = gather(np.frombuffer(b"".join(found), "<u4"), size, segments.which)
+        ends = np.concatenate([[0], np.cumsum(size[segments.which])])[segments.first]
+        return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+    def _cuts(self, raw: np.ndarray) -> np.ndarray:
+        """Where runs end, but not inside a special token that is written out."""
+        cuts = after_runs(raw)
+        for found in self._special.finditer(raw.tobytes()) if self._special else ():
+            cuts = cuts[(cuts <= found.start()) | (cuts >= found.end())]
+        return cuts
 
 
 @lru_cache(maxsize=1)

@@ -105,15 +105,29 @@ class Words(NamedTuple):
         return mix((sums[start + length] - sums[start]) * down[start] + length.astype(np.uint64))
 
 
-def hash_words(texts: pa.Array, alphabet: Alphabet) -> Words:
-    """Split texts into words and hash them; a null text has none."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each begins, with the end of the last; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = texts.buffers()[2]
-    if not len(texts) or data is None or ends[-1] == ends[0]:
+    if data is None or ends[-1] == ends[0]:
+        return np.zeros(0, np.uint8), ends - ends[0]
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+def byte_sums(raw: np.ndarray, alphabet: Alphabet, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each ``start`` to its ``stop``."""
+    up, down = _BYTE_POWERS.upto(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(alphabet.value[raw] * up[:-1], out=sums[1:])
+    return mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
+
+
+def hash_words(texts: pa.Array, alphabet: Alphabet) -> Words:
+    """Split texts into words and hash them; a null text has none."""
+    raw, ends = text_bytes(texts)
+    if not len(raw):
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]
-    ends = ends - ends[0]
     inside = alphabet.in_word[raw]
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -121,11 +135,7 @@ def hash_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     edge = ends[1:-1][(ends[1:-1] > 0) & (ends[1:-1] < len(raw))]  # words do not run on into the next text
     begins[edge], closes[edge - 1] = inside[edge], inside[edge - 1]
     start, stop = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    up, down = _BYTE_POWERS.upto(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(alphabet.value[raw] * up[:-1], out=sums[1:])
-    hashes = mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
-    return Words(hashes, np.searchsorted(start, ends))
+    return Words(byte_sums(raw, alphabet, start, stop), np.searchsorted(start, ends))
 
 
 def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -3,15 +3,18 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, strategies as st
 from pyarrow import fs
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyrow.llm.pack import pack_sequences, packing_report
 from skyrow.llm.token_files import read_frames, read_tokens, token_file_report, write_tokens
-from skyrow.llm.tokenize import TextEncoder, tokenizer_path
+from skyrow.llm import segments
+from skyrow.llm.tokenize import TextEncoder, encoder, tokenizer_path
 
 ODD = ["", " ", "  ", " a", "a ", "a  ", "a b", "a  b", "a   b", " \n \n b", "q \n  \n b   c", "it's 's  's\t\tx", "a  b   c",
        "über 12 3.4!! ...", "日本語 text", "\r\n\r\n x", "a <|endoftext|> b", "x" * 3000, "é " * 2000]
@@ -25,8 +28,19 @@ def plain():
 
 def test_encoder_matches_the_library(plain):
     encoder = TextEncoder(tokenizer_path())
+    texts = [*ODD, None, *(a + b for a in ODD[:15] for b in ODD[:15])]
     for _ in range(2):
-        assert [ids.tolist() for ids in encoder.encode(ODD)] == [plain(t) for t in ODD]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [plain(t) for t in texts]
+
+
+@given(st.lists(st.text(st.sampled_from("ab éA1'.\n\t\r　\xa0<|s"), max_size=12), max_size=4))
+def test_encoder_matches_the_library_on_any_text(plain, texts):
+    assert [ids.tolist() for ids in encoder(tokenizer_path()).encode(pa.array(texts, pa.string()))] == [plain(t) for t in texts]
+
+
+def test_segments_with_one_hash_stay_apart(monkeypatch, plain):
+    monkeypatch.setattr(segments, "byte_sums", lambda raw, alphabet, start, stop: (stop - start) % 2)
+    assert [ids.tolist() for ids in TextEncoder(tokenizer_path()).encode(pa.array(ODD))] == [plain(t) for t in ODD]
 
 
 @pytest.fixture(scope="module")
