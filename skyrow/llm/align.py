@@ -33,6 +33,8 @@ from skyrow.session import scratch_dir
 
 #: The mark that stands for a space in the pieces of the second tokenizer.
 MARK = "▁"
+#: Segments whose alignment a Python worker remembers, about twice this many at most; each takes some 500 bytes.
+MEMORY = 150_000
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -63,7 +65,7 @@ class PairAligner:
             piece = self._b.id_to_piece(i)
             one = _BYTE_PIECE.fullmatch(piece) if self._b.is_byte(i) else None
             self._b_bytes.append(bytes([int(one[1], 16)]) if one else piece.replace(MARK, " ").encode())
-        self.align = Remembered(self._align)
+        self.align = Remembered(self._align, MEMORY)
 
     def _align(self, kinds: list[bytes]) -> list[tuple[int, int, bytes, bytes] | None]:
         """Of each segment: its tokens by either tokenizer, linked id pairs (64 bits each) and groups; None if bytes are lost."""

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from skyrow.llm.segments import after_runs, gather, split_segments
 
-#: Distinct segments whose tokens a Python worker remembers, twice this many at most.
+#: Distinct segments whose ids a Python worker remembers, twice this many at most.
 MEMORY = 700_000
 
 
@@ -23,13 +23,16 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 
 class Remembered:
-    """What ``work`` makes of segments, for a list of them at a time; those not met for a while are forgotten."""
+    """What ``work`` makes of segments, for a list of them at a time.
 
-    def __init__(self, work: Callable[[list[bytes]], list]) -> None:
-        self._work, self._known, self._older = work, {}, {}
+    Segments not met for a while are forgotten, so that about ``memory`` to twice as many are kept.
+    """
+
+    def __init__(self, work: Callable[[list[bytes]], list], memory: int = MEMORY) -> None:
+        self._work, self._memory, self._known, self._older = work, memory, {}, {}
 
     def __call__(self, kinds: list[bytes]) -> list:
-        if len(self._known) > MEMORY:
+        if len(self._known) > self._memory:
             self._known, self._older = {}, self._known
         known, older, new = self._known, self._older, []
         for kind in kinds:
