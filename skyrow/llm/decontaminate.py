@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyrow.llm.rows import without
 from skyrow.llm.words import ALNUM_FOLDED, HashFilter, Words, chunks, hash_words, keyed, signed, sliding, small_batches
 
 #: Words of a passage that must agree, and words of the n-grams that are hashed.
@@ -63,7 +64,7 @@ def item_runs(items: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataF
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """One row per document: ``doc_id, n_words, n_hit, item_ids, hits``.
+    """One row per document: ``doc_id, row_key, n_words, n_hit, item_ids, hits``.
 
     ``n_hit`` counts the words inside any occurrence of an item's run of ``window``
     words (or of a whole shorter item), ``item_ids`` are those items in string order,
@@ -113,7 +114,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram:
             (seen["hit"] + F.greatest(F.lit(0), run["start"] + run["length"]
                                       - F.greatest(run["start"], seen["upto"]))).cast("long").alias("hit"),
             F.greatest(seen["upto"], run["start"] + run["length"]).alias("upto")))
-    return (per_doc.select("doc_id", "n_words", merged["hit"].alias("n_hit"), "item_ids", F.col("runs").alias("hits"), "copies")
+    return (per_doc.select("doc_id", "row_key", "n_words", merged["hit"].alias("n_hit"), "item_ids", F.col("runs").alias("hits"), "copies")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copy", "copies"))
 
 
@@ -128,6 +129,8 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark passage."""
-    hit = find_passages(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    """The documents, with all their columns, that hold no benchmark passage.
+
+    Rows are judged one by one, also if they share an id or have none; null and empty texts stay.
+    """
+    return without(docs, find_passages(docs, items).where("n_hit > 0").select("row_key").distinct().checkpoint())

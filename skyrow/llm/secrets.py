@@ -129,12 +129,11 @@ def evidence_bounds(docs: DataFrame) -> dict[int, int]:
     return bounds
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with ``secrets``: structs of ``start, rank, end, kind`` in order of place.
+def secret_spans(docs: DataFrame) -> Column:
+    """Where secrets lie in ``text`` of these documents: structs of ``start, rank, end, kind`` in order of place.
 
     Places count code points and ends are exclusive.  Kinds are ``assign``, ``access``,
-    ``hex`` and ``random``; spans of different kinds may overlap.  A null text has
-    none.  An existing column ``secrets`` is replaced; rows are judged one by one.
+    ``hex`` and ``random``; spans of different kinds may overlap.  A null text has none.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     bounds = evidence_bounds(docs)
@@ -149,20 +148,30 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
     spans = [tag(value, rank, kind) for rank, (kind, value) in enumerate(found.items())]
-    return docs.withColumn("secrets", F.array_sort(F.concat(*spans)))
+    return F.array_sort(F.concat(*spans))
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """The documents with their :func:`secret_spans` in ``secrets``, which replaces a column of that name."""
+    return docs.withColumn("secrets", secret_spans(docs))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every secret in ``text`` replaced by ``[secret]``; overlapping ones by one mask."""
+    """The documents with every secret in ``text`` replaced by ``[secret]``; overlapping ones by one mask.
+
+    Other columns are left as they are, and a null text stays null.
+    """
     def step(seen: Column, span: Column) -> Column:
         fresh = span["start"] >= seen["upto"]
         return F.struct(F.greatest(seen["upto"], span["end"]).alias("upto"), F.when(fresh, F.concat(
             seen["text"], F.substring(F.col("text"), seen["upto"] + 1, span["start"] - seen["upto"]), F.lit(MASK)))
             .otherwise(seen["text"]).alias("text"))
 
-    masked = _let(F.aggregate("secrets", F.struct(F.lit(0).alias("upto"), F.lit("").alias("text")), step), lambda m: F.concat(
-        m["text"], F.substring(F.col("text"), m["upto"] + 1, F.length("text"))))
-    return (find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets"))
+    def masked(spans: Column) -> Column:
+        return _let(F.aggregate(spans, F.struct(F.lit(0).alias("upto"), F.lit("").alias("text")), step), lambda m: F.concat(
+            m["text"], F.substring(F.col("text"), m["upto"] + 1, F.length("text"))))
+
+    return docs.withColumn("text", _let(secret_spans(docs), lambda spans: F.when(F.size(spans) > 0, masked(spans)).otherwise(F.col("text"))))
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrow.llm.components import connected_components
+from skyrow.llm.rows import once, without
 from skyrow.llm.words import SPACED_FOLDED, HashFilter, chunks, hash_words, keyed, mix, signed, small_batches
 from skyrow.session import checkpoint_root
 
@@ -135,7 +136,7 @@ def _boundary(sizes: dict[int, int], percent: int) -> int:
 
 
 def shingle_sets(rows: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id, n_shingles, set_id`` per row; equal sets have equal ids, and empty sets ids of their own."""
+    """``doc_id, row_key, n_shingles, set_id`` per row; equal sets have equal ids, and empty sets ids of their own."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,11 +146,11 @@ def shingle_sets(rows: DataFrame, shingle: int = SHINGLE) -> DataFrame:
                 ids = np.array([i for _, i in found], np.uint64).view(np.int64)
                 own = part.column("row_key").to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(size), pa.array(np.where(size == 0, own, ids))],
-                    names=["doc_id", "n_shingles", "set_id"])
+                    [part.column("doc_id"), part.column("row_key"), pa.array(size), pa.array(np.where(size == 0, own, ids))],
+                    names=["doc_id", "row_key", "n_shingles", "set_id"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_id long")
+    return rows.mapInArrow(measure, f"doc_id {kind}, row_key long, n_shingles long, set_id long")
 
 
 def _list_entries(rows: DataFrame, shingle: int, percent: int, boundary: int) -> DataFrame:
@@ -205,6 +206,13 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     one without words, has none and links with nothing.  Repeated rows are copies of
     each other, and other columns are ignored.
     """
+    grouped = grouped_rows(docs, shingle, percent)
+    least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(least, "root").select("doc_id", "n_shingles", "component_id")
+
+
+def grouped_rows(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``doc_id, row_key, n_shingles, root`` per row; the rows of a group share their ``root``."""
     checkpoint_root(docs.sparkSession)
     small_batches(docs)
     rows = keyed(docs)
@@ -235,10 +243,8 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
              .groupBy("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     links = connected_components(pairs.applyInArrow(lambda group: _compare(group.select(["set_id", "shingles"]), percent),
                                                     "a long, b long"))
-    grouped = (members.join(links.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .withColumn("root", F.coalesce("root", "set_id")))
-    least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "root").select("doc_id", "n_shingles", "component_id")
+    return (members.join(links.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .select("doc_id", "row_key", "n_shingles", F.coalesce("root", "set_id").alias("root")))
 
 
 def similarity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -247,7 +253,15 @@ def similarity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents, with all their columns, that have the least doc_id of their group."""
-    gone = (similar_groups(docs, shingle, percent).where("doc_id <> component_id")
-            .select(F.col("doc_id").alias("gone_id")).distinct())
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    """One document of each group, with all its columns: the one with the least doc_id.
+
+    A null id counts as greater than all others; rows that share the least id are told apart
+    by a hash of their text.  Of rows repeated as a whole one stays, also if they have no words.
+    Different rows without words are never copies of each other.
+    """
+    rows = grouped_rows(docs, shingle, percent).groupBy("root", "row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.groupBy("root").agg(F.min(order).alias("first"))
+    judged = rows.join(first, "root").withColumn("stays", F.col("row_key") == F.col("first.row_key")).select("row_key", "copies", "stays").checkpoint()
+    # copies in one row_key are equal in id and text; one row stands for them
+    return without(docs, judged.where("copies > 1 or not stays")).unionAll(once(docs, judged.where("copies > 1 and stays")))

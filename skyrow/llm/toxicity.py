@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrow.llm.words import ALNUM_FOLDED, Words, chunks, hash_words, mix, small_batches
+from skyrow.llm.words import ALNUM_FOLDED, Words, chunks, hash_words, keyed, mix, small_batches
 
 #: Words of a window, and words from one window to the next.
 WINDOW, STRIDE = 64, 48
@@ -98,6 +98,14 @@ def score_windows(slots: np.ndarray, w: Weights) -> np.ndarray:
     return np.concatenate(out)
 
 
+def worst_scores(texts: pa.Array, w: Weights) -> np.ndarray:
+    """The score of each text, 0 to 1: that of its worst window."""
+    slots, owner = read_windows(texts)
+    worst = np.full(len(texts), -np.inf)
+    np.maximum.at(worst, owner, score_windows(slots, w))
+    return _sigmoid(worst)
+
+
 def gradients(slots: np.ndarray, labels: np.ndarray, w: Weights) -> Weights:
     """Gradients of the mean log loss over some windows."""
     part, grads = slots.transpose(1, 0, 2), {name: np.zeros_like(value) for name, value in w.items()}
@@ -136,19 +144,18 @@ def gradients(slots: np.ndarray, labels: np.ndarray, w: Weights) -> Weights:
     return grads
 
 
-def train(texts: list[str], labels: list[int], seed: int = 1, rounds: int = 8) -> Weights:
-    """Fit the network to labelled texts.
+def train(slots: np.ndarray, owner: np.ndarray, labels: np.ndarray, seed: int = 1, rounds: int = 8) -> Weights:
+    """Fit the network to the windows of labelled texts; ``owner`` says in ascending order which text each is from.
 
     Only some windows of a toxic text are toxic.  So short texts teach first, and each
     further round learns from the window that scores worst in every text.
     """
     rng = np.random.default_rng(seed)
     w = new_weights(rng)
-    slots, owner = read_windows(pa.array(texts, pa.string()))
-    target, first = np.array(labels, np.float32), np.searchsorted(owner, np.arange(len(texts)))
-    short = np.bincount(owner, minlength=len(texts)) <= 2
+    target, first = labels.astype(np.float32), np.searchsorted(owner, np.arange(len(labels)))
+    short = np.bincount(owner, minlength=len(labels)) <= 2
     mean, square, step = {k: 0.0 for k in w}, {k: 0.0 for k in w}, 0
-    for number in range(rounds if len(texts) else 0):
+    for number in range(rounds if len(labels) else 0):
         if number < 3 and short.any():
             chosen = np.flatnonzero(short[owner])
         else:
@@ -171,15 +178,30 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Weights:
-    """Fit the network to up to ``sample`` toxic and as many other labelled documents, none held out."""
+    """Fit the network to up to ``sample`` toxic and as many other labelled documents, none held out.
+
+    Spark turns their texts into windows of slots; only those reach the driver.
+    """
     known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct())
     chosen = None
     for toxic in (1, 0):
         part = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
         chosen = part if chosen is None else chosen.unionByName(part)
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or "", r["toxic"]))
-    return train([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
+    some = keyed(docs).join(F.broadcast(chosen), "doc_id")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                slots, owner = read_windows(part.column("text"))
+                ends = np.searchsorted(owner, np.arange(part.num_rows + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row_key"), part.column("toxic"),
+                     pa.array([slots[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], names=["row_key", "toxic", "windows"])
+
+    rows = sorted(some.mapInArrow(read, "row_key long, toxic int, windows binary").collect())
+    windows = [np.frombuffer(r["windows"], np.int32).reshape(-1, WINDOW, 2) for r in rows]
+    owner = np.repeat(np.arange(len(rows)), [len(x) for x in windows])
+    return train(np.concatenate([np.zeros((0, WINDOW, 2), np.int32), *windows]), owner, np.array([r["toxic"] for r in rows]))
 
 
 def score_texts(docs: DataFrame, weights: Weights) -> DataFrame:
@@ -194,10 +216,8 @@ def score_texts(docs: DataFrame, weights: Weights) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                slots, owner = read_windows(part.column("text"))
-                worst = np.full(part.num_rows, -np.inf)
-                np.maximum.at(worst, owner, score_windows(slots, model.value))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(_sigmoid(worst))], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(worst_scores(part.column("text"), model.value))],
+                                                 names=["doc_id", "score"])
 
     return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
 
@@ -211,6 +231,13 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, weights: Weights) -> DataFrame:
-    """The documents, with all their columns, that score below the threshold."""
-    toxic = score_texts(docs, weights).where(F.col("score") >= THRESHOLD).select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("toxic_id")), "left_anti")
+    """The documents, with all their columns, that score below the threshold; each row is judged by its own text."""
+    model = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                yield part.filter(pa.array(worst_scores(part.column("text"), model.value) < THRESHOLD))
+
+    small_batches(docs)
+    return docs.mapInArrow(keep, docs.schema)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes hashed at a time; a single longer text is hashed in one piece.
@@ -56,7 +56,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self._up) < n:
-            size = max(n, CHUNK_BYTES + 1)
+            size = max(n, 2 * len(self._up))
             for name, base in (("_up", self._base), ("_down", self._inverse)):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
@@ -205,9 +205,12 @@ def keyed(docs: DataFrame) -> DataFrame:
 
     Rows repeated as a whole share a key; rows that only share a doc_id do not.
     """
-    return docs.select(
-        "doc_id", F.col("text").cast("string").alias("text"),
-        F.xxhash64(F.col("doc_id").cast("string"), F.col("text").cast("string")).alias("row_key"))
+    return docs.select("doc_id", F.col("text").cast("string").alias("text"), row_key().alias("row_key"))
+
+
+def row_key(table: str = "") -> Column:
+    """The ``row_key`` of a row, whose columns may need the prefix ``table``."""
+    return F.xxhash64(F.col(f"{table}doc_id").cast("string"), F.col(f"{table}text").cast("string"))
 
 
 def small_batches(docs: DataFrame) -> None:

@@ -59,7 +59,7 @@ def test_items_without_id_count(spark):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
-    assert [tuple(r)[:3] for r in find_passages(docs, items).collect()] == [(1, 2, 0)]
+    assert [(r.doc_id, r.n_words, r.n_hit) for r in find_passages(docs, items).collect()] == [(1, 2, 0)]
     assert find_passages(docs.limit(0), items).count() == 0
 
 

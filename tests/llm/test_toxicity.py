@@ -3,8 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-from skyrow.llm import toxicity
-from skyrow.llm.toxicity import gradients, new_weights, read_windows, score_texts, score_windows, toxicity_report
+from skyrow.llm.toxicity import (drop_toxic, gradients, new_weights, read_windows, score_texts, score_windows, toxicity_report,
+                                 train)
 
 
 def test_gradients_match_differences():
@@ -41,6 +41,17 @@ def test_odd_texts_get_a_score(spark):
     assert score_texts(docs.limit(0), new_weights(np.random.default_rng(0))).count() == 0
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    bad = [f"you are a grumph {w} {v}" for w in "abcdefgh" for v in "stuvwxyz"]  # a made-up insult
+    texts = [t for pair in zip(bad, [t.replace("grumph", "friend") for t in bad]) for t in pair]
+    weights = train(*read_windows(pa.array(texts)), np.array([1, 0] * len(bad)), rounds=40)
+    rows = [(1, bad[0], 5), (1, texts[1], 5), (None, bad[1], 5), (None, texts[3], 5), (2, texts[1], 5), (2, texts[1], 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic_id int")
+    left = drop_toxic(docs, weights)
+    assert left.columns == docs.columns
+    assert sorted((tuple(r) for r in left.collect()), key=str) == sorted((r for r in rows if "grumph" not in r[1]), key=str)
+
+
 def test_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = toxicity_report(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
