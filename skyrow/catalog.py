@@ -19,9 +19,11 @@ from skyrow import schema as S
 from skyrow.operators import clean as C, load
 from skyrow.operators.export import observations_as_text, read_clean_snapshot, write_clean_snapshot
 from skyrow.operators.load import max_stored_id, new_keys, stable, with_audit_columns
+from skyrow.operators import revisions as V
 from skyrow.operators.payloads import flatten_payloads as flatten
 from skyrow.plans import analytics as A
 from skyrow.plans import audits as U
+from skyrow.plans import locations as P
 from skyrow.plans import reports as R
 from skyrow.plans.jobs import clean_run, outcomes_frame, report_batch as run_reports
 from skyrow.session import scratch_dir
@@ -332,3 +334,21 @@ def load_audit_columns(
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one load of the clean batch would do to the stored table."""
     return load.load_counts(C.clean_batch(_raw(spark, data_dir)), _obs(spark, data_dir))
+
+
+# Reports by location, and fetched readings over time.
+
+def merge_location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.merge_location_variants(_obs(spark, data_dir))
+
+
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.backfill_requests(read_locations(spark, data_dir), _obs(spark, data_dir))
+
+
+def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.local_hour_profile(_obs(spark, data_dir), read_locations(spark, data_dir))
+
+
+def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.reading_history(_raw(spark, data_dir))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from skyrow import schema as S
 from skyrow.functions import integer_part, lenient_number, utc_time
-from skyrow.operators.payloads import decode, distinct_payloads, explode_readings, landed_bodies, spread
+from skyrow.operators.payloads import decode, distinct_payloads, explode_readings, landed_bodies, mark_exponent_texts, spread
 
 PAYLOAD_ORDER = ("payload_seq", "pos")
+FETCH_ORDER = ("batch_ts", "payload_seq", "pos")
 ARRIVAL_ORDER = ("ingest_date", "payload_seq", "pos")
 
 
@@ -59,6 +60,13 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
     return typed.filter(is_complete())
 
 
+def keep_newest(df: DataFrame, key: Sequence[str] = S.KEY, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+    """One row per key: the row that comes last in ``order``, pre-aggregated like :func:`keep_first`."""
+    values = [c for c in df.columns if c not in key and c not in order]
+    last = F.max(F.struct(*order, *values)).alias("_last")
+    return df.groupBy(*key).agg(last).select(*key, "_last.*").select(*df.columns)
+
+
 def keep_first(
     df: DataFrame,
     key: Sequence[str] = S.KEY,
@@ -92,7 +100,7 @@ def typed_readings(raw: DataFrame, keep: tuple[str, ...] = ("payload_seq",), dis
     safe wherever a later keep-first step collapses identical copies.
     """
     bodies = distinct_payloads(raw) if distinct else spread(landed_bodies(raw))
-    return rename_and_cast(explode_readings(decode(bodies), keep=keep))
+    return rename_and_cast(explode_readings(decode(mark_exponent_texts(bodies)), keep=keep))
 
 
 def clean_batch(
@@ -197,7 +205,7 @@ p AS (SELECT payload_seq, json_extract_string(b, '$._city') AS city, b,
 """
 
 # Typed readings at those positions, as one more CTE `n`.
-_READINGS_SQL = f"""{_POSITIONS_SQL},
+READINGS_SQL = f"""{_POSITIONS_SQL},
 n AS (SELECT payload_seq, CAST(pos AS INTEGER) AS pos, city,
              CAST(json_extract_string(b, '$.hourly.time[' || pos || ']') AS TIMESTAMPTZ) AS "timestamp",
              {_sql_number(_sql_cell('temperature_2m'))} AS temperature_c,
@@ -212,13 +220,13 @@ _TYPED = ('payload_seq, pos, city, "timestamp", temperature_c, humidity_pct, win
 _COMPLETE = "temperature_c IS NOT NULL AND wind_speed_kmh IS NOT NULL"
 _FIRST = 'QUALIFY row_number() OVER (PARTITION BY city, "timestamp" ORDER BY payload_seq, pos) = 1'
 
-RENAME_AND_CAST_SQL = f"{_READINGS_SQL} SELECT {_TYPED} FROM n"
+RENAME_AND_CAST_SQL = f"{READINGS_SQL} SELECT {_TYPED} FROM n"
 
-DROP_INCOMPLETE_SQL = f"{_READINGS_SQL} SELECT {_TYPED} FROM n WHERE {_COMPLETE}"
+DROP_INCOMPLETE_SQL = f"{READINGS_SQL} SELECT {_TYPED} FROM n WHERE {_COMPLETE}"
 
-DEDUP_KEEP_FIRST_SQL = f"{_READINGS_SQL} SELECT {_TYPED} FROM n WHERE {_COMPLETE} {_FIRST}"
+DEDUP_KEEP_FIRST_SQL = f"{READINGS_SQL} SELECT {_TYPED} FROM n WHERE {_COMPLETE} {_FIRST}"
 
-CLEAN_OBSERVATIONS_SQL = f"""{_READINGS_SQL}
+CLEAN_OBSERVATIONS_SQL = f"""{READINGS_SQL}
 SELECT city, "timestamp", temperature_c, humidity_pct, wind_speed_kmh, precipitation_mm, weather_code,
        temperature_c < -90 OR temperature_c > 60 AS anomaly_flag
 FROM n WHERE {_COMPLETE} {_FIRST}
@@ -232,7 +240,7 @@ CLEAN_BATCH_SUMMARY_SQL = f"""
 SELECT count(*) AS clean_rows, count(DISTINCT city) AS cities FROM ({CLEAN_OBSERVATIONS_SQL})
 """
 
-CLEANING_SUMMARY_SQL = f"""{_READINGS_SQL},
+CLEANING_SUMMARY_SQL = f"""{READINGS_SQL},
 r AS (SELECT city, count(*) AS raw_rows, count(*) FILTER (WHERE NOT ({_COMPLETE})) AS incomplete
       FROM n GROUP BY city),
 k AS (SELECT city, count(*) AS clean,

@@ -1,7 +1,7 @@
 """Insert-if-absent load of a clean batch into the stored observation table.
 
-The table is Parquet partitioned by ``obs_date`` and is only ever appended
-to; stored rows never change.  A batch row is new when no stored row has its
+The table is Parquet partitioned by ``obs_date``, and this load only appends
+to it; stored rows never change.  A batch row is new when no stored row has its
 exact (city, timestamp).  The stored side of that anti-join is read only for
 the days the batch touches, so a load scans a few partitions, not the table.
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from skyrow import schema as S
 from skyrow.operators.clean import CLEAN_OBSERVATIONS_SQL
 from skyrow.session import checkpoint_root, utc
+from skyrow.sources.days import append_rows
 from skyrow.sources.tables import ensure_table, read_table, table_exists
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -180,7 +181,7 @@ def insert_if_absent(
         inserted = rows.count()
         if inserted:
             reserve_ids(spark, table, rows.agg(F.max("id")).first()[0])
-            rows.write.mode("append").partitionBy("obs_date").parquet(table)
+            append_rows(rows, table, "obs_date")
         return LoadResult(batch_rows, inserted, rows)
     finally:
         batch.unpersist()

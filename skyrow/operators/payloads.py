@@ -21,6 +21,15 @@ QUOTED_NON_NUMBER = r'^"(NaN|[+-]?Infinity)"$'
 # other characters.  Quoting the numbers makes the decoder keep them as written, such as 3.50.
 NUMBER_AFTER_REST = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-(?![0-9]))*+)(-?[0-9][0-9.eE+-]*+)'
 
+# A text cell in the form in which the decoder writes small and large numbers, such as "5.0E-4".
+EXPONENT_TEXT = r'([\[,]\s*)"-?[0-9]\.[0-9]+E-?[0-9]+"(?=\s*[,\]])'
+
+
+def mark_exponent_texts(bodies: DataFrame) -> DataFrame:
+    """Blank out text cells that would read as numbers once decoded; only decimal texts count as numbers."""
+    body = F.col("body")
+    return bodies.withColumn("body", F.when(body.rlike(r'[0-9]E-?[0-9]+"'), F.regexp_replace(body, EXPONENT_TEXT, '$1"-"')).otherwise(body))
+
 
 def landed_bodies(raw: DataFrame) -> DataFrame:
     """Rows of the landing area that carry a body (failed fetches carry none)."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyrow import schema as S
 from skyrow.functions import city_slug, exact_mean, lenient_number, utc_time
 from skyrow.operators.clean import typed_readings
-from skyrow.operators.payloads import decode, distinct_payloads, equal_lengths, n_times
+from skyrow.operators.payloads import decode, distinct_payloads, equal_lengths, mark_exponent_texts, n_times
 
 def _time_points(body: str = "body"):
     parsed = F.from_json(F.col(body), S.BODY_TIMES, {"mode": "FAILFAST"})
@@ -123,7 +123,7 @@ def validate_payloads(raw: DataFrame) -> DataFrame:
     payload; the rows are already partitioned by payload_seq, so the sum needs
     no further shuffle.  A malformed body counts as one without hourly.
     """
-    d = decode(distinct_payloads(raw), mode="PERMISSIVE")
+    d = decode(mark_exponent_texts(distinct_payloads(raw)), mode="PERMISSIVE")
     h = F.col("hourly")
     fields = ("time",) + S.HOURLY_VARIABLES
     missing = sum((F.when(h[f].isNull(), 1).otherwise(0) for f in S.HOURLY_VARIABLES), F.lit(0))

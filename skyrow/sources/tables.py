@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyrow import schema as S
 from skyrow.session import use_utc
+from skyrow.sources.days import path_exists, read_days
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,29 +39,22 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored observation table at ``path``, one file or a day-partitioned folder."""
+    """The stored observation table at ``path``, one file or a day-partitioned folder, as last published."""
     use_utc(spark)
-    return spark.read.schema(S.OBSERVATIONS).parquet(path).select(*S.OBSERVATION_COLUMNS)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return read_days(spark, path, S.OBSERVATIONS, "obs_date")
 
 
 def ensure_table(spark: SparkSession, path: str) -> DataFrame:
     """Open the stored table, creating it empty with the declared schema when absent."""
     use_utc(spark)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         empty = spark.createDataFrame([], S.OBSERVATIONS)
         empty.write.mode("errorifexists").partitionBy("obs_date").parquet(path)
     return read_table(spark, path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
+    return path_exists(spark, path)
 
 
 __all__ = [

@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyrow.functions import exact_mean, lenient_number, utc_time
+from skyrow.operators.clean import typed_readings
+from tests.helpers import landed
 from skyrow.operators.clean import keep_first
 
 TENTHS = st.integers(min_value=-9999, max_value=9999).map(lambda i: i / 10)
@@ -78,3 +80,11 @@ def test_small_and_large_json_numbers_survive_decoding(spark):
     body = '{"v": [0.0005, -0.0001, 12345678.5, 1.25e1, "1e1", "12\\n", "7.5"]}'
     df = spark.createDataFrame([(body,)], "b string").select(F.explode(F.from_json("b", "v array<string>")["v"]).alias("c"))
     assert [r[0] for r in df.select(lenient_number(F.col("c"))).collect()] == [0.0005, -0.0001, 12345678.5, 12.5, None, None, 7.5]
+
+
+def test_texts_in_exponent_form_are_no_numbers(spark):
+    # made-up cells: the number 0.0005 counts, the text that looks like Spark's form of it does not
+    text = ('{"_city": "5.0E-4", "hourly": {"time": ["2024-01-01T00:00", "2024-01-01T01:00", "2024-01-01T02:00"], '
+            '"temperature_2m": [0.0005, "5.0E-4", "1.0E7"], "wind_speed_10m": ["5.0E-4" , 0.0001, "12.5"]}}')
+    rows = typed_readings(landed(spark, [{}], raw_text=[text])).orderBy("pos").collect()
+    assert [(r.city, r.temperature_c, r.wind_speed_kmh) for r in rows] == [("5.0E-4", 0.0005, None), ("5.0E-4", None, 0.0001), ("5.0E-4", None, 12.5)]
