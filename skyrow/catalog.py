@@ -25,6 +25,7 @@ from skyrow.plans import analytics as A
 from skyrow.plans import audits as U
 from skyrow.plans import locations as P
 from skyrow.plans import reports as R
+from skyrow.plans import spans as N
 from skyrow.plans.jobs import clean_run, outcomes_frame, report_batch as run_reports
 from skyrow.session import scratch_dir
 from skyrow.sources.archive import latest_landing_day, latest_per_city, read_archive, write_archive
@@ -352,3 +353,14 @@ def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.reading_history(_raw(spark, data_dir))
+
+
+def fallback_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.fallback_conditions(_raw(spark, data_dir))
+
+
+def reporting_cities_by_span(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """Cities that reported in the week, month and year up to each day, from daily summaries stored for it."""
+    summaries = summaries or scratch_dir(spark, "day-summaries")
+    N.summarise_days(_obs(spark, data_dir), summaries)
+    return N.reporting_cities(spark, summaries, (7, 30, 365))

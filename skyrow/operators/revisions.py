@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -98,7 +99,39 @@ def readings_as_of(history: DataFrame, moments: DataFrame) -> DataFrame:
     return m.join(h, [*same, known], "left").select("m.*", *[f"h.{c}" for c in S.MEASURES], "h.valid_from")
 
 
-# The same history, stated in DuckDB over a view named raw_payloads.
+#: Days to look back for the last known reading, from and to, in turn; the last turn reaches all earlier days.
+LOOK_BACK = ((0, 1), (2, 30), (31, None))
+
+
+def fallback_conditions(raw: DataFrame) -> DataFrame:
+    """For every failed fetch, the latest plausible reading of its city known at that moment; nulls if there was none.
+
+    Known are readings of earlier fetches that had landed by that day, up to the moment itself.
+    Fetches and readings meet by city and day, the nearest days first, so a city's readings
+    never gather in one task and most fetches are answered by one or two days.
+    """
+    failed = raw.where("body is null").select("payload_seq", "city", F.col("batch_ts").alias("failed_at")).distinct()
+    fetched = drop_incomplete(typed_readings(raw, keep=("payload_seq", "batch_ts", "ingest_date"), distinct=False))
+    usable = fetched.where(F.col("temperature_c").between(S.MIN_VALID_TEMP, S.MAX_VALID_TEMP)).join(failed.select("city").distinct(), "city", "left_semi")
+    readings = stable(usable.select("city", F.to_date("timestamp").alias("day"), "ingest_date", F.struct(
+        F.col("timestamp").alias("observed_at"), F.col("batch_ts").alias("fetched_at"), "payload_seq", "pos", "temperature_c", "wind_speed_kmh").alias("r")))
+    first_days = readings.groupBy("city").agg(F.min("day").alias("first_day"))
+    moment_day = F.to_date("failed_at")
+    open_fetches = stable(failed.join(first_days, "city").where(moment_day >= F.col("first_day")))
+    answers = []
+    for near, far in LOOK_BACK:
+        latest = F.date_sub(moment_day, near)
+        earliest = F.col("first_day") if far is None else F.greatest("first_day", F.date_sub(moment_day, far))
+        asked = open_fetches.where(latest >= earliest).withColumn("day", F.explode(F.sequence(earliest, latest)))
+        known = (F.col("r.fetched_at") < F.col("failed_at")) & (F.col("ingest_date") <= moment_day) & (F.col("r.observed_at") <= F.col("failed_at"))
+        found = stable(asked.join(readings, ["city", "day"]).where(known).groupBy(F.col("payload_seq").alias("payload_seq")).agg(F.max("r").alias("r")))
+        answers.append(found)
+        open_fetches = open_fetches.join(found, "payload_seq", "left_anti")
+    return failed.join(reduce(DataFrame.unionAll, answers), "payload_seq", "left").select(
+        "payload_seq", "city", "failed_at", "r.observed_at", "r.fetched_at", "r.temperature_c", "r.wind_speed_kmh")
+
+
+# DuckDB statements of the history and the lookup, over a view named raw_payloads.
 _FETCHED_SQL = f"""{READINGS_SQL},
 fetched AS (SELECT n.*, b.batch_ts FROM n JOIN (SELECT DISTINCT payload_seq, batch_ts FROM raw_payloads) b USING (payload_seq)
       WHERE temperature_c IS NOT NULL AND wind_speed_kmh IS NOT NULL)
@@ -119,3 +152,13 @@ SELECT city, "timestamp", valid_from, lead(valid_from) OVER (PARTITION BY city,
        temperature_c, humidity_pct, wind_speed_kmh, precipitation_mm, weather_code, fetches
 FROM g
 """
+
+FALLBACK_CONDITIONS_SQL = f"""{_FETCHED_SQL},
+i AS (SELECT DISTINCT payload_seq, ingest_date FROM raw_payloads),
+k AS (SELECT fetched.*, ingest_date FROM fetched JOIN i USING (payload_seq) WHERE temperature_c BETWEEN -90 AND 60),
+b AS (SELECT DISTINCT payload_seq, city, batch_ts AS failed_at FROM raw_payloads WHERE body IS NULL)
+SELECT b.payload_seq, b.city, failed_at, k."timestamp" AS observed_at, k.batch_ts AS fetched_at, temperature_c, wind_speed_kmh
+FROM b LEFT JOIN k ON k.city = b.city AND k.batch_ts < failed_at AND k."timestamp" <= failed_at
+     AND ingest_date <= CAST(timezone('UTC', failed_at) AS DATE)
+QUALIFY row_number() OVER (PARTITION BY b.payload_seq ORDER BY k."timestamp" DESC NULLS LAST, k.batch_ts DESC, k.payload_seq DESC, pos DESC) = 1
+"""

@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyrow import schema as S
 from skyrow.functions import mean_from_micro, micro_units, round2
-from skyrow.operators.clean import ARRIVAL_ORDER, clean_batch
+from skyrow.operators.clean import ARRIVAL_ORDER, FETCH_ORDER, clean_batch, keep_newest
+from skyrow.operators.load import batch_days, stable
+from skyrow.operators.revisions import fetched_readings
 from skyrow.plans.reports import leaders_per_day
 from skyrow.session import use_utc
 from skyrow.streaming.ingest import landed_stream
@@ -155,3 +157,39 @@ def anomaly_counts(state: DataFrame) -> DataFrame:
     """Final counts from the anomaly monitor's state table."""
     return state.groupBy("city", "date").agg(
         F.count(F.lit(1)).alias("clean_rows"), F.count_if("anomaly_flag").alias("anomalies"))
+
+
+# Newest readings a feed has written; declared, since the state may hold no file yet.
+FEED = ("city string, timestamp timestamp, temperature_c double, humidity_pct double, wind_speed_kmh double, precipitation_mm double, "
+        "weather_code int, batch_ts timestamp, payload_seq bigint, pos int, date date, epoch bigint")
+
+
+def stream_latest_readings(spark: SparkSession, landing_dir: str, feed_dir: str, checkpoint_dir: str,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Feed of the newest fetched reading of every city and hour.
+
+    Each micro-batch appends only rows that are new or replace an older fetch, to one folder
+    for each day and micro-batch, and reads only what the feed holds for the days it touches.
+    A payload that lands late never replaces a newer fetch.  :func:`current_readings` reads
+    the newest row of each key, so rows written twice by a replayed micro-batch do no harm.
+    """
+    raw = landed_stream(spark, landing_dir, max_files_per_trigger)
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        newest = stable(keep_newest(fetched_readings(batch)).withColumn("date", F.to_date("timestamp")))
+        if table_exists(session, feed_dir):
+            known = session.read.schema(FEED).parquet(feed_dir).where(F.col("date").isin(batch_days(newest)))
+            order = F.struct(*FETCH_ORDER)
+            best = known.groupBy(*S.KEY).agg(F.max(order).alias("_known"))
+            same = [newest[k].eqNullSafe(best[k]) for k in S.KEY]
+            newest = newest.join(best, same, "left").where(F.col("_known").isNull() | (order > F.col("_known"))).select(newest["*"])
+        newest.withColumn("epoch", F.lit(epoch_id)).write.mode("append").partitionBy("date", "epoch").parquet(feed_dir)
+
+    return _start(raw, "append", each, checkpoint_dir)
+
+
+def current_readings(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The newest reading of every city and hour that a feed holds, with its fetch time."""
+    rows = spark.read.schema(FEED).parquet(feed_dir).drop("date", "epoch")
+    return keep_newest(rows).select(*S.KEY, *S.MEASURES, F.col("batch_ts").alias("fetched_at"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, functions as F
 from skyrow import schema as S
 from skyrow.operators import revisions
 from skyrow.operators.load import insert_if_absent
-from skyrow.operators.revisions import READING_HISTORY_SQL, newest_readings, reading_history, readings_as_of, upsert_latest
+from skyrow.operators.revisions import (FALLBACK_CONDITIONS_SQL, READING_HISTORY_SQL, fallback_conditions, newest_readings, reading_history,
+                                        readings_as_of, upsert_latest)
 from skyrow.sources.days import read_days, replace_days
 from skyrow.sources.tables import read_observations, read_raw_payloads, read_table
 from tests import brute
@@ -122,3 +123,17 @@ def test_days_replaced_twice_and_to_nothing(spark, workdir):
     assert read() == [(11, 1), (20, 2)]
     plan = read_days(spark, table, rows((0, 1)).schema, "day").where("day = date'2024-01-02'")
     assert plan.inputFiles() and plan.collect() == [(20, dt.date(2024, 1, 2))]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_last_known_conditions_match_duckdb(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert spark_rows(fallback_conditions(read_raw_payloads(spark, path))) == duck_rows(path, FALLBACK_CONDITIONS_SQL)
+
+
+def test_last_known_conditions_reach_over_long_gaps(spark):
+    raw = fetched(spark, (0, body("A", [1.0, 2.0])), (20, body("A", [99.0, None])))
+    when = ["2024-01-31 00:30", "2024-02-01 01:00", "2024-06-01 00:00", "2024-06-01 00:00"]
+    lost = [(50 + i, c, dt.datetime.fromisoformat(t), 3, "made-up error", None, dt.date.fromisoformat(t[:10])) for i, (c, t) in enumerate(zip("AAAB", when))]
+    got = sorted((r.payload_seq, r.temperature_c) for r in fallback_conditions(raw.unionByName(spark.createDataFrame(lost, S.RAW_PAYLOADS))).collect())
+    assert got == [(50, None), (51, 2.0), (52, 2.0), (53, None)]

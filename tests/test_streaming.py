@@ -2,12 +2,15 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skyrow.operators.revisions import newest_readings
 from skyrow.plans import reports as R
 from skyrow.sources.tables import read_observations, read_raw_payloads, read_table
 from skyrow.streaming import ingest, monitors
 from tests import brute
+from tests.helpers import spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +111,20 @@ def test_stream_landing_monitors(spark, small, workdir):
     got = {(r["city"], r["date"]): (r["clean_rows"], r["anomalies"])
            for r in monitors.anomaly_counts(spark.read.parquet(state)).collect()}
     assert got == {k: (v, flags[k]) for k, v in counts.items()}
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_latest_readings_do_not_depend_on_arrival(spark, data_root, workdir, newest_first):
+    raw = read_raw_payloads(spark, f"{data_root}/sf0.001")
+    rows = raw.withColumn("part", F.ntile(3).over(Window.orderBy(F.desc("payload_seq") if newest_first else F.asc("payload_seq"))))
+    sizes = []
+    for part in (1, 2, 3, None):
+        if part:
+            rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{workdir}/landing")
+        monitors.stream_latest_readings(spark, f"{workdir}/landing", f"{workdir}/feed", f"{workdir}/checkpoint").awaitTermination()
+        sizes.append(spark.read.parquet(f"{workdir}/feed").count())
+    want = newest_readings(raw).withColumnRenamed("batch_ts", "fetched_at")
+    assert spark_rows(monitors.current_readings(spark, f"{workdir}/feed")) == spark_rows(want)
+    assert sizes[2] == sizes[3] and sizes[0] < sizes[2]  # a restart without new files writes nothing
+    if newest_first:
+        assert sizes[2] < 1.5 * want.count()  # older fetches that land late are not written
