@@ -43,6 +43,16 @@ side story words links before links after links main
 0 1 5 1.0 60 0.0 70 0.0 1
 0 1 30 0.1 5 0.0 12 1.0 1
 0 1 400 0.0 3 0.0 12 0.1 1
+0 1 4 0.0 2 1.0 6 0.0 1
+0 1 3 0.0 2 1.0 2 0.0 1
+0 1 6 0.0 4 0.0 3 1.0 1
+0 1 3 1.0 6 0.0 5 0.0 1
+0 1 5 0.0 3 1.0 4 0.0 1
+0 1 2 0.0 3 1.0 3 1.0 1
+0 1 4 1.0 3 1.0 2 0.0 1
+0 1 12 0.9 5 1.0 9 0.2 1
+0 1 1 1.0 2 1.0 1 1.0 1
+0 1 9 0.0 0 0.0 2 1.0 1
 0 0 80 0.0 7 0.0 90 0.0 1
 0 0 150 0.1 80 0.0 60 0.0 1
 0 0 25 0.0 90 0.0 70 0.0 1
@@ -52,6 +62,11 @@ side story words links before links after links main
 0 0 20 0.0 60 0.0 2 1.0 1
 0 0 7 0.0 2 1.0 85 0.0 1
 0 0 4 0.0 75 0.0 66 0.0 1
+0 0 4 0.0 2 1.0 12 0.0 1
+0 0 3 0.0 1 1.0 9 0.0 1
+0 0 12 0.0 4 0.0 14 0.0 1
+0 0 9 0.0 5 1.0 60 0.0 1
+0 0 10 0.0 12 0.0 3 1.0 1
 0 0 60 0.0 1 1.0 4 0.5 1
 0 0 3 1.0 2 1.0 4 1.0 0
 0 0 12 0.9 3 1.0 5 1.0 0
@@ -65,7 +80,7 @@ side story words links before links after links main
 
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
-_HIDDEN = frozenset("head title script style template noscript iframe object svg math select button textarea canvas".split())
+_HIDDEN = frozenset("head title script style template noscript iframe object svg annotation annotation-xml select button textarea canvas".split())
 _SIDE = frozenset("nav footer aside form menu dialog".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SIDE_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|replies|sidebar|side|menu|nav\w*|footer|masthead|

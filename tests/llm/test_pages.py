@@ -45,6 +45,30 @@ def test_article_in_a_wrapper_named_after_its_surroundings():
     assert main_text(f"<body><div><p>{LONG}</p></div>{beside.split('</div>')[1]}</div>") == LONG.strip()
 
 
+def test_short_articles_are_whole():
+    """Pages of templates that the labelled blocks were not taken from."""
+    menus = ("<ul class=menu><li><a href=/>Home page</a></ul>", "<nav><a href=/>All</a> <a href=/x>News today</a></nav>",
+             "<div id=top><a href=/>Home</a></div><div><a href=/y>Contact us</a></div>", "")
+    stories = (["A short headline", "Only a few words.", "And some more."], ["One", "Two"], ["Title of this", "<a href=/s>The whole report</a>", "Short end."],
+               ["Head", "<a href=/s>Source</a>", "<a href=/t>Second source</a>", "Tiny.", "x"], [f"Head {LONG}", "Yes.", LONG, "No."])
+    for menu in menus:
+        for story in stories:
+            for wrap in ("<article><h1>{}</article>", "<main><section><h1>{}</section></main>", "<div><article><header><h1>{}</article></div>"):
+                page = f"<body>{menu}{wrap.format('</h1><p>'.join(story[:2]) + ''.join(f'<p>{t}' for t in story[2:]))}<footer><a href=/i>Imprint</a></footer>"
+                want = [" ".join(re.sub("<[^>]*>", "", t).split()) for t in story]
+                assert main_text(page).splitlines()[-len(want):] == want, page
+
+
+def test_headline_without_article_element():
+    page = "<body><div><a href=/>Home</a></div><div><a href=/n>News today</a></div><h1>A short headline</h1><p>Twelve words follow here, which is not much for a whole story.</p>"
+    assert main_text(page) == "A short headline\nTwelve words follow here, which is not much for a whole story."
+
+
+def test_formulas_are_text():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding=tex>x=2</annotation></math>"
+    assert main_text(f"<article><p>So {formula} holds.</p></article>") == "So x=2 holds."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (1, "u", "", 2), (2, "v", "<article><p>cut off <b", 3), (None, "w", "<nav>x</nav>", 4)],
                                   "page_id long, url string, html string, text int")
