@@ -48,7 +48,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     kind = rows.schema["doc_id"].dataType.simpleString()
     spark, table = docs.sparkSession, scratch_dir(docs.sparkSession, "encoded")
     (rows.mapInArrow(encode, f"doc_id {kind}, part int, place long, doc_tokens long, ids binary")
-     .write.option("compression", "zstd").parquet(table))
+     .write.option("compression", "lz4_raw").parquet(table))
     encoded = spark.read.parquet(table)
     # one row per partition, so that the running sum and the broadcast stay small
     before = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total")).select(
