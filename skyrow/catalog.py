@@ -24,14 +24,16 @@ from skyrow.operators.payloads import flatten_payloads as flatten
 from skyrow.plans import analytics as A
 from skyrow.plans import audits as U
 from skyrow.plans import locations as P
+from skyrow.plans import outliers as O
 from skyrow.plans import reports as R
 from skyrow.plans import spans as N
 from skyrow.plans.jobs import clean_run, outcomes_frame, report_batch as run_reports
 from skyrow.session import scratch_dir
 from skyrow.sources.archive import latest_landing_day, latest_per_city, read_archive, write_archive
-from skyrow.sources.fetch import union_landings
+from skyrow.sources.fetch import extract_all, fetch_payloads, union_landings
 from skyrow.sources.tables import (
     ensure_table as open_table,
+    read_endpoint_answers,
     read_locations,
     read_observations,
     read_raw_payloads,
@@ -300,6 +302,34 @@ def union_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_landings(_raw(spark, data_dir), read_relay_payloads(spark, data_dir))
 
 
+def reconcile_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.reconcile_collectors(_raw(spark, data_dir), read_relay_payloads(spark, data_dir))
+
+
+# Fetch runs, repeated from the recorded answers of the endpoint.
+
+#: Number of the repeated run, which its ``payload_seq`` values begin with.
+REPLAYED_RUN = 9
+
+
+def fetch_with_retry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The outcome of one request per location, with up to three tries each, as landed."""
+    landed = out_dir or scratch_dir(spark, "fetched")
+    requests = U.request_table(read_locations(spark, data_dir))
+    fetch_payloads(requests, default_load_time(_raw(spark, data_dir)), REPLAYED_RUN,
+                   answers=read_endpoint_answers(spark, data_dir)).write.parquet(landed)
+    return spark.read.schema(S.RAW_PAYLOADS).parquet(landed)
+
+
+def extract_all_locations(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Fetch all locations, land every outcome and archive the successes, which are returned."""
+    return extract_all(spark, read_locations(spark, data_dir), landing_dir or scratch_dir(spark, "landing"),
+                       archive_dir or scratch_dir(spark, "archive"), default_load_time(_raw(spark, data_dir)), REPLAYED_RUN,
+                       answers=read_endpoint_answers(spark, data_dir))
+
+
 # Raw archive.
 
 def raw_archive_write(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
@@ -351,6 +381,10 @@ def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.local_hour_profile(_obs(spark, data_dir), read_locations(spark, data_dir))
 
 
+def wind_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.wind_anomalies(_obs(spark, data_dir))
+
+
 def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.reading_history(_raw(spark, data_dir))
 

@@ -72,6 +72,17 @@ RELAY_PAYLOADS = T.StructType([
     T.StructField("ingest_date", T.DateType()),
 ])
 
+# Recorded answers of the forecast endpoint, by coordinates and number of the request.
+ENDPOINT_ANSWERS = T.StructType([
+    T.StructField("answer_id", T.LongType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
 # What from_json needs of a body: the city tag and every hourly array as text,
 # so one bad cell cannot null a whole array.
 BODY = T.StructType([

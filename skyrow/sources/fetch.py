@@ -4,7 +4,8 @@ Requests are spread over executors with ``mapInPandas``; the partition count
 caps how many requests run at once.  A failed request is retried after
 ``backoff ** attempt`` seconds (2 s, then 4 s); after the last attempt the
 location is reported with its error instead of a body.  The transport and the
-sleep function are arguments, so tests and replays need no network.
+sleep function are arguments, so tests need no network.  A run can also be
+repeated from the endpoint's recorded answers, which Spark brings to the requests.
 
 A fetch has side effects, so its result should be written once (see
 :func:`skyrow.sources.archive.write_archive`) and read back, never recomputed
@@ -70,6 +71,40 @@ def fetch_one(row, transport: Transport, url: str, attempts: int, backoff: float
     return attempts, error, None
 
 
+def with_answers(requests: DataFrame, answers: DataFrame, attempts: int = S.FETCH_ATTEMPTS) -> DataFrame:
+    """The requests with the recorded answers to their first ``attempts`` tries, in turn.
+
+    They meet by coordinates.  ``failures`` holds the error that a try ended with or null,
+    ``bodies`` the text that came back; a try without a record counts as failed.
+    """
+    status = F.col("status")
+    side = F.when(status < 500, " Client Error: ").otherwise(" Server Error: ")
+    failure = F.when(status.isNull(), F.coalesce("reason", F.lit("no response"))).when(
+        status >= 400, F.concat(status.cast("string"), side, F.coalesce("reason", F.lit(""))))
+    answer = F.struct(failure.alias("failure"), F.col("body").alias("body"))
+    nth = [F.max(F.when(F.col("attempt") == k, answer)).alias(f"_{k}") for k in range(1, attempts + 1)]
+    place = ["latitude", "longitude"]
+    recorded = answers.where(F.col("attempt").between(1, attempts)).groupBy(*place).agg(*nth)
+    each = [F.col(f"_{k}") for k in range(1, attempts + 1)]
+    return requests.join(recorded, place, "left").select(
+        *requests.columns,
+        F.array(*[F.when(t.isNull(), "no recorded answer").otherwise(t["failure"]) for t in each]).alias("failures"),
+        F.array(*[t["body"] for t in each]).alias("bodies"))
+
+
+def answer_in_turn(row: dict) -> Transport:
+    """A transport that gives the recorded answers of one request, see :func:`with_answers`."""
+    tries = iter(zip(row["failures"], row["bodies"]))
+
+    def transport(url: str, params: dict, timeout_s: float) -> str:
+        failure, body = next(tries)
+        if failure is not None:
+            raise OSError(failure)
+        return body or ""
+
+    return transport
+
+
 def fetch_payloads(
     requests: DataFrame,
     batch_ts: dt.datetime,
@@ -81,19 +116,24 @@ def fetch_payloads(
     timeout_s: float = S.FETCH_TIMEOUT_S,
     sleep: Callable[[float], None] = time.sleep,
     partitions: int = 16,
+    answers: DataFrame | None = None,
 ) -> DataFrame:
     """One landing row per request: payload_seq = run_seq * 10^9 + location_id.
 
-    ``requests`` is the request table (:func:`skyrow.plans.audits.request_table`).
+    ``requests`` is the request table (:func:`skyrow.plans.audits.request_table`).  With
+    recorded ``answers`` nothing is sent and no time is spent waiting between tries.
     """
     batch_ts = utc(batch_ts)
     ingest = batch_ts.date()
+    replayed = answers is not None
+    asked = with_answers(requests, answers, attempts) if replayed else requests.repartition(partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for row in pdf.to_dict("records"):
-                n, error, body = fetch_one(row, transport, url, attempts, backoff, timeout_s, sleep)
+                send, wait = (answer_in_turn(row), lambda seconds: None) if replayed else (transport, sleep)
+                n, error, body = fetch_one(row, send, url, attempts, backoff, timeout_s, wait)
                 out.append({
                     "payload_seq": run_seq * 1_000_000_000 + int(row["location_id"]),
                     "city": row["name"], "batch_ts": pd.Timestamp(batch_ts),
@@ -101,7 +141,7 @@ def fetch_payloads(
                 })
             yield pd.DataFrame(out, columns=[f.split()[0] for f in FETCH_SCHEMA.split(", ")])
 
-    return requests.repartition(partitions).mapInPandas(run, FETCH_SCHEMA)
+    return asked.mapInPandas(run, FETCH_SCHEMA)
 
 
 def union_landings(*frames: DataFrame) -> DataFrame:

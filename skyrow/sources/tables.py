@@ -33,6 +33,10 @@ def read_relay_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(S.RELAY_PAYLOADS).parquet(table_path(data_dir, "relay_payloads"))
 
 
+def read_endpoint_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(S.ENDPOINT_ANSWERS).parquet(table_path(data_dir, "endpoint_answers"))
+
+
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, table_path(data_dir, "observations"))
@@ -59,6 +63,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "ensure_table",
+    "read_endpoint_answers",
     "read_locations",
     "read_observations",
     "read_raw_payloads",

@@ -2,12 +2,15 @@ import datetime as dt
 import json
 import os
 
-from skyrow import schema as S
+import pytest
+
+from skyrow import catalog, schema as S
 from skyrow.operators.clean import clean_batch
 from skyrow.operators.export import read_clean_snapshot, write_clean_snapshot
 from skyrow.plans import audits as U
 from skyrow.sources.archive import read_archive, replay_archive_day, write_archive
 from skyrow.sources.fetch import fetch_payloads
+from skyrow.sources.tables import read_endpoint_answers, read_locations
 from tests.helpers import landed, ts
 
 BODY = {"_city": "ignored", "hourly": {"time": ["2024-01-01T00:00"], "temperature_2m": [1.0],
@@ -83,6 +86,30 @@ def test_fetch_retries_with_backoff_and_skips_failures(spark):
     assert got["Gamma"]["payload_seq"] == 5_000_000_003
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_recorded_answers_replay_a_fetch(spark, data_root, folder, workdir):
+    path = f"{data_root}/{folder}"
+    recorded = {(r.latitude, r.longitude, r.attempt): r for r in read_endpoint_answers(spark, path).collect()}
+    want = {}
+    for place in read_locations(spark, path).collect():
+        for attempt in (1, 2, 3):
+            answer = recorded.get((place.latitude, place.longitude, attempt))
+            try:
+                body = json.loads(answer.body) if answer and answer.status == 200 else None
+            except ValueError:  # cut off on the way
+                body = None
+            if body is not None:
+                break
+        want[place.location_id] = (place.name, attempt, None if body is None else str(dict(body, _city=place.name)))
+    got = catalog.fetch_with_retry(spark, path).collect()
+    assert {r.payload_seq % 10**9: (r.city, r.attempts, None if r.body is None else str(json.loads(r.body))) for r in got} == want
+    assert all((r.error is None) == (r.body is not None) for r in got)
+    fetched = catalog.extract_all_locations(spark, path, archive_dir=f"{workdir}/archive")
+    successes = sorted(k for k, v in want.items() if v[2])
+    assert sorted(r.payload_seq % 10**9 for r in fetched.collect()) == successes
+    assert read_archive(spark, f"{workdir}/archive").count() == len(successes)
+
+
 def test_location_validation(spark):
     rows = [(1, "Oslo", 10.0, 10.0), (2, "Oslo", 10.0, 10.0), (3, " oslo ", 10.0, 10.0),
             (4, "Far", 123.0, 10.0), (5, "Solo", 0.0, 0.0)]
