@@ -152,24 +152,18 @@ def payload_total(raw: DataFrame) -> int:
     return landed_bodies(raw).select("payload_seq").distinct().count()
 
 
-def cleaning_summary(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
-    """Per city: raw readings, incomplete, duplicate, clean and anomalous counts."""
-    clean = clean_batch(raw) if clean is None else clean
-    per_city = payload_counts(raw).groupBy("city").agg(
-        F.sum("readings").alias("raw_rows"), F.sum("incomplete").alias("incomplete"))
-    kept = clean.groupBy("city").agg(
-        F.count(F.lit(1)).alias("clean"),
-        F.count_if(F.col("anomaly_flag")).alias("anomalous"))
-    same = per_city["city"].eqNullSafe(kept["city"])  # a body may lack its city
-    joined = per_city.filter(F.col("raw_rows") > 0).join(kept, same, "left").drop(kept["city"]).fillna(0, ["clean", "anomalous"])
-    return joined.select(
-        "city",
-        "raw_rows",
-        "incomplete",
-        (F.col("raw_rows") - F.col("incomplete") - F.col("clean")).alias("duplicate"),
-        F.col("clean").cast("long").alias("clean"),
-        F.col("anomalous").cast("long").alias("anomalous"),
-    )
+def cleaning_summary(raw: DataFrame, lo: float = S.MIN_VALID_TEMP, hi: float = S.MAX_VALID_TEMP) -> DataFrame:
+    """Per city: raw readings, incomplete, duplicate, clean and anomalous counts.
+
+    Readings are decoded once and counted per city and hour beside the first complete one.
+    """
+    first = F.min(F.when(is_complete(), F.struct(*PAYLOAD_ORDER, "temperature_c")))
+    per_hour = typed_readings(raw).groupBy(*S.KEY).agg(
+        F.count("*").alias("readings"), F.count_if(~is_complete()).alias("bad"), first.alias("first"))
+    return per_hour.groupBy("city").agg(
+        F.sum("readings").alias("raw_rows"), F.sum("bad").alias("incomplete"),
+        (F.sum("readings") - F.sum("bad") - F.count("first")).alias("duplicate"), F.count("first").alias("clean"),
+        F.count_if(~F.col("first.temperature_c").between(lo, hi)).alias("anomalous"))
 
 
 def clean_batch_summary(clean: DataFrame) -> DataFrame:

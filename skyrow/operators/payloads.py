@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyrow import schema as S
+from skyrow.session import checkpoint_root
 
 # Jackson writes bare non-numeric numbers back as quoted text when a JSON
 # number is decoded into a string; this undoes that for NaN and Infinity.
@@ -36,9 +37,24 @@ def landed_bodies(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("body").isNotNull())
 
 
+#: Up to so many repeated payloads are made known to every task (a few MB); beyond that all bodies are shuffled.
+MAX_KNOWN_REPEATS = 500_000
+
+
 def distinct_payloads(raw: DataFrame) -> DataFrame:
-    """One row per payload_seq with a body; repeated deliveries are identical copies."""
-    return landed_bodies(raw).dropDuplicates(["payload_seq"])
+    """One row per payload_seq with a body; repeated deliveries are identical copies.
+
+    Repeated payload_seq values are found first, without reading a body.  Only their rows
+    are shuffled; all others pass straight on.
+    """
+    landed = landed_bodies(raw)
+    checkpoint_root(raw.sparkSession)
+    repeated = raw.groupBy(F.col("payload_seq").alias("_seq")).count().where("count > 1").select("_seq").checkpoint()
+    if repeated.count() > MAX_KNOWN_REPEATS:
+        return landed.dropDuplicates(["payload_seq"])
+    known, same = F.broadcast(repeated), F.col("payload_seq").eqNullSafe(F.col("_seq"))
+    copies = landed.join(known, same, "left_semi").dropDuplicates(["payload_seq"])
+    return spread(landed).join(known, same, "left_anti").unionByName(copies)
 
 
 def decode(bodies: DataFrame, mode: str = "FAILFAST") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyrow import schema as S
 from skyrow.functions import city_slug
+from skyrow.operators.payloads import distinct_payloads
 from skyrow.sources.tables import table_exists
 
 
@@ -24,8 +25,7 @@ READ_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
 def archive_rows(raw: DataFrame) -> DataFrame:
     """Successful fetches in archive layout, one row per payload_seq."""
     return (
-        raw.filter(F.col("body").isNotNull())
-        .dropDuplicates(["payload_seq"])
+        distinct_payloads(raw)
         .select("payload_seq", "city", city_slug(F.col("city")).alias("city_slug"),
                 "batch_ts", "body", "ingest_date")
     )

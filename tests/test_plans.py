@@ -5,8 +5,10 @@ import re
 import pytest
 
 from skyrow import catalog
-from skyrow.operators.clean import clean_batch
+from skyrow.operators import payloads
+from skyrow.operators.clean import clean_batch, cleaning_summary
 from skyrow.sources.tables import read_raw_payloads
+from tests.helpers import landed
 
 PYTHON_EVAL = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -56,3 +58,20 @@ def test_load_reads_only_the_batch_days(spark, data_root, workdir):
     batch = clean_batch(read_raw_payloads(spark, f"{data_root}/sf0.001"))
     text = plan_text(new_keys(batch, read_table(spark, table), batch_days(batch)))
     assert re.search(r"PartitionFilters: \[obs_date#\d+ (INSET|IN \()", text)
+
+
+def test_only_repeated_payloads_are_shuffled(spark, monkeypatch):
+    bodies = [{"_city": c, "hourly": {"time": []}} for c in "ABC"]
+    raw = landed(spark, bodies).unionByName(landed(spark, bodies[:1]))
+    ids = lambda: sorted(r.payload_seq for r in payloads.distinct_payloads(raw).collect())
+    text = plan_text(payloads.distinct_payloads(raw))
+    shuffled = text[text.index("hashpartitioning(payload_seq"):]
+    assert text.count("hashpartitioning(payload_seq") == 1 and "LeftSemi" in shuffled and "LeftAnti" not in shuffled
+    assert ids() == [0, 1, 2]
+    monkeypatch.setattr(payloads, "MAX_KNOWN_REPEATS", 0)
+    assert ids() == [0, 1, 2]
+
+
+def test_cleaning_counts_decode_each_body_once(spark):
+    raw = landed(spark, [{"_city": "A", "hourly": {"time": []}}])
+    assert plan_text(cleaning_summary(raw)).count("Generate posexplode") <= 2  # bodies that came once, and copies
