@@ -1,9 +1,10 @@
 """Reject low-quality documents by a cascade of rules, cheapest rejection first.
 
 All rules are built-in column expressions.  Their cost and selectivity are measured on
-a small sample, and the rules then run in order of rejections per second, so most bad
-documents never reach the expensive ones.  The order changes only the time taken and
-which rule is named, never which documents are kept.
+a random sample, and the rules then run in order of rejections per second.  A rule is
+computed only for the documents that passed all rules before it, so most bad documents
+never reach the expensive ones.  The order changes only the time taken and which rule
+is named, never which documents are kept.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 
 from skyrow.session import checkpoint_root
 
-#: Documents on which the rules are timed.
-SAMPLE_ROWS = 500
+#: Documents, on average, on which the rules are timed, and how often each is timed.
+SAMPLE_ROWS, TIMINGS = 1000, 2
 SYMBOLS, SPACES = "#*$%&|<>", " \t\n\x0b\f\r"
 
+#: A word without any letter, and the end of a line that breaks off in dots.
+NO_LETTER = r"(?<![^ \t-\r])[^ \t-\r\p{L}]++(?![^ \t-\r])"
+CUT_OFF = r"(?:\.\.\.|…)[ \t\r]*+(?:\n|\z)"
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
@@ -77,6 +82,8 @@ def measures(text: Column) -> dict[str, Column]:
         "n_lines": F.size(F.split(text, "\n")),
         "n_dup_lines": repeated_lines(text),
         "n_repeat_words": _let(found, lambda w: repeated_words(w)),
+        "n_without_letter": F.regexp_count(text, F.lit(NO_LETTER)),
+        "n_cut_off": F.regexp_count(text, F.lit(CUT_OFF)),
     }
 
 
@@ -88,43 +95,71 @@ def rules(of: dict[str, Column]) -> dict[str, Column]:
         "symbols": 10 * of["n_symbols"] > of["word_chars"],
         "repeated lines": (of["n_dup_lines"] > 2) & (100 * of["n_dup_lines"] > 30 * of["n_lines"]),
         "word length": ~of["word_chars"].between(2 * of["n_words"], 25 * of["n_words"]),
+        "words without letters": 100 * of["n_without_letter"] > 40 * of["n_words"],
+        "lines cut off": (of["n_cut_off"] > 2) & (100 * of["n_cut_off"] > 30 * of["n_lines"]),
     }
 
 
-def cascade_order(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second, measured on ``sample_rows`` documents."""
-    checkpoint_root(docs.sparkSession)
-    sample = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).limit(sample_rows).checkpoint()
-    gain = {}
-    for name, fails in rules(measures(F.col("text"))).items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(fails)).first()[0]
-        gain[name] = (rejected + 0.5) / (time.perf_counter() - began)
+def sample_of(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About ``rows`` random rows of the whole table."""
+    return docs.sample(min(1.0, rows / max(1, docs.count())), seed=1)
+
+
+def cascade_order(sample: DataFrame, checks: dict[str, Column]) -> list[str]:
+    """Names of the ``checks`` by rejections per second on the ``sample``, highest first.
+
+    A first run of each warms it up, the fastest of the next ones counts, and what a run
+    takes that checks nothing is taken off.
+    """
+    checkpoint_root(sample.sparkSession)
+    kept = sample.checkpoint()
+
+    def measure(fails: Column) -> tuple[int, float]:
+        count, taken = kept.agg(F.count_if(fails)), []
+        for _ in range(1 + TIMINGS):
+            began = time.perf_counter()
+            rejected = count.first()[0]
+            taken.append(time.perf_counter() - began)
+        return rejected, min(taken[1:])
+
+    idle = measure(F.lit(False))[1]
+    gain = {name: (rejected + 0.5) / max(taken - idle, 0.001) for name, (rejected, taken) in ((n, measure(c)) for n, c in checks.items())}
     return sorted(gain, key=gain.get, reverse=True)
 
 
-def first_failure(of: dict[str, Column], order: list[str]) -> Column:
+def first_failure(checks: dict[str, Column], order: list[str]) -> Column:
     """The first rule that fails, or null; later rules are not computed once one fails."""
-    checks = rules(of)
     return F.coalesce(*[F.when(checks[name], F.lit(name)) for name in order])
 
 
+def _whole_text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def judge(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
     """The documents with ``rejected_by``: the first rule of the cascade that fails, or null.
 
     A null text counts as empty and fails for its few words.  Rows are judged one by
     one; an existing column of that name is replaced.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.withColumn("rejected_by", first_failure(measures(text), order or cascade_order(docs)))
+    checks = rules(measures(_whole_text()))
+    return docs.withColumn("rejected_by", first_failure(checks, order or cascade_order(sample_of(docs.select("text")), checks)))
+
+
+#: The counts that the report lists for every document.
+LISTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Word, symbol and repetition counts of each document, and whether the cascade keeps it."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    found = measures(F.coalesce("text", F.lit("")))
-    measured = docs.select("doc_id", *[value.alias(name) for name, value in found.items()])
+    """Word, symbol and repetition counts of each document, and whether the cascade keeps it.
+
+    The listed counts are there for every document, so rules on them cost nothing more and
+    tend to come first; the others are computed only for documents that are still in.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", _whole_text().alias("text"))
+    found = measures(F.col("text"))
+    measured = lambda rows: rows.select("*", *[found[name].alias(name) for name in LISTED])
+    checks = rules({name: F.col(name) if name in LISTED else value for name, value in found.items()})
+    verdict = first_failure(checks, cascade_order(measured(sample_of(docs)), checks))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    verdict = first_failure({name: F.col(name) for name in found}, cascade_order(docs))
-    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           failed.alias("base_failed"), (verdict.isNull() & ~failed).alias("kept"))
+    return measured(docs).select("doc_id", *LISTED, failed.alias("base_failed"), (verdict.isNull() & ~failed).alias("kept"))

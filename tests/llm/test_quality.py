@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from skyrow.llm.quality import judge, measures, quality_report, rules
+from skyrow.llm.quality import cascade_order, first_failure, judge, measures, quality_report, rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -21,6 +21,40 @@ def expected(text):
     return (len(w), sum(map(len, w)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(again), failed)
 
 
+def kept(text):
+    """The rules stated one by one; a document stays if none fails."""
+    n, chars, symbols, dup_lines, _, failed = expected(text)
+    lines = text.split("\n")
+    no_letter = sum(not any(c.isalpha() for c in w) for w in WORD.findall(text))
+    cut = sum(x.rstrip(" \t\r").endswith(("...", "…")) for x in lines)
+    return not (failed or 10 * symbols > chars or (dup_lines > 2 and 100 * dup_lines > 30 * len(lines)) or not 2 * n <= chars <= 25 * n
+                or 100 * no_letter > 40 * n or (cut > 2 and 100 * cut > 30 * len(lines)))
+
+
+def test_verdicts_match_plain_rules(spark, workdir):
+    rng = random.Random(4)
+    pick = lambda: rng.choice([["alpha", "no", "Überraschung", "x1"], ["12", "7.5", "word", "--"], ["end...", "more…", "so"], ["#tag", "plain", "$5"]])
+    texts = ["".join(f"{rng.choice(part)}{i if rng.random() < 0.8 else ''}{rng.choice('  \n')}" for i in range(rng.randrange(8, 60)))
+             for part in (pick() for _ in range(120))]
+    texts += ["\n".join(f"line {i} goes on and on {'...' if i % 2 else '.'} " for i in range(12)), "12 7 9 1 4 5 8 0 33 71 word again", "a" * 400 + " b" * 3]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    got = {r.doc_id: r.kept for r in quality_report(spark, workdir).collect()}
+    assert got == {i: kept(t) for i, t in enumerate(texts)}
+    assert 10 < sum(got.values()) < len(texts) - 10
+
+
+def test_later_rules_run_only_where_earlier_ones_pass(spark):
+    docs = spark.createDataFrame([("bad",), ("good",)], "text string")
+    checks = {"cheap": F.col("text") == "bad", "dear": F.when(F.col("text") == "bad", F.raise_error(F.lit("computed"))).cast("boolean")}
+    assert [r[0] for r in docs.select(first_failure(checks, ["cheap", "dear"])).collect()] == ["cheap", None]
+
+
+def test_order_puts_cheap_rejections_first(spark):
+    rows = spark.range(3000).select(F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(300)), lambda i: i + F.col("id"))).alias("text"))
+    slow = F.size(F.array_sort(F.split("text", ""))) > 0
+    assert cascade_order(rows, {"slow": slow, "never": F.length("text") < 0, "quick": F.length("text") > 0}) == ["quick", "slow", "never"]
+
+
 def counts(rows):
     return sorted(((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in rows), key=str)
 
