@@ -17,11 +17,11 @@ counted by scanning its inverted lists.  Equal sets count once throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrow.llm.components import connected_components
@@ -32,7 +32,7 @@ from skyrow.session import checkpoint_root
 #: Words of a shingle, and the least similarity of linked sets in hundredths.
 SHINGLE, PERCENT = 3, 90
 #: Sets and shingles that are compared in one task at most; larger clusters are split into pairs of blocks.
-BLOCK_SETS, BLOCK_SHINGLES = 1000, 1_000_000
+BLOCK_SETS, BLOCK_SHINGLES = 4000, 1_000_000
 
 
 def _sets(part: pa.RecordBatch, shingle: int) -> Iterator[np.ndarray]:
@@ -154,20 +154,25 @@ def shingle_sets(rows: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def _list_entries(rows: DataFrame, shingle: int, percent: int, boundary: int) -> DataFrame:
+    """``key, set_id`` for each list that a set stands in; a task enters equal sets once."""
     tops = _size_classes(percent)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entered = set()
         for batch in batches:
             for part in chunks(batch):
                 keys, ids = [np.zeros(0, np.uint64)], []
                 for shingles in _sets(part, shingle):
-                    size = len(shingles)
+                    size, own = len(shingles), int(_set_id(shingles))
+                    if own in entered:
+                        continue
+                    entered.add(own)
                     if 0 < size < boundary:
                         keys.append(_light_keys(shingles, percent))
-                        ids.append((_set_id(shingles), len(keys[-1])))
+                        ids.append((own, len(keys[-1])))
                     if size and 100 * size >= percent * boundary:
                         keys.append(_heavy_keys(shingles, percent, tops))
-                        ids.append((_set_id(shingles), len(keys[-1])))
+                        ids.append((own, len(keys[-1])))
                 owner = np.repeat(np.array([i for i, _ in ids], np.uint64), [n for _, n in ids])
                 yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(keys))), pa.array(signed(owner))],
                                                  names=["key", "set_id"])
@@ -175,6 +180,30 @@ def _list_entries(rows: DataFrame, shingle: int, percent: int, boundary: int) ->
     return rows.select("text").mapInArrow(enter, "key long, set_id long")
 
 
+def _blocks_to_meet(sized: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Places of the sets of all clusters, and which blocks are compared.
+
+    ``sized`` has ``set_id, cluster, n_shingles``.  The first result adds the ``size_class`` of each
+    set, the second has ``cluster, size_class, blocks`` and ``others``, the blocks that its sets meet.
+    Clusters that fit in one task are of one class.  In larger ones the sizes of a class are as
+    far apart as those of similar sets can be, so these are in the same class or in neighbouring ones.
+    """
+
+    def blocks() -> Column:
+        return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+    step = log(100 / percent * 1.0001)
+    size_class = F.when(F.col("blocks") > 1, F.floor(F.log("n_shingles") / step)).otherwise(0).cast("int")
+    placed = sized.join(sized.groupBy("cluster").agg(blocks().alias("blocks")), "cluster").select(
+        "set_id", "cluster", "n_shingles", size_class.alias("size_class")).checkpoint()
+    classes = placed.groupBy("cluster", "size_class").agg(blocks().alias("blocks"))
+    each = classes.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    others = each.select("cluster", F.struct("size_class", "block").alias("other"),
+                         F.explode(F.expr("sequence(size_class - 1, size_class + 1)")).alias("size_class"))
+    others = others.groupBy("cluster", "size_class").agg(F.collect_list("other").alias("others"))
+    return placed.drop("n_shingles"), classes.join(others, ["cluster", "size_class"])
+
+
 def _compare(group: pa.Table, percent: int) -> pa.Table:
     """Links among the sets of one group, as (set, least set it leads to)."""
     ids, lists = group.column("set_id").to_numpy(), group.column("shingles").combine_chunks()
@@ -220,9 +249,11 @@ def grouped_rows(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     sizes = {r["n_shingles"]: r["count"] for r in members.where("n_shingles between 1 and 99")
              .groupBy("n_shingles").count().collect()}
     entries = _list_entries(rows, shingle, percent, _boundary(sizes, percent))
-    shared = entries.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").drop("b")
-    clusters = connected_components(entries.join(shared, "key").select("a", F.col("set_id").alias("b")))
+    # the sets of a list lead to its least one; lists of a single set, which are most, end here
+    least = F.min("set_id").over(Window.partitionBy("key"))
+    clusters = connected_components(entries.select(least.alias("a"), F.col("set_id").alias("b")).where("a < b"))
     clusters = clusters.select(F.col("node").alias("set_id"), F.col("root").alias("cluster")).checkpoint()
+    placed, meeting = _blocks_to_meet(members.select("set_id", "n_shingles").distinct().join(clusters, "set_id"), percent)
     wanted = HashFilter(clusters.select("set_id"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,12 +265,9 @@ def grouped_rows(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                      pa.array([s.tobytes() for s in found.values()], pa.binary())], names=["set_id", "shingles"])
 
     sets = (rows.select("text").mapInArrow(fetch, "set_id long, shingles binary")
-            .join(clusters, "set_id").groupBy("set_id", "cluster").agg(F.first("shingles").alias("shingles")))
-    weight = members.select("set_id", "n_shingles").distinct().join(clusters, "set_id").groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    pairs = (sets.join(weight, "cluster").withColumn("own", own)
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .join(placed, "set_id").groupBy("set_id", "cluster", "size_class").agg(F.first("shingles").alias("shingles")))
+    own = F.struct("size_class", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("block"))
+    pairs = (sets.join(meeting, ["cluster", "size_class"]).withColumn("own", own).withColumn("other", F.explode("others"))
              .groupBy("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     links = connected_components(pairs.applyInArrow(lambda group: _compare(group.select(["set_id", "shingles"]), percent),
                                                     "a long, b long"))
