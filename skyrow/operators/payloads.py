@@ -94,15 +94,22 @@ def require_equal_lengths(df: DataFrame) -> DataFrame:
 # A scan of fewer partitions is spread over so many.
 SMALL_SCAN, SPREAD_TO = 8, 32
 
+#: Bytes of bodies for one task; sorting their readings takes about five times as much memory.
+TASK_BYTES = 64 << 20
+
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread the rows of a scan of a few partitions.
+    """Spread the rows of a scan so that each task decodes about ``TASK_BYTES`` of bodies at most.
 
-    A landing file with one row group is read by one task; decoding its bodies
-    there would leave the other cores idle.  Larger inputs are left alone on any
-    cluster, so they pay no extra shuffle.
+    Bodies compress well: one part of a scan can hold tens of millions of readings, or a
+    landing file all of them in one row group.  The fetches of a city and day stay together,
+    since they overlap most and keep-first drops what overlaps before it shuffles.
     """
-    return df.repartition(SPREAD_TO) if df.rdd.getNumPartitions() < SMALL_SCAN else df
+    parts = df.rdd.getNumPartitions()
+    size = df.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    if size > parts * TASK_BYTES:
+        return df.repartition(max(SPREAD_TO, -(-size // TASK_BYTES)), "city", F.to_date("batch_ts"))
+    return df.repartition(SPREAD_TO) if parts < SMALL_SCAN else df
 
 
 def explode_readings(decoded: DataFrame, keep: tuple[str, ...] = ("payload_seq",)) -> DataFrame:

@@ -72,6 +72,16 @@ def test_only_repeated_payloads_are_shuffled(spark, monkeypatch):
     assert ids() == [0, 1, 2]
 
 
+def test_tasks_decode_a_bounded_share_of_the_bodies(spark, monkeypatch):
+    bodies = [{"_city": c, "hourly": {"time": ["2024-01-01T00:00"] * 50}} for c in "ABCDEFGH" * 8]
+    raw = landed(spark, bodies).repartition(payloads.SMALL_SCAN)
+    assert payloads.spread(raw).rdd.getNumPartitions() == payloads.SMALL_SCAN
+    monkeypatch.setattr(payloads, "TASK_BYTES", 2000)
+    spread = payloads.spread(raw)
+    assert spread.rdd.getNumPartitions() > 20
+    assert sorted(spread.collect()) == sorted(raw.collect())
+
+
 def test_cleaning_counts_decode_each_body_once(spark):
     raw = landed(spark, [{"_city": "A", "hourly": {"time": []}}])
     assert plan_text(cleaning_summary(raw)).count("Generate posexplode") <= 2  # bodies that came once, and copies
