@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,35 +98,29 @@ def readings_as_of(history: DataFrame, moments: DataFrame) -> DataFrame:
     return m.join(h, [*same, known], "left").select("m.*", *[f"h.{c}" for c in S.MEASURES], "h.valid_from")
 
 
-#: Days to look back for the last known reading, from and to, in turn; the last turn reaches all earlier days.
-LOOK_BACK = ((0, 1), (2, 30), (31, None))
-
-
 def fallback_conditions(raw: DataFrame) -> DataFrame:
     """For every failed fetch, the latest plausible reading of its city known at that moment; nulls if there was none.
 
-    Known are readings of earlier fetches that had landed by that day, up to the moment itself.
-    Fetches and readings meet by city and day, the nearest days first, so a city's readings
-    never gather in one task and most fetches are answered by one or two days.
+    A reading is known once its fetch was made, the day of its landing has begun and its own
+    time has come.  Of the readings of a city that become known at the same instant only the
+    latest can be an answer, so few rows are left of each fetch.  A failed fetch meets those
+    of its own hour; all hours before are summed up in one row an hour.
     """
     failed = raw.where("body is null").select("payload_seq", "city", F.col("batch_ts").alias("failed_at")).distinct()
+    failed = failed.withColumn("hour", F.date_trunc("hour", "failed_at"))
     fetched = drop_incomplete(typed_readings(raw, keep=("payload_seq", "batch_ts", "ingest_date"), distinct=False))
-    usable = fetched.where(F.col("temperature_c").between(S.MIN_VALID_TEMP, S.MAX_VALID_TEMP)).join(failed.select("city").distinct(), "city", "left_semi")
-    readings = stable(usable.select("city", F.to_date("timestamp").alias("day"), "ingest_date", F.struct(
-        F.col("timestamp").alias("observed_at"), F.col("batch_ts").alias("fetched_at"), "payload_seq", "pos", "temperature_c", "wind_speed_kmh").alias("r")))
-    first_days = readings.groupBy("city").agg(F.min("day").alias("first_day"))
-    moment_day = F.to_date("failed_at")
-    open_fetches = stable(failed.join(first_days, "city").where(moment_day >= F.col("first_day")))
-    answers = []
-    for near, far in LOOK_BACK:
-        latest = F.date_sub(moment_day, near)
-        earliest = F.col("first_day") if far is None else F.greatest("first_day", F.date_sub(moment_day, far))
-        asked = open_fetches.where(latest >= earliest).withColumn("day", F.explode(F.sequence(earliest, latest)))
-        known = (F.col("r.fetched_at") < F.col("failed_at")) & (F.col("ingest_date") <= moment_day) & (F.col("r.observed_at") <= F.col("failed_at"))
-        found = stable(asked.join(readings, ["city", "day"]).where(known).groupBy(F.col("payload_seq").alias("payload_seq")).agg(F.max("r").alias("r")))
-        answers.append(found)
-        open_fetches = open_fetches.join(found, "payload_seq", "left_anti")
-    return failed.join(reduce(DataFrame.unionAll, answers), "payload_seq", "left").select(
+    usable = fetched.where(F.col("temperature_c").between(S.MIN_VALID_TEMP, S.MAX_VALID_TEMP)).dropna(subset=["timestamp", "batch_ts", "ingest_date"])
+    known_at = F.greatest("timestamp", F.col("ingest_date").cast("timestamp"), F.col("batch_ts") + F.expr("interval 1 microsecond"))
+    reading = F.struct(F.col("timestamp").alias("observed_at"), F.col("batch_ts").alias("fetched_at"), "payload_seq", "pos", "temperature_c", "wind_speed_kmh")
+    latest = stable(usable.groupBy("city", known_at.alias("known_at")).agg(F.max(reading).alias("r")).withColumn("hour", F.date_trunc("hour", "known_at")))
+    hours = latest.select("city", "hour", "r").unionByName(failed.select("city", "hour"), allowMissingColumns=True).groupBy("city", "hour").agg(F.max("r").alias("r"))
+    # one city: a row an hour at most
+    before = Window.partitionBy("city").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hours.select("city", "hour", F.max("r").over(before).alias("earlier"))
+    f, k = failed.alias("f"), latest.alias("k")
+    in_hour = (F.col("f.city") == F.col("k.city")) & (F.col("f.hour") == F.col("k.hour")) & (F.col("k.known_at") <= F.col("f.failed_at"))
+    found = f.join(k, in_hour, "left").groupBy("f.payload_seq", "f.city", "f.failed_at", "f.hour").agg(F.max("k.r").alias("same_hour"))
+    return found.join(earlier, ["city", "hour"], "left").withColumn("r", F.greatest("earlier", "same_hour")).select(
         "payload_seq", "city", "failed_at", "r.observed_at", "r.fetched_at", "r.temperature_c", "r.wind_speed_kmh")
 
 

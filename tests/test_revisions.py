@@ -137,3 +137,13 @@ def test_last_known_conditions_reach_over_long_gaps(spark):
     lost = [(50 + i, c, dt.datetime.fromisoformat(t), 3, "made-up error", None, dt.date.fromisoformat(t[:10])) for i, (c, t) in enumerate(zip("AAAB", when))]
     got = sorted((r.payload_seq, r.temperature_c) for r in fallback_conditions(raw.unionByName(spark.createDataFrame(lost, S.RAW_PAYLOADS))).collect())
     assert got == [(50, None), (51, 2.0), (52, 2.0), (53, None)]
+
+
+def test_last_known_conditions_keep_one_reading_an_instant(spark, monkeypatch):
+    kept, stable = [], revisions.stable
+    monkeypatch.setattr(revisions, "stable", lambda df: kept.append(stable(df)) or kept[-1])
+    raw = fetched(spark, (0, body("A", [float(i) for i in range(20)])), (6, body("A", [float(i) for i in range(30, 50)])))
+    lost = [(50 + h, "A", dt.datetime(2024, 2, 1, h), 3, "made-up error", None, dt.date(2024, 2, 1)) for h in (0, 1, 6, 7)]
+    got = fallback_conditions(raw.unionByName(spark.createDataFrame(lost, S.RAW_PAYLOADS))).collect()
+    assert sorted((r.payload_seq, r.temperature_c) for r in got) == [(50, None), (51, 19.0), (56, 19.0), (57, 49.0)]
+    assert max(df.count() for df in kept) == 2
