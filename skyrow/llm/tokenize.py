@@ -12,9 +12,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from skyrow.llm.segments import after_runs, gather, split_segments
+from skyrow.llm.words import chunks
 
-#: Distinct segments whose ids a Python worker remembers, twice this many at most.
-MEMORY = 700_000
+#: Distinct segments whose ids a Python worker remembers, twice this many at most (about 150 bytes each).
+#: Workers outlive their tasks, so later jobs share an executor with what these remember.
+MEMORY = 350_000
+#: Text bytes split into segments at a time; the arrays for it take over a hundred bytes for each of them.
+SPLIT_BYTES = 1 << 19
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -88,6 +92,10 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers, without special tokens; a null text has none."""
+        parts = chunks(pa.record_batch([texts], ["text"]), most=SPLIT_BYTES)
+        return [ids for part in parts for ids in self._encode_part(part.column("text"))]
+
+    def _encode_part(self, texts: pa.Array) -> list[np.ndarray]:
         segments = split_segments(texts, self._cuts)
         found = self._ids(segments.kinds)
         size = np.array([len(ids) // 4 for ids in found], np.int64)

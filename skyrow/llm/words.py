@@ -138,10 +138,10 @@ def hash_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     return Words(byte_sums(raw, alphabet, start, stop), np.searchsorted(start, ends))
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of a batch that hold about CHUNK_BYTES of text each."""
+def chunks(batch: pa.RecordBatch, column: str = "text", most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that hold about ``most`` bytes of text each."""
     size = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(size) // CHUNK_BYTES
+    part = np.cumsum(size) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:

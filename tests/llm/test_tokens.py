@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from skyrow.llm.pack import pack_sequences, packing_report
 from skyrow.llm.token_files import read_frames, read_tokens, token_file_report, write_tokens
-from skyrow.llm import segments
+from skyrow.llm import segments, tokenize
 from skyrow.llm.tokenize import TextEncoder, encoder, tokenizer_path
 
 ODD = ["", " ", "  ", " a", "a ", "a  ", "a b", "a  b", "a   b", " \n \n b", "q \n  \n b   c", "it's 's  's\t\tx", "a  b   c",
@@ -38,6 +38,14 @@ def test_encoder_matches_the_library_on_any_text(plain, texts):
     assert [ids.tolist() for ids in encoder(tokenizer_path()).encode(pa.array(texts, pa.string()))] == [plain(t) for t in texts]
 
 
+def test_encoder_splits_few_texts_at_a_time(monkeypatch, plain):
+    seen = []
+    monkeypatch.setattr(tokenize, "split_segments", lambda texts, cut: seen.append(texts.nbytes) or segments.split_segments(texts, cut))
+    texts = [f"{i} made up for the test " * 4000 for i in range(30)]
+    assert [ids.tolist() for ids in TextEncoder(tokenizer_path()).encode(pa.array(texts))] == [plain(t) for t in texts]
+    assert len(seen) > 1 and max(seen) < 1_000_000
+
+
 def test_segments_with_one_hash_stay_apart(monkeypatch, plain):
     monkeypatch.setattr(segments, "byte_sums", lambda raw, alphabet, start, stop: (stop - start) % 2)
     assert [ids.tolist() for ids in TextEncoder(tokenizer_path()).encode(pa.array(ODD))] == [plain(t) for t in ODD]
