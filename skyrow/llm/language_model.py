@@ -31,6 +31,8 @@ CLASSES, COMMON = 256, 1 << 18
 WIDTH, PARTS, LEAST_DRAWS = 16, 3, 1_500_000
 #: Tokens trained on at a time, noise words for them, first step size, and squared gradients assumed before the first.
 BATCH, NOISE, RATE, CALM = 512, 64, 0.3, 10.0
+#: Products of vectors computed at a time when scoring; so many fit a processor's cache.
+CELLS = 1 << 15
 #: Stands for the end of a text among token hashes.
 END = np.int64(-1)
 
@@ -93,29 +95,34 @@ class Model:
         self.table = table
         self.look, self.target, self.group, self.turn = np.split(table, self.cuts)
 
-    def guess(self, trigrams: np.ndarray) -> np.ndarray:
-        """The predicted vectors, with a one for the bias."""
-        seen = self.look[trigrams[:, :2], :-1].reshape(-1, 2 * WIDTH)
-        return np.column_stack([seen @ self.turn[:, :-1], np.ones(len(seen), np.float32)])
+    def guess(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of the two words before, side by side, and the predicted vectors, with a one for the bias."""
+        seen = self.look[trigrams[:, :2].ravel()].reshape(-1, 2, WIDTH + 1)[..., :-1].reshape(-1, 2 * WIDTH)
+        guess = np.ones((len(seen), WIDTH + 1), np.float32)
+        np.matmul(seen, self.turn[:, :-1], out=guess[:, :-1])
+        return seen, guess
 
     def log_chance(self, trigrams: np.ndarray) -> np.ndarray:
         """Decimal log-probability of the last word of each trigram after the two before."""
-        step = 1 << 17  # bounds the memory
+        step = 1 << 18  # bounds the memory
         return np.concatenate([np.zeros(0), *(self._log_chance(trigrams[i : i + step]) for i in range(0, len(trigrams), step))])
 
     def _log_chance(self, trigrams: np.ndarray) -> np.ndarray:
-        guess, own = self.guess(trigrams), trigrams[:, 2]
+        own = trigrams[:, 2]
         group = self.class_of[own]
-        out = np.concatenate([np.zeros(0), *(
-            _log_softmax(guess[i : i + 2048], self.group, group[i : i + 2048]) for i in range(0, len(own), 2048))])
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(len(self.class_share) + 1))
+        # each pair of words before is worked through once, and once for each class that follows it
+        _, at, before = np.unique(trigrams[:, 0] * len(self.look) + trigrams[:, 1], return_index=True, return_inverse=True)
+        guess = self.guess(trigrams[at])[1]
+        pairs, pair = np.unique(group * len(at) + before, return_inverse=True)
+        ends, within = np.searchsorted(pairs, np.arange(len(self.class_share) + 1) * len(at)), np.zeros(len(pairs))
         for k, (low, high) in enumerate(zip(self.vocabulary.first, self.vocabulary.first[1:])):
-            step = max(1, (1 << 19) // (high - low))
-            for i in range(ends[k], ends[k + 1] if high - low > 1 else ends[k], step):
-                rows = order[i : min(i + step, ends[k + 1])]
-                out[rows] += _log_softmax(guess[rows], self.target[low:high], own[rows] - low)
-        return out / np.log(10)
+            if ends[k] < ends[k + 1]:
+                within[ends[k] : ends[k + 1]] = _log_sums(guess[pairs[ends[k] : ends[k + 1]] - k * len(at)], self.target[low:high])
+        mine = guess[before]
+        of_class = np.einsum("ij,ij->i", mine, self.group[group]) - _log_sums(guess, self.group)[before]
+        of_word = np.einsum("ij,ij->i", mine, self.target[own]) - within[pair]
+        alone = np.diff(self.vocabulary.first)[group] == 1
+        return (np.minimum(of_class, 0) + np.where(alone, 0, np.minimum(of_word, 0))) / np.log(10)  # rounding may pass 0
 
     def train(self, trigrams: np.ndarray, squares: np.ndarray, rng: np.random.Generator) -> None:
         """Learn from each trigram once; ``squares`` sums the squared gradients of each row so far."""
@@ -123,14 +130,14 @@ class Model:
         shuffled = trigrams[rng.permutation(len(trigrams))]
         for i in range(0, len(shuffled), BATCH):
             part = shuffled[i : i + BATCH]
-            guess, own = self.guess(part), part[:, 2]
+            (seen, guess), own = self.guess(part), part[:, 2]
             noise = np.minimum(np.searchsorted(upto, rng.random(NOISE)), len(upto) - 1)
             to_guess, rows, steps = np.zeros_like(guess), [], []
             for start, vectors, share, good, bad in (
                     (self.cuts[0], self.target, self.vocabulary.share, own, noise),
                     (self.cuts[1], self.group, self.class_share, self.class_of[own], self.class_of[noise])):
                 right, wrong = vectors[good], vectors[bad]
-                miss = _logistic((guess * right).sum(1) - np.log(NOISE * share[good]).astype(np.float32)) - 1
+                miss = _logistic(np.einsum("ij,ij->i", guess, right) - np.log(NOISE * share[good]).astype(np.float32)) - 1
                 lowered = wrong.copy()
                 lowered[:, -1] -= np.log(NOISE * share[bad])
                 false = _logistic(guess @ lowered.T)
@@ -138,16 +145,17 @@ class Model:
                 rows += [good + start, bad + start]
                 steps += [miss[:, None] * guess, false.T @ guess]
             to_guess[:, -1] = 0
-            seen = self.look[part[:, :2], :-1].reshape(-1, 2 * WIDTH)
-            back = (to_guess[:, :-1] @ self.turn[:, :-1].T).reshape(-1, WIDTH)
+            back = np.zeros((2 * len(part), WIDTH + 1), np.float32)
+            back[:, :-1] = (to_guess[:, :-1] @ self.turn[:, :-1].T).reshape(-1, WIDTH)
             rows += [part[:, :2].ravel(), np.arange(self.cuts[2], len(self.table))]
-            steps += [np.pad(back, ((0, 0), (0, 1))), seen.T @ to_guess]
+            steps += [back, seen.T @ to_guess]
             row, step = np.concatenate(rows), np.concatenate(steps)
             order = np.argsort(row)
             begin = np.flatnonzero(np.diff(row[order], prepend=-1))
             row, step = row[order[begin]], np.add.reduceat(step[order], begin)
-            squares[row] += (step * step).mean(1)
-            self.table[row] -= RATE * step / np.sqrt(squares[row])[:, None]
+            total = squares[row] + np.einsum("ij,ij->i", step, step) / (WIDTH + 1)
+            squares[row] = total
+            self.table[row] -= step * (RATE / np.sqrt(total))[:, None]
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -159,12 +167,42 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _log_softmax(guess: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each row's own vector among all of them."""
-    score = guess @ vectors.T
-    score -= score.max(1, keepdims=True)
-    mine = score[np.arange(len(own)), own].astype(float)
-    return mine - np.log(np.exp(score, out=score).sum(1))
+def _log_sums(guess: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each guess, the natural logarithm of the summed exponentials of its products with all vectors."""
+    turned, weights = (vectors[:, :-1] / np.float32(np.log(2))).T, np.exp(vectors[:, -1])
+    guess, out, step = guess[:, :-1], np.zeros(len(guess)), max(1, CELLS // len(vectors))
+    longest = np.einsum("ij,ij->i", guess, guess).max() * np.einsum("ij,ij->j", turned, turned).max()
+    for i in range(0, len(guess), step):
+        score = guess[i : i + step] @ turned
+        if longest > 100**2:  # else no product is beyond what _power_of_two takes
+            top = score.max(1)
+            score = np.maximum(score - top[:, None], -100)
+            out[i : i + step] = top
+        out[i : i + step] += np.log2(_power_of_two(score) @ weights)
+    return out * np.log(2)
+
+
+def _power_of_two(x: np.ndarray) -> np.ndarray:
+    """2**x for 32-bit floats between -120 and 120, to five digits; numpy's own takes twice as long on some processors.
+
+    A large number added to x leaves its whole part in the lowest bits, which become the exponent.
+    """
+    whole = x + np.float32(3 << 22)
+    part = x - (whole - np.float32(3 << 22))
+    exponent = whole.view(np.int32)
+    exponent <<= 23
+    out = part * _POWER[4]
+    for c in _POWER[3:0:-1]:
+        out += c
+        out *= part
+    out += _POWER[0]
+    bits = out.view(np.int32)
+    bits += exponent
+    return out
+
+
+# 2**x for x between -1/2 and 1/2, as a polynomial.
+_POWER = np.array([1.00000000, 0.69312105, 0.24022349, 0.05592198, 0.00966637], np.float32)
 
 
 def token_counts(rows: DataFrame) -> DataFrame:

@@ -65,3 +65,25 @@ def test_odd_rows(spark):
     assert rows == [("1", 3, 3), ("1", 3, 3), ("2", 1, 1), ("3", 1, 1), ("None", 2, 1)]
     assert all(r.score <= 0 and r.n_known == 0 for r in score_corpus(docs, F.lit(False)).collect())
     assert score_corpus(docs.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("longer", [1, 12])
+def test_chances_are_those_of_a_full_softmax_and_contexts_are_worked_through_once(monkeypatch, longer):
+    rng, worked = np.random.default_rng(3), []
+    vocabulary = language_model.Vocabulary.of(np.arange(400), np.sort(rng.integers(2, 9999, 400))[::-1], 50)
+    model = language_model.Model(vocabulary)
+    model.table[:, :-1] *= longer
+    sums = language_model._log_sums
+    monkeypatch.setattr(language_model, "_log_sums", lambda guess, vectors: worked.append(len(guess)) or sums(guess, vectors))
+    words = np.arange(401)
+    trigrams = np.concatenate([np.column_stack([np.full(401, a), np.full(401, b), words]) for a, b in ((5, 7), (401, 401), (400, 2))])
+    found = model.log_chance(trigrams).reshape(3, 401)
+    assert np.allclose((10**found).sum(1), 1, atol=1e-4)
+    assert max(worked) == 3
+    score = lambda guess, vectors: guess @ vectors.astype(float).T
+    log_softmax = lambda x: x - x.max() - np.log(np.exp(x - x.max()).sum())
+    guess = model.guess(trigrams[:1])[1][0].astype(float)
+    plain = log_softmax(score(guess, model.group))[model.class_of]
+    for low, high in zip(vocabulary.first, vocabulary.first[1:]):
+        plain[low:high] += log_softmax(score(guess, model.target[low:high]))
+    assert np.allclose(found[0], plain / np.log(10), atol=1e-3)
