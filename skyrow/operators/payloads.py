@@ -102,13 +102,14 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread the rows of a scan so that each task decodes about ``TASK_BYTES`` of bodies at most.
 
     Bodies compress well: one part of a scan can hold tens of millions of readings, or a
-    landing file all of them in one row group.  The fetches of a city and day stay together,
-    since they overlap most and keep-first drops what overlaps before it shuffles.
+    landing file all of them in one row group.  Fetches of a city that follow each other stay
+    together, since they overlap most and keep-first drops what overlaps before it shuffles.
+    A city or day with very many fetches is still split.
     """
     parts = df.rdd.getNumPartitions()
     size = df.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     if size > parts * TASK_BYTES:
-        return df.repartition(max(SPREAD_TO, -(-size // TASK_BYTES)), "city", F.to_date("batch_ts"))
+        return df.repartitionByRange(max(SPREAD_TO, -(-size // TASK_BYTES)), "city", "batch_ts", "payload_seq")
     return df.repartition(SPREAD_TO) if parts < SMALL_SCAN else df
 
 

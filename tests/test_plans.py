@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyrow import catalog
 from skyrow.operators import payloads
@@ -82,6 +83,13 @@ def test_tasks_decode_a_bounded_share_of_the_bodies(spark, monkeypatch):
     assert sorted(spread.collect()) == sorted(raw.collect())
 
 
+def test_many_fetches_of_one_city_and_day_are_split(spark, monkeypatch):
+    raw = landed(spark, [{"_city": "A", "hourly": {"time": ["2024-01-01T00:00"] * 50}}] * 400).repartition(payloads.SMALL_SCAN)
+    monkeypatch.setattr(payloads, "TASK_BYTES", 20_000)
+    sizes = payloads.spread(raw).groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("body")).alias("n")).collect()
+    assert max(r.n for r in sizes) < 3 * payloads.TASK_BYTES
+
+
 def test_cleaning_counts_decode_each_body_once(spark):
     raw = landed(spark, [{"_city": "A", "hourly": {"time": []}}])
     assert plan_text(cleaning_summary(raw)).count("Generate posexplode") <= 2  # bodies that came once, and copies
