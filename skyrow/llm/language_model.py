@@ -9,16 +9,20 @@ discounted counts, and what the discount frees goes to one unseen token.
 
 Training is by noise-contrastive estimation and sees every training text.  Tasks train
 on their own texts from common vectors, whose weighted means start the next part.
+What a part changed is written to shared files, from which the tasks build the model.
 Counts of the most frequent tokens travel with the tasks; rarer ones are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import dataset, fs
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,21 +221,38 @@ def token_counts(rows: DataFrame) -> DataFrame:
     return rows.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def fit(rows: DataFrame, vocabulary: Vocabulary, total: int) -> Model:
-    """Train on all texts; small corpora are gone through several times.
+@lru_cache(maxsize=1)
+def trained(vocabulary: Broadcast, parts: tuple[str, ...]) -> tuple[Model, np.ndarray]:
+    """This worker's copy of the model after some parts of the training, and the squared gradients of each row so far.
 
-    Each task returns the rows that it changed, in blocks.  A row's mean change over the tasks is
-    weighted by how much each learned about it, so the driver gets one table per part.
+    ``parts`` are the folders in which :func:`fit` left what each part changed.
     """
-    spark, model, block = rows.sparkSession, Model(vocabulary), 256
+    model = Model(vocabulary.value)
+    squares = np.full(len(model.table), CALM, np.float32)
+    for folder in parts:
+        system, path = fs.FileSystem.from_uri(folder)
+        for batch in dataset.dataset(path, filesystem=system, format="parquet").to_batches(batch_size=256):
+            for place, values in zip(batch.column("place").to_pylist(), batch.column("rows")):
+                values = np.frombuffer(values.as_buffer(), np.float32).reshape(-1, WIDTH + 2)[: len(squares) - place]
+                model.table[place : place + len(values)] += values[:, :-1]
+                squares[place : place + len(values)] += values[:, -1]
+    return model, squares
+
+
+def fit(rows: DataFrame, shared: Broadcast, total: int) -> tuple[str, ...]:
+    """Train on all texts, and return the folders from which :func:`trained` builds the model.
+
+    Small corpora are gone through several times.  Each task returns the rows that it changed, in
+    blocks.  A row's mean change over the tasks is weighted by how much each learned about it.
+    """
+    spark, block, parts = rows.sparkSession, 256, ()
     rounds = min(20, -(-LEAST_DRAWS // max(total, 1)))
     tasks = spark.sparkContext.defaultParallelism
-    squares = np.full(len(model.table), CALM, np.float32)
     for part in range(PARTS):
-        shared = spark.sparkContext.broadcast((vocabulary, model.table, squares))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, table, squares = shared.value
+            vocabulary, (before, squares) = shared.value, trained(shared, parts)
+            table = before.table
             own, sums, rng = Model(vocabulary, table.copy()), squares.copy(), np.random.default_rng(part)
             for batch in batches:
                 for piece in chunks(batch):
@@ -257,14 +278,10 @@ def fit(rows: DataFrame, vocabulary: Vocabulary, total: int) -> Model:
 
         texts = rows.where(F.pmod("row_key", F.lit(PARTS)) == part).select("text").coalesce(tasks)
         learned = texts.mapInArrow(learn, "place long, at binary, gained binary, changes binary")
-        table, squares = model.table.copy(), squares.copy()
-        for place, values in learned.groupBy("place").applyInArrow(merge, "place long, rows binary").collect():
-            values = np.frombuffer(values, np.float32).reshape(-1, WIDTH + 2)[: len(table) - place]
-            table[place : place + block] += values[:, :-1]
-            squares[place : place + block] += values[:, -1]
-        model = Model(vocabulary, table)
-        shared.unpersist()
-    return model
+        folder = scratch_dir(spark, "learned")
+        learned.groupBy("place").applyInArrow(merge, "place long, rows binary").write.parquet(folder)
+        parts = (*parts, folder)
+    return parts
 
 
 def score_corpus(docs: DataFrame, training: Column) -> DataFrame:
@@ -282,19 +299,19 @@ def score_corpus(docs: DataFrame, training: Column) -> DataFrame:
     counts = spark.read.parquet(table)
     total, kinds, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    top = np.array([tuple(r) for r in counts.orderBy(F.desc("n"), "token").limit(COMMON).toLocalIterator()], np.int64).reshape(-1, 2)
+    listed = counts.select("token", "n").orderBy(F.desc("n"), "token").limit(COMMON).toArrow()
+    top = np.column_stack([listed.column(name).to_numpy() for name in ("token", "n")])
     frequent = top[top[:, 1] > 1]  # tokens seen once show where unseen ones stand
     vocabulary = Vocabulary.of(frequent[:, 0], frequent[:, 1], total - int(frequent[:, 1].sum()))
-    model = fit(learned, vocabulary, total)
+    known_words = spark.sparkContext.broadcast(vocabulary)
+    parts = fit(learned, known_words, total)
     other, other_kinds = max(total - int(frequent[:, 1].sum()), 1), max(kinds - len(frequent), 0)
     discount = min(max(once / (once + 2 * twice) if once else 0.5, 0.1), 0.9)
     unseen = np.log10(discount * other_kinds / other if other_kinds else 1.0)
-    by_token = top[np.argsort(top[:, 0])]
-    shared = spark.sparkContext.broadcast((by_token, vocabulary, model.table))
+    by_token = spark.sparkContext.broadcast(top[np.argsort(top[:, 0])])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, vocabulary, table = shared.value
-        trained = Model(vocabulary, table)
+        common, vocabulary, (learned_model, _) = by_token.value, known_words.value, trained(known_words, parts)
         for batch in batches:
             for part in chunks(batch):
                 tokens, first = _tokens(part)
@@ -302,7 +319,7 @@ def score_corpus(docs: DataFrame, training: Column) -> DataFrame:
                 at = np.minimum(np.searchsorted(common[:, 0], tokens), max(len(common) - 1, 0))
                 known = common[at, 0] == tokens if len(common) else np.zeros(len(tokens), bool)
                 n = np.where(known, common[at, 1], 1) if len(common) else np.ones(len(tokens))
-                model = trained.log_chance(trigrams) + np.where(known & (trigrams[:, 2] == len(vocabulary.hashes)), np.log10((n - discount) / other), 0)
+                model = learned_model.log_chance(trigrams) + np.where(known & (trigrams[:, 2] == len(vocabulary.hashes)), np.log10((n - discount) / other), 0)
                 base = np.where(known, np.log10((n + 1) / (total + kinds + 1)), 0)
                 owner = np.repeat(np.arange(part.num_rows), np.diff(first))
                 sums = [np.bincount(owner, values, part.num_rows) for values in (known, base, model)]

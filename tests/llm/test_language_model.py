@@ -1,12 +1,14 @@
 """Language-model scores, against a plain statement of the unigram score on texts made up for the test."""
 
 import math
+import pickle
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from skyrow.llm import language_model
@@ -87,3 +89,12 @@ def test_chances_are_those_of_a_full_softmax_and_contexts_are_worked_through_onc
     for low, high in zip(vocabulary.first, vocabulary.first[1:]):
         plain[low:high] += log_softmax(score(guess, model.target[low:high]))
     assert np.allclose(found[0], plain / np.log(10), atol=1e-3)
+
+
+def test_vectors_reach_tasks_without_the_driver(spark, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(len(pickle.dumps(value))) or broadcast(self, value))
+    words = 5000
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(words))) for i in range(6)], "doc_id long, text string")
+    assert score_corpus(docs, F.lit(True)).count() == 6
+    assert sent and max(sent) < 40 * words  # a word's vectors take 136 bytes
