@@ -20,12 +20,31 @@ _WIDE_SPACES = [c.encode() for c in "\x85\xa0           
 
 
 class Segments(NamedTuple):
-    """Distinct segments in ``kinds``; text i has those that ``which`` lists from first[i] to first[i + 1]."""
+    """Distinct segments, at ``start`` in the bytes ``raw``; text i has those that ``which`` lists from first[i] to first[i + 1]."""
 
-    kinds: list[bytes]
+    raw: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
     which: np.ndarray
     first: np.ndarray
 
+    @property
+    def kinds(self) -> list[bytes]:
+        """All distinct segments."""
+        return self.some(np.arange(len(self.start)))
+
+    def some(self, at: np.ndarray) -> list[bytes]:
+        """The distinct segments with these numbers."""
+        data, start = self.raw.tobytes(), self.start[at]
+        return [data[a:b] for a, b in zip(start.tolist(), (start + self.size[at]).tolist())]
+
+    def heads(self, words: int) -> np.ndarray:
+        """The first bytes of each distinct segment as so many 64-bit integers, filled up with zeros."""
+        width = 8 * words
+        padded = np.concatenate([self.raw, np.zeros(width, np.uint8)])
+        rows = np.lib.stride_tricks.sliding_window_view(padded, width)[self.start]
+        return np.where(np.arange(width) < self.size[:, None], rows, 0).astype(np.uint8, copy=False).view(np.uint64)
+
 
 def _is_space(raw: np.ndarray, at: np.ndarray, ahead: bool) -> np.ndarray:
     """Whether the character that begins at (or, if not ``ahead``, ends at) each place is white space."""
@@ -75,14 +94,12 @@ def split_segments(texts: pa.Array, cut: Callable[[np.ndarray], np.ndarray]) ->
     edge[first] = ends
     edge[np.delete(np.arange(len(edge)), first)] = cuts
     start, size = edge[:-1], np.diff(edge)
-    keys, one, which = np.unique(byte_sums(raw, SPACED, start, start + size), return_index=True, return_inverse=True)
-    data = raw.tobytes()
-    kinds = [data[a:b] for a, b in zip(start[one].tolist(), (start + size)[one].tolist())]
+    _, one, which = np.unique(byte_sums(raw, SPACED, start, start + size), return_index=True, return_inverse=True)
     if not _same_bytes(raw, start, size, start[one][which], size[one][which]):  # two segments share a hash
-        every = [data[a : a + n] for a, n in zip(start.tolist(), size.tolist())]
-        place = {kind: i for i, kind in enumerate(dict.fromkeys(every))}
-        kinds, which = list(place), np.array([place[kind] for kind in every], np.int64)
-    return Segments(kinds, which, first)
+        data, seen = raw.tobytes(), {}
+        met = [seen.setdefault(data[a : a + n], i) for i, (a, n) in enumerate(zip(start.tolist(), size.tolist()))]
+        one, which = np.unique(np.array(met, np.int64), return_inverse=True)
+    return Segments(raw, start[one], size[one], which, first)
 
 
 def _same_bytes(raw: np.ndarray, start: np.ndarray, size: np.ndarray, other: np.ndarray, other_size: np.ndarray) -> bool:

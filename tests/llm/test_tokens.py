@@ -23,6 +23,7 @@ ODD = ["", " ", "  ", " a", "a ", "a  ", "a b", "a  b", "a   b", " \n \n b", "q
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(tokenizer_path())
+    encoder(tokenizer_path())  # loaded here, so that no example's time includes it
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -51,6 +52,23 @@ def test_segments_with_one_hash_stay_apart(monkeypatch, plain):
     assert [ids.tolist() for ids in TextEncoder(tokenizer_path()).encode(pa.array(ODD))] == [plain(t) for t in ODD]
 
 
+def test_known_segments_are_not_worked_on_again(monkeypatch, plain):
+    encoder, listed, some = TextEncoder(tokenizer_path()), [], segments.Segments.some
+    texts = pa.array(["some words of a text made up for the test", "a text of other words"])
+    encoder.encode(texts)
+    monkeypatch.setattr(segments.Segments, "some", lambda self, at: listed.extend(at) or some(self, at))
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [plain(t) for t in texts.to_pylist()]
+    assert not listed
+
+
+def test_segments_that_share_a_place_are_encoded_right(plain):
+    encoder = TextEncoder(tokenizer_path())
+    encoder._ids = tokenize.RememberedIds(encoder._encode, 1 << 16, memory=2)
+    texts = [*ODD, "\0", "\0\0", "a\0", "a"]
+    for _ in range(3):
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [plain(t) for t in texts]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i * 7 % 31, t, 5) for i, t in enumerate(ODD)] + [(3, "twice", 1), (3, "twice", 1), (None, None, 2)]
