@@ -101,7 +101,7 @@ class Model:
 
     def guess(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The vectors of the two words before, side by side, and the predicted vectors, with a one for the bias."""
-        seen = self.look[trigrams[:, :2].ravel()].reshape(-1, 2, WIDTH + 1)[..., :-1].reshape(-1, 2 * WIDTH)
+        seen = self.look.take(trigrams[:, :2].ravel(), 0).reshape(-1, 2, WIDTH + 1)[..., :-1].reshape(-1, 2 * WIDTH)
         guess = np.ones((len(seen), WIDTH + 1), np.float32)
         np.matmul(seen, self.turn[:, :-1], out=guess[:, :-1])
         return seen, guess
@@ -121,29 +121,30 @@ class Model:
         ends, within = np.searchsorted(pairs, np.arange(len(self.class_share) + 1) * len(at)), np.zeros(len(pairs))
         for k, (low, high) in enumerate(zip(self.vocabulary.first, self.vocabulary.first[1:])):
             if ends[k] < ends[k + 1]:
-                within[ends[k] : ends[k + 1]] = _log_sums(guess[pairs[ends[k] : ends[k + 1]] - k * len(at)], self.target[low:high])
-        mine = guess[before]
-        of_class = np.einsum("ij,ij->i", mine, self.group[group]) - _log_sums(guess, self.group)[before]
-        of_word = np.einsum("ij,ij->i", mine, self.target[own]) - within[pair]
+                within[ends[k] : ends[k + 1]] = _log_sums(guess.take(pairs[ends[k] : ends[k + 1]] - k * len(at), 0), self.target[low:high])
+        mine = guess.take(before, 0)
+        of_class = np.einsum("ij,ij->i", mine, self.group.take(group, 0)) - _log_sums(guess, self.group)[before]
+        of_word = np.einsum("ij,ij->i", mine, self.target.take(own, 0)) - within[pair]
         alone = np.diff(self.vocabulary.first)[group] == 1
         return (np.minimum(of_class, 0) + np.where(alone, 0, np.minimum(of_word, 0))) / np.log(10)  # rounding may pass 0
 
     def train(self, trigrams: np.ndarray, squares: np.ndarray, rng: np.random.Generator) -> None:
         """Learn from each trigram once; ``squares`` sums the squared gradients of each row so far."""
         upto = np.cumsum(self.vocabulary.share)
+        word_noise, class_noise = (np.log(NOISE * share).astype(np.float32) for share in (self.vocabulary.share, self.class_share))
         shuffled = trigrams[rng.permutation(len(trigrams))]
         for i in range(0, len(shuffled), BATCH):
             part = shuffled[i : i + BATCH]
             (seen, guess), own = self.guess(part), part[:, 2]
             noise = np.minimum(np.searchsorted(upto, rng.random(NOISE)), len(upto) - 1)
             to_guess, rows, steps = np.zeros_like(guess), [], []
-            for start, vectors, share, good, bad in (
-                    (self.cuts[0], self.target, self.vocabulary.share, own, noise),
-                    (self.cuts[1], self.group, self.class_share, self.class_of[own], self.class_of[noise])):
-                right, wrong = vectors[good], vectors[bad]
-                miss = _logistic(np.einsum("ij,ij->i", guess, right) - np.log(NOISE * share[good]).astype(np.float32)) - 1
+            for start, vectors, expected, good, bad in (
+                    (self.cuts[0], self.target, word_noise, own, noise),
+                    (self.cuts[1], self.group, class_noise, self.class_of[own], self.class_of[noise])):
+                right, wrong = vectors.take(good, 0), vectors.take(bad, 0)
+                miss = _logistic(np.einsum("ij,ij->i", guess, right) - expected[good]) - 1
                 lowered = wrong.copy()
-                lowered[:, -1] -= np.log(NOISE * share[bad])
+                lowered[:, -1] -= expected[bad]
                 false = _logistic(guess @ lowered.T)
                 to_guess += miss[:, None] * right + false @ wrong
                 rows += [good + start, bad + start]
@@ -153,22 +154,33 @@ class Model:
             back[:, :-1] = (to_guess[:, :-1] @ self.turn[:, :-1].T).reshape(-1, WIDTH)
             rows += [part[:, :2].ravel(), np.arange(self.cuts[2], len(self.table))]
             steps += [back, seen.T @ to_guess]
-            row, step = np.concatenate(rows), np.concatenate(steps)
-            order = np.argsort(row)
-            begin = np.flatnonzero(np.diff(row[order], prepend=-1))
-            row, step = row[order[begin]], np.add.reduceat(step[order], begin)
+            row, step = _sum_by_row(np.concatenate(rows), np.concatenate(steps))
             total = squares[row] + np.einsum("ij,ij->i", step, step) / (WIDTH + 1)
             squares[row] = total
-            self.table[row] -= step * (RATE / np.sqrt(total))[:, None]
+            step *= (RATE / np.sqrt(total))[:, None]
+            self.table[row] = self.table.take(row, 0) - step
+
+
+def _sum_by_row(row: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows in order, and the sum of each one's steps.  Most rows have one step, which is only copied."""
+    order = np.argsort(row)
+    ordered = row[order]
+    begin = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    count = np.diff(begin, append=len(row))
+    sums, several = step.take(order[begin], 0), count > 1
+    if several.any():
+        count_of = count[several]
+        sums[several] = np.add.reduceat(step.take(order[np.repeat(several, count)], 0), np.cumsum(count_of) - count_of)
+    return ordered[begin], sums
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     """1 / (1 + exp(-x)), in place."""
-    x *= 0.5
-    np.tanh(x, out=x)
+    np.negative(x, out=x)
+    with np.errstate(over="ignore"):  # the result is 0 then
+        np.exp(x, out=x)
     x += 1
-    x *= 0.5
-    return x
+    return np.reciprocal(x, out=x)
 
 
 def _log_sums(guess: np.ndarray, vectors: np.ndarray) -> np.ndarray:

@@ -98,3 +98,13 @@ def test_vectors_reach_tasks_without_the_driver(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(words))) for i in range(6)], "doc_id long, text string")
     assert score_corpus(docs, F.lit(True)).count() == 6
     assert sent and max(sent) < 40 * words  # a word's vectors take 136 bytes
+
+
+def test_steps_are_summed_by_row_and_single_ones_stay_as_they_are():
+    rng = np.random.default_rng(5)
+    row, step = np.append(rng.integers(0, 40, 60), np.arange(40, 900)), rng.normal(size=(920, 3))
+    want = np.zeros((900, 3))
+    np.add.at(want, row, step)
+    found, sums = language_model._sum_by_row(row, step)
+    assert found.tolist() == sorted(set(row.tolist())) and np.allclose(sums, want[found])
+    assert np.array_equal(language_model._sum_by_row(row[-9:], step[-9:])[1], step[-9:])
