@@ -131,7 +131,7 @@ class Model:
     def train(self, trigrams: np.ndarray, squares: np.ndarray, rng: np.random.Generator) -> None:
         """Learn from each trigram once; ``squares`` sums the squared gradients of each row so far."""
         upto = np.cumsum(self.vocabulary.share)
-        word_noise, class_noise = (np.log(NOISE * share).astype(np.float32) for share in (self.vocabulary.share, self.class_share))
+        word_noise, class_noise = (np.log(NOISE * share) for share in (self.vocabulary.share, self.class_share))
         shuffled = trigrams[rng.permutation(len(trigrams))]
         for i in range(0, len(shuffled), BATCH):
             part = shuffled[i : i + BATCH]
@@ -142,7 +142,7 @@ class Model:
                     (self.cuts[0], self.target, word_noise, own, noise),
                     (self.cuts[1], self.group, class_noise, self.class_of[own], self.class_of[noise])):
                 right, wrong = vectors.take(good, 0), vectors.take(bad, 0)
-                miss = _logistic(np.einsum("ij,ij->i", guess, right) - expected[good]) - 1
+                miss = _logistic(np.einsum("ij,ij->i", guess, right) - expected[good].astype(np.float32)) - 1
                 lowered = wrong.copy()
                 lowered[:, -1] -= expected[bad]
                 false = _logistic(guess @ lowered.T)
@@ -176,11 +176,11 @@ def _sum_by_row(row: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     """1 / (1 + exp(-x)), in place."""
-    np.negative(x, out=x)
-    with np.errstate(over="ignore"):  # the result is 0 then
-        np.exp(x, out=x)
+    x *= 0.5
+    np.tanh(x, out=x)
     x += 1
-    return np.reciprocal(x, out=x)
+    x *= 0.5
+    return x
 
 
 def _log_sums(guess: np.ndarray, vectors: np.ndarray) -> np.ndarray:
